@@ -1,0 +1,9 @@
+"""DuckDB SQL stating what some reports return, used to test them.
+
+Each statement runs over the source tables registered as views under their
+own names.  DuckDB rounds some halves of doubles differently from the rule
+the reports use (half away from zero on the shortest decimal form), so the
+statements round through a decimal made from the double's text.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
