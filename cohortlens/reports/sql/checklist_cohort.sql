@@ -1,0 +1,160 @@
+WITH ev AS (
+  SELECT feed, ingest_date, payload['Time'] AS time_text,
+         coalesce(payload['Identities_ReservationSid'], payload['Identities_SessionId']) AS call_id,
+         payload['ExtraData_behavior'] AS behavior, payload['Name'] AS name,
+         try_cast(payload['Time'] AS TIMESTAMPTZ) AS instant
+  FROM behavior_events
+),
+kept AS (
+  SELECT * FROM ev
+  WHERE name = 'SalesChecklistBehaviorMentioned' AND ingest_date >= '2026-03-06'
+    AND CASE WHEN feed = 'workorder'
+             THEN CAST(timezone('America/Chicago', instant) AS DATE) BETWEEN DATE '2026-03-06' AND DATE '2026-03-20'
+             ELSE instant BETWEEN TIMESTAMPTZ '2026-03-06 00:00:00+00' AND TIMESTAMPTZ '2026-03-21 00:00:00+00' END
+),
+bflags AS (
+  SELECT call_id AS reservation_id, 1 AS model_match,
+         max(CASE WHEN behavior = 'ASK_SALE' THEN 1 ELSE 0 END)::INT AS ask_for_the_sale,
+         max(CASE WHEN behavior = 'NON_PARTNER_DEVICES' THEN 1 ELSE 0 END)::INT AS non_partner_coverage,
+         max(CASE WHEN behavior = 'ENGAGEMENT_QUESTION' THEN 1 ELSE 0 END)::INT AS engagement_questions,
+         max(CASE WHEN behavior = 'FUTURE_DEVICES' THEN 1 ELSE 0 END)::INT AS future_purchase_details,
+         max(CASE WHEN behavior = 'ENROLLMENT_CELEBRATION' THEN 1 ELSE 0 END)::INT AS celebrate_enrollment,
+         max(CASE WHEN behavior = 'ASK_SEND_LINK' THEN 1 ELSE 0 END)::INT AS ask_to_send_enrollment_link,
+         max(CASE WHEN behavior = 'COVERAGE' THEN 1 ELSE 0 END)::INT AS examples_of_coverage,
+         max(CASE WHEN behavior = 'xdfd' THEN 1 ELSE 0 END)::INT AS resolve_customers_concern,
+         max(CASE WHEN behavior = 'PROTECTION' THEN 1 ELSE 0 END)::INT AS rrr,
+         max(CASE WHEN behavior = 'BILLING' THEN 1 ELSE 0 END)::INT AS price,
+         max(CASE WHEN behavior = 'DISCOVERY_QUESTION' THEN 1 ELSE 0 END)::INT AS discovery_questions,
+         max(CASE WHEN behavior = 'TRANSITION' THEN 1 ELSE 0 END)::INT AS transition_statement
+  FROM kept GROUP BY call_id
+),
+funnel AS (
+  SELECT reservation_id, 1 AS funnel_match,
+         max(coalesce(opportunity_flg, 0)) AS opportunity_ch, max(coalesce(ai_offer_count, 0)) AS ai_offer_ch,
+         max(coalesce(enroll_count, 0)) AS sale_ch
+  FROM sales_funnel
+  WHERE interaction_channel = 'voice' AND business_unit IN ('solutions', 'mobility')
+    AND product_group = 'Connected Home' AND event_date_cst BETWEEN DATE '2026-03-06' AND DATE '2026-03-20'
+  GROUP BY reservation_id
+),
+ib_rows AS (
+  SELECT x.reservation_id AS rid, x.segstart AS o, x.event_date_cst AS d, x.answering_id AS emp, g.recording_link AS url,
+         rk.language, rk.business_unit, rk.client, rk.subclient, rk.sales_enabled, coalesce(x.interaction_tm_sec, 0) + coalesce(x.wrap_tm_sec, 0) AS t,
+         s.funnel_match, s.opportunity_ch, s.ai_offer_ch, s.sale_ch, b.*
+  FROM call_segments x
+  JOIN routing_dim rk ON lower(x.interaction_routing_key) = lower(rk.routingrulekey) AND x.event_date_cst BETWEEN rk.startdate AND rk.enddate
+  LEFT JOIN funnel s ON s.reservation_id = x.reservation_id
+  LEFT JOIN bflags b ON b.reservation_id = x.reservation_id
+  LEFT JOIN call_tags g ON g.reservation_id = x.reservation_id
+  WHERE x.direction = 'inbound' AND x.disposition_action IN ('handled','consult','conference','transfer','flex_int_transfer_WARM','flex_int_transfer_COLD') AND x.event_date_cst BETWEEN DATE '2026-03-06' AND DATE '2026-03-20' AND (rk.client IN ('Vantora', 'Altiva') AND (rk.business_unit = 'Solutions'
+        OR (rk.business_unit = 'Mobility' AND lower(rk.type) LIKE '%fl%' AND lower(rk.subclient) NOT LIKE '%mex%')))
+),
+ib_first AS (SELECT rid, min(o) AS mo FROM ib_rows GROUP BY rid),
+ib AS (
+  SELECT r.rid AS reservation_id,
+    min(r.url) FILTER (WHERE r.o = f.mo) AS url,
+    min(r.language) FILTER (WHERE r.o = f.mo) AS language,
+    min(r.business_unit) FILTER (WHERE r.o = f.mo) AS business_unit,
+    min(r.client) FILTER (WHERE r.o = f.mo) AS client,
+    min(r.subclient) FILTER (WHERE r.o = f.mo) AS subclient,
+    min(r.o) AS segstart, min(r.d) AS call_date,
+    min(r.emp) FILTER (WHERE r.o = f.mo) AS employee,
+    1::INT AS inbound_calls,
+    0::INT AS outbound_calls,
+    max(CASE WHEN r.sales_enabled = 'true' THEN 1 ELSE 0 END)::INT AS sales_enabled,
+    sum(r.t)::BIGINT AS resolution_time,
+    sum(r.funnel_match)::BIGINT AS funnel_match, sum(r.opportunity_ch)::BIGINT AS opportunity_ch,
+    sum(r.ai_offer_ch)::BIGINT AS ai_offer_ch, sum(r.sale_ch)::BIGINT AS sale_ch,
+    sign(sum(r.model_match))::INT AS model_match,
+    sign(sum(r.ask_for_the_sale))::INT AS ask_for_the_sale,
+    sign(sum(r.non_partner_coverage))::INT AS non_partner_coverage,
+    sign(sum(r.engagement_questions))::INT AS engagement_questions,
+    sign(sum(r.future_purchase_details))::INT AS future_purchase_details,
+    sign(sum(r.celebrate_enrollment))::INT AS celebrate_enrollment,
+    sign(sum(r.ask_to_send_enrollment_link))::INT AS ask_to_send_enrollment_link,
+    sign(sum(r.examples_of_coverage))::INT AS examples_of_coverage,
+    sign(sum(r.resolve_customers_concern))::INT AS resolve_customers_concern,
+    sign(sum(r.rrr))::INT AS rrr,
+    sign(sum(r.price))::INT AS price,
+    sign(sum(r.discovery_questions))::INT AS discovery_questions,
+    sign(sum(r.transition_statement))::INT AS transition_statement
+  FROM ib_rows r JOIN ib_first f ON f.rid = r.rid
+  GROUP BY r.rid
+),
+ob_rows AS (
+  SELECT x.inbound_reservation_id AS rid, x.outbound_segment_start AS o, x.event_date_cst AS d, x.originating_id AS emp, g.recording_link AS url,
+         rk.language, rk.business_unit, rk.client, rk.subclient, rk.sales_enabled, coalesce(x.interaction_time_outbound, 0) + coalesce(x.wrap_time_outbound, 0) + CASE WHEN x.disposition_action IN ('abandoned', 'resv_canceled') THEN x.abn_time_outbound ELSE 0 END AS t,
+         s.funnel_match, s.opportunity_ch, s.ai_offer_ch, s.sale_ch, b.*
+  FROM outbound_links x
+  JOIN routing_dim rk ON x.inbound_interaction_routing_key = rk.routingrulekey AND x.event_date_cst BETWEEN rk.startdate AND rk.enddate
+  LEFT JOIN funnel s ON s.reservation_id = x.outbound_reservation_id
+  LEFT JOIN bflags b ON b.reservation_id = x.outbound_reservation_id
+  LEFT JOIN call_tags g ON g.reservation_id = x.outbound_reservation_id
+  WHERE x.disposition_action NOT IN ('resv_time_out', 'resv_rejected') AND x.event_date_cst BETWEEN DATE '2026-03-06' AND DATE '2026-03-20' AND (rk.client IN ('Vantora', 'Altiva') AND (rk.business_unit = 'Solutions'
+        OR (rk.business_unit = 'Mobility' AND lower(rk.type) LIKE '%fl%' AND lower(rk.subclient) NOT LIKE '%mex%')))
+),
+ob_first AS (SELECT rid, min(o) AS mo FROM ob_rows GROUP BY rid),
+ob AS (
+  SELECT r.rid AS reservation_id,
+    min(r.url) FILTER (WHERE r.o = f.mo) AS url,
+    min(r.language) FILTER (WHERE r.o = f.mo) AS language,
+    min(r.business_unit) FILTER (WHERE r.o = f.mo) AS business_unit,
+    min(r.client) FILTER (WHERE r.o = f.mo) AS client,
+    min(r.subclient) FILTER (WHERE r.o = f.mo) AS subclient,
+    min(r.o) AS segstart, min(r.d) AS call_date,
+    min(r.emp) FILTER (WHERE r.o = f.mo) AS employee,
+    0::INT AS inbound_calls,
+    count(*) AS outbound_calls,
+    max(CASE WHEN r.sales_enabled = 'true' THEN 1 ELSE 0 END)::INT AS sales_enabled,
+    sum(r.t)::BIGINT AS resolution_time,
+    sum(r.funnel_match)::BIGINT AS funnel_match, sum(r.opportunity_ch)::BIGINT AS opportunity_ch,
+    sum(r.ai_offer_ch)::BIGINT AS ai_offer_ch, sum(r.sale_ch)::BIGINT AS sale_ch,
+    sign(sum(r.model_match))::INT AS model_match,
+    sign(sum(r.ask_for_the_sale))::INT AS ask_for_the_sale,
+    sign(sum(r.non_partner_coverage))::INT AS non_partner_coverage,
+    sign(sum(r.engagement_questions))::INT AS engagement_questions,
+    sign(sum(r.future_purchase_details))::INT AS future_purchase_details,
+    sign(sum(r.celebrate_enrollment))::INT AS celebrate_enrollment,
+    sign(sum(r.ask_to_send_enrollment_link))::INT AS ask_to_send_enrollment_link,
+    sign(sum(r.examples_of_coverage))::INT AS examples_of_coverage,
+    sign(sum(r.resolve_customers_concern))::INT AS resolve_customers_concern,
+    sign(sum(r.rrr))::INT AS rrr,
+    sign(sum(r.price))::INT AS price,
+    sign(sum(r.discovery_questions))::INT AS discovery_questions,
+    sign(sum(r.transition_statement))::INT AS transition_statement
+  FROM ob_rows r JOIN ob_first f ON f.rid = r.rid
+  GROUP BY r.rid
+),
+legs AS (SELECT reservation_id, url, language, business_unit, client, subclient, segstart, call_date, employee, inbound_calls, outbound_calls, sales_enabled, resolution_time, funnel_match, opportunity_ch, ai_offer_ch, sale_ch, model_match, ask_for_the_sale, non_partner_coverage, engagement_questions, future_purchase_details, celebrate_enrollment, ask_to_send_enrollment_link, examples_of_coverage, resolve_customers_concern, rrr, price, discovery_questions, transition_statement FROM ib UNION ALL SELECT reservation_id, url, language, business_unit, client, subclient, segstart, call_date, employee, inbound_calls, outbound_calls, sales_enabled, resolution_time, funnel_match, opportunity_ch, ai_offer_ch, sale_ch, model_match, ask_for_the_sale, non_partner_coverage, engagement_questions, future_purchase_details, celebrate_enrollment, ask_to_send_enrollment_link, examples_of_coverage, resolve_customers_concern, rrr, price, discovery_questions, transition_statement FROM ob),
+lfirst AS (SELECT reservation_id AS rid, min(segstart) AS mo FROM legs GROUP BY reservation_id),
+rollup AS (
+  SELECT l.reservation_id,
+    min(url) FILTER (WHERE segstart = mo) AS url,
+    substr(min(language) FILTER (WHERE segstart = mo), 1, 3) AS language_,
+    substr(min(business_unit) FILTER (WHERE segstart = mo), 1, 1) AS business_unit_,
+    substr(min(client) FILTER (WHERE segstart = mo), 1, 1) AS client_,
+    min(subclient) FILTER (WHERE segstart = mo) AS subclient,
+    (min(employee) FILTER (WHERE segstart = mo)) || '-' || strftime(min(call_date), '%Y-%m-%d') AS employee_key,
+    min(call_date) AS call_date,
+    CASE WHEN regexp_full_match(min(employee) FILTER (WHERE segstart = mo), '[0-9]+')
+         THEN try_cast(min(employee) FILTER (WHERE segstart = mo) AS INTEGER) END AS employee_int,
+    coalesce(sum(inbound_calls), 0)::BIGINT AS inbound_calls,
+    coalesce(sum(outbound_calls), 0)::BIGINT AS outbound_calls,
+    sum(coalesce(funnel_match, 0))::BIGINT AS funnel_matches,
+    max(coalesce(sales_enabled, 0))::INT AS sales_enabled,
+    sign(coalesce(sum(opportunity_ch), 0))::INT AS opportunity,
+    sign(coalesce(sum(model_match), 0))::INT AS model_match,
+    sign(coalesce(sum(celebrate_enrollment), 0))::INT AS celebrate_enrollment,
+    sign(coalesce(sum(resolve_customers_concern), 0))::INT AS resolve_customers_concern,
+    (sign(coalesce(sum(ask_for_the_sale), 0))::INT + sign(coalesce(sum(non_partner_coverage), 0))::INT + sign(coalesce(sum(engagement_questions), 0))::INT + sign(coalesce(sum(future_purchase_details), 0))::INT + sign(coalesce(sum(ask_to_send_enrollment_link), 0))::INT + sign(coalesce(sum(examples_of_coverage), 0))::INT + sign(coalesce(sum(rrr), 0))::INT + sign(coalesce(sum(price), 0))::INT + sign(coalesce(sum(discovery_questions), 0))::INT + sign(coalesce(sum(transition_statement), 0))::INT)::INT AS behaviours,
+    sign(coalesce(sum(sale_ch), 0))::INT AS sale
+  FROM legs l JOIN lfirst f ON f.rid = l.reservation_id
+  GROUP BY l.reservation_id
+  HAVING sum(resolution_time) <= 28800 AND sum(inbound_calls) > 0
+),
+s AS (SELECT business_unit_ AS BusinessUnit_, client_ AS Client_, CAST(employee_int AS VARCHAR) AS expert_id, NULL::VARCHAR AS site, 
+       sum(behaviours)::BIGINT AS num, (sum(opportunity) * 10)::BIGINT AS den,
+       coalesce(round(CAST(CAST(sum(behaviours) / nullif(sum(opportunity) * 10.0, 0) AS VARCHAR) AS DECIMAL(38,12)), 3)::DOUBLE, 0) AS calc
+FROM rollup WHERE client_ = 'V' AND business_unit_ = 'S' 
+GROUP BY business_unit_, client_, employee_int)
+SELECT *, '16' AS cohort, 'Sales Checklist' AS coaching_override, '' AS recording_link FROM s WHERE den >= 10 AND calc <= 0.5
