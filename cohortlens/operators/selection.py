@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.session import materialize
+
 DIRECTIONS = ("higher_is_good", "lower_is_good")
 SIDES = ("best", "worst", "both")
 TARGETS = ("percentile", "calc")
@@ -46,16 +48,20 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
 
 
 def average_percentile(df: DataFrame, value_col: str = "calc", group_cols: Sequence[str] = (),
-                       out_col: str = "percentile", buckets: int = 256) -> DataFrame:
+                       out_col: str = "percentile", buckets: int = 256, checkpoint: bool = True) -> DataFrame:
     """Add the exact average-tie percentile of ``value_col`` within ``group_cols``.
 
     Null and NaN values get a null percentile and are not counted.  All rows
-    come out, in no particular order.
+    come out, in no particular order.  The input is read three times (counts,
+    boundaries, final join), so with ``checkpoint`` it is first materialised
+    once in the shared checkpoint folder instead of being recomputed.
     """
     group_cols = list(group_cols)
     missing = [c for c in [value_col, *group_cols] if c not in df.columns]
     if missing:
         raise KeyError(f"missing column(s): {', '.join(missing)}")
+    if checkpoint:
+        df = materialize(df)
     vtype = df.schema[value_col].dataType
     v = F.col(value_col).cast("double")
     if isinstance(vtype, (T.DoubleType, T.FloatType)):
@@ -167,6 +173,7 @@ def ordered_positions(df: DataFrame, order: Sequence[Column], position_col: str
     a total order for the numbering to be deterministic.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df = materialize(df)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("__pid", F.spark_partition_id())
               .withColumn("__mid", F.monotonically_increasing_id()))

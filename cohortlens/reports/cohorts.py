@@ -15,7 +15,6 @@ from cohortlens.plans import overrides as ov
 from cohortlens.plans import transfers as tr
 from cohortlens.plans.jobs import (Comparison, Enrichment, Job, Labels, RatioJob, Shaping, run_job, run_ratio_batch,
                                    select_per_job, stage_counts, weekly_cohorts, batch_metric_frames)
-from cohortlens.plans.lookups import longest_call_links
 from cohortlens.plans.ratio_metric import ratio_metric
 from cohortlens.reports import calls as rc
 from cohortlens.reports import weekly as cfg

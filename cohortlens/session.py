@@ -64,3 +64,16 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared checkpoint folder for written tables."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where a plan reads one intermediate frame several times (ranking
+    reads its input for counts, boundaries and the final join): without it,
+    each read would recompute the frame from the source tables.  The
+    checkpoint is reliable, so a lost executor does not lose it, and the
+    lineage is cut at this point.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
