@@ -45,13 +45,18 @@ def _write_batch(table_path: str):
 
 def start_flag_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
                       start: _dt.date, end: _dt.date, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      recursive: bool = False) -> StreamingQuery:
     """Start the stream over Parquet event files in ``source_dir``.
 
-    ``file_glob`` limits which files are read; ``available_now`` processes what
-    is there (in as many batches as the file limit gives) and stops.
+    ``file_glob`` limits which files are read; ``recursive`` also reads files
+    in sub-folders (such as folders written by Spark); ``available_now``
+    processes what is there (in as many batches as the file limit gives) and
+    stops.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS["behavior_events"])
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

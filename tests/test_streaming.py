@@ -19,10 +19,10 @@ def test_stream_equals_batch_across_restarts(spark, sf001, tmp_path):
     parts = events.randomSplit([0.3, 0.3, 0.4], seed=5)
     parts[0].write.parquet(str(src / "behavior_events_part0.parquet"))
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
-    q = start_flag_stream(spark, str(src), table, ckpt, S, E, file_glob="*.parquet")
+    q = start_flag_stream(spark, str(src), table, ckpt, S, E, file_glob="*.parquet", recursive=True)
     q.awaitTermination()
     parts[1].write.parquet(str(src / "behavior_events_part1.parquet"))
     parts[2].union(parts[0].limit(50)).write.parquet(str(src / "behavior_events_part2.parquet"))
-    q = start_flag_stream(spark, str(src), table, ckpt, S, E, file_glob="*.parquet")
+    q = start_flag_stream(spark, str(src), table, ckpt, S, E, file_glob="*.parquet", recursive=True)
     q.awaitTermination()
     assert rows(read_flag_table(spark, table)) == rows(behavior_flags(events, S, E))
