@@ -1,8 +1,9 @@
 """Instants, wall-clock times and elapsed seconds.
 
-Sessions run with ``spark.sql.session.timeZone=UTC``.  Timestamps stored
-without a zone are local (US Central) wall-clock times and load as
-``timestamp_ntz``; event times arrive as ISO-8601 text with ``Z`` or an offset.
+Timestamps stored without a zone are local (US Central) wall-clock times and
+load as ``timestamp_ntz``; event times arrive as ISO-8601 text with ``Z`` or an
+offset and become instants.  The conversions below go through epoch
+microseconds, so they give the same result whatever the session time zone.
 """
 
 from __future__ import annotations
@@ -29,14 +30,17 @@ def iso_instant(c) -> Column:
     return F.when(s.rlike(_ISO_INSTANT), F.try_to_timestamp(s))
 
 
+_NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
 def utc_wall_clock(instant) -> Column:
-    """The instant as UTC wall-clock time (``timestamp_ntz``)."""
-    return _col(instant).cast("timestamp_ntz")
+    """The instant as UTC wall-clock time (``timestamp_ntz``), whatever the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), F.expr(_NTZ_EPOCH))
 
 
 def local_wall_clock(instant, tz: str = "America/Chicago") -> Column:
     """The instant as wall-clock time in ``tz``, daylight saving included."""
-    return F.from_utc_timestamp(_col(instant), tz).cast("timestamp_ntz")
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall_clock(instant))
 
 
 def shift_hours(ts, hours: int) -> Column:
@@ -51,4 +55,4 @@ def elapsed_seconds(start, stop) -> Column:
 
 def wall_clock_micros(ts) -> Column:
     """Microseconds from 1970-01-01 00:00 to a wall-clock time, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), _col(ts))
+    return F.timestamp_diff("MICROSECOND", F.expr(_NTZ_EPOCH), _col(ts))

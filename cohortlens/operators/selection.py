@@ -48,7 +48,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
 
 
 def average_percentile(df: DataFrame, value_col: str = "calc", group_cols: Sequence[str] = (),
-                       out_col: str = "percentile", buckets: int = 256, checkpoint: bool = True) -> DataFrame:
+                       out_col: str = "percentile", buckets: int = 64, checkpoint: bool = True) -> DataFrame:
     """Add the exact average-tie percentile of ``value_col`` within ``group_cols``.
 
     Null and NaN values get a null percentile and are not counted.  All rows

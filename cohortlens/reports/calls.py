@@ -278,7 +278,7 @@ def override_dates(spark: SparkSession, base: str) -> DataFrame:
     lines, st = t.override_lines.alias("l"), t.override_staging.alias("s")
     pairs = lines.join(st, F.col("l.interaction_line_id") == F.col("s.interaction_line_id"), "inner")
     shifted = shift_hours(F.col("l.created_date"), ov.DAY_SHIFT_HOURS)
-    midnight = F.timestamp_add("DAY", F.lit(1), F.date_trunc("DAY", F.col("l.created_date")).cast("timestamp_ntz"))
+    midnight = F.timestamp_add("DAY", F.lit(1), F.to_date(F.col("l.created_date")).cast("timestamp_ntz"))
     return pairs.select(
         F.col("l.interaction_line_id").alias("interaction_line_id"),
         shifted.alias("shifted"),
