@@ -85,7 +85,9 @@ def average_percentile(df: DataFrame, value_col: str = "calc", group_cols: Seque
     bucketed = bucketed.withColumn(
         _B, F.size(F.filter(F.col(_BOUNDS), lambda b: b < F.col(_V)))).drop(_BOUNDS)
 
-    # Exact number of ranked rows in the earlier buckets of each group.
+    # Exact number of ranked rows in the earlier buckets of each group.  This
+    # window holds one row per bucket of a group, so it stays small even when
+    # there are no group columns.
     per_bucket = bucketed.groupBy(*group_cols, _B).agg(F.sum(_CNT).alias("__bt"))
     gw = Window.partitionBy(*group_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.withColumn(_OFF, F.coalesce(F.sum("__bt").over(gw), F.lit(0))).drop("__bt")
@@ -179,6 +181,8 @@ def ordered_positions(df: DataFrame, order: Sequence[Column], position_col: str
               .withColumn("__mid", F.monotonically_increasing_id()))
     local = ranged.withColumn("__idx", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33))
     sizes = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__size"))
+    # One row per partition: a table bounded by the partition count, so this
+    # unpartitioned window and the broadcast below stay small at any scale.
     ow = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("__start", F.coalesce(F.sum("__size").over(ow), F.lit(0))).drop("__size")
     numbered = local.join(F.broadcast(starts), "__pid").withColumn(

@@ -82,10 +82,33 @@ def write_cohort_versioned(df: DataFrame, root: str, job: str, cohort_id, run_da
     return path, version
 
 
+def complete_versions(spark: SparkSession, root: str, job: str) -> list[str]:
+    """Folders of a job's versions whose write finished (they hold ``_SUCCESS``).
+
+    A write stopped half-way leaves its version folder without the marker; it
+    is skipped here, and the next run still takes the next number.
+    """
+    folder = f"{root.rstrip('/')}/job={safe_part(job)}"
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    found = []
+    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/cohort_id=*/run_date=*/version=*")):
+        path = status.getPath()
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            found.append(path.toString())
+    return sorted(found)
+
+
 def read_cohort_versions(spark: SparkSession, root: str, job: str, schema=None) -> DataFrame:
-    """Every written version of a job's cohorts, with ``cohort_id``, ``run_date`` and ``version`` columns."""
+    """Every completely written version of a job's cohorts, with ``cohort_id``,
+    ``run_date`` and ``version`` columns."""
     folder = f"{root.rstrip('/')}/job={safe_part(job)}"
+    paths = complete_versions(spark, root, job)
+    if not paths:
+        raise FileNotFoundError(f"no complete cohort versions under {folder}")
     reader = spark.read.option("basePath", folder)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(folder)
+    return reader.parquet(*paths)

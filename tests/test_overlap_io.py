@@ -77,6 +77,11 @@ def test_versioned_writes_never_overwrite(spark, tmp_path):
     with pytest.raises(Exception):
         df.write.mode("errorifexists").parquet(p1)
     assert issubclass(VersionExists, FileExistsError)
+    # A version folder left without its success marker (a stopped write) is skipped,
+    # and the next write still takes a new number.
+    os.remove(os.path.join(p2, "_SUCCESS"))
+    assert sorted(r.version for r in read_cohort_versions(spark, root, "job one").collect()) == [1]
+    assert write_cohort_versioned(df, root, "job one", "29", "2026-03-21")[1] == 3
 
 
 def test_scan_table_checks_schema(spark, sf001):
