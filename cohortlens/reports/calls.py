@@ -9,12 +9,12 @@ from cohortlens.functions.maps import EVIDENCE_KEY, call_id, map_value
 from cohortlens.functions.nulls import label_or, present_flag
 from cohortlens.functions.text import agent_day_key, digits_to_int, leading_chars, normalize_key, unit_letter
 from cohortlens.functions.time import (elapsed_seconds, iso_instant, local_wall_clock, shift_hours,
-                                       utc_wall_clock)
+                                       utc_wall_clock, wall_clock_micros)
 from cohortlens.operators.compare import distinct_ids
 from cohortlens.plans import checklist as ck
 from cohortlens.plans import overrides as ov
 from cohortlens.plans import transfers as tr
-from cohortlens.plans.lookups import longest_call_links, longest_per_agent
+from cohortlens.plans import lookups
 from cohortlens.reports import weekly as cfg
 from cohortlens.sources.tables import Tables
 
@@ -178,7 +178,6 @@ def longest_segment_per_agent(spark: SparkSession, base: str) -> DataFrame:
     """Each answering agent's longest segment (then latest date, start, smallest id)."""
     seg = Tables(spark, base).call_segments.withColumn(
         "talk_seconds", elapsed_seconds("segstart", "segstop"))
-    from cohortlens.functions.time import wall_clock_micros
     key = F.struct((-F.col("talk_seconds")).alias("l"), (-F.unix_date("event_date_cst")).alias("d"),
                    (-wall_clock_micros("segstart")).alias("s"), F.col("interaction_id").alias("i"),
                    F.col("reservation_id").alias("r"), F.col("talk_seconds").alias("t"))
@@ -216,9 +215,9 @@ def longest_call_links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def longest_call_links_for(spark: SparkSession, base: str, ids: DataFrame, t: Tables | None = None) -> DataFrame:
+    """Recording of the longest qualifying call segment for the agents in ``ids``."""
     t = t or Tables(spark, base)
-    from cohortlens.plans.lookups import longest_call_links as plan
-    return plan(t.call_segments, t.call_tags, cfg.CALL_CLIENT, cfg.CALL_UNIT, S, E,
+    return lookups.longest_call_links(t.call_segments, t.call_tags, cfg.CALL_CLIENT, cfg.CALL_UNIT, S, E,
                 cfg.MIN_RECORDING_SECONDS, ids)
 
 
@@ -228,6 +227,7 @@ def longest_outdial_links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def longest_outdial_links_for(spark: SparkSession, base: str, ids: DataFrame) -> DataFrame:
+    """Recording of the longest qualifying post-transfer stay for the agents in ``ids``."""
     t = Tables(spark, base)
     return tr.longest_outdial_links(t.transfers, t.call_tags, cfg.CALL_CLIENT, cfg.CALL_UNIT, S, E,
                                     cfg.MIN_RECORDING_SECONDS, ids)

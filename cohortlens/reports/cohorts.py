@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.compare import distinct_ids, flag_comparison, join_comparison, promote_metrics
-from cohortlens.operators.enrich import join_enrichment
+from cohortlens.operators.compare import (distinct_ids, flag_comparison, join_comparison, prefix_columns,
+                                          promote_metrics, rename_columns, restrict_to_ids)
 from cohortlens.operators.filters import keep_flagged
 from cohortlens.operators.overlap import compare_cohorts, membership_summary, pairwise_long, presence_matrix, tag_cohorts
-from cohortlens.operators.selection import Selection, select_tail
+from cohortlens.operators.selection import Selection
 from cohortlens.plans import checklist as ck
-from cohortlens.plans import overrides as ov
-from cohortlens.plans import transfers as tr
-from cohortlens.plans.jobs import (Comparison, Enrichment, Job, Labels, RatioJob, Shaping, run_job, run_ratio_batch,
-                                   select_per_job, stage_counts, weekly_cohorts, batch_metric_frames)
+from cohortlens.plans.jobs import (Comparison, Enrichment, Job, Labels, RatioJob, Shaping, batch_metric_frames, run_job,
+                                   run_ratio_batch, select_per_job, weekly_cohorts)
 from cohortlens.plans.ratio_metric import ratio_metric
 from cohortlens.reports import calls as rc
 from cohortlens.reports import weekly as cfg
+from cohortlens.reports.metrics import metric_ratio_for_cohort
 from cohortlens.session import work_folder
 from cohortlens.sinks.overlap_files import write_overlap_tables
 from cohortlens.sinks.versioned import read_cohort_versions, write_cohort_versioned
@@ -49,7 +48,6 @@ def cancel_rate_ids(spark: SparkSession, base: str) -> DataFrame:
 
 def cancel_rate_facts(spark: SparkSession, base: str) -> DataFrame:
     """All daily facts of the cancellation-rate cohort's agents."""
-    from cohortlens.operators.compare import restrict_to_ids
     return restrict_to_ids(Tables(spark, base).metric_facts, cancel_rate_ids(spark, base))
 
 
@@ -92,8 +90,6 @@ def callback_flag_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def callback_prefixed(spark: SparkSession, base: str) -> DataFrame:
     """Tenured agents' callback rate with comparison prefixes and a renamed ratio column."""
-    from cohortlens.operators.compare import prefix_columns, rename_columns
-    from cohortlens.reports.metrics import metric_ratio_for_cohort
     pre = prefix_columns(metric_ratio_for_cohort(spark, base), "callback__")
     return rename_columns(pre, {"callback__calc": "callback_rate"})
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortlens.plans.checklist import FLAG_NAMES, _flag_columns, events_in_window
+from cohortlens.plans.checklist import FLAG_NAMES, events_in_window, flag_columns
 from cohortlens.sources.tables import TABLE_SCHEMAS
 
 FLAG_TABLE_COLUMNS = ["reservation_id", "model_match", *FLAG_NAMES]
@@ -33,7 +33,7 @@ def flag_updates(events: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame
     """Streaming (or batch) aggregate of flags per call for the window."""
     kept = events_in_window(events, start, end)
     return (kept.groupBy(F.col("call_id").alias("reservation_id"))
-            .agg(F.lit(1).alias("model_match"), *_flag_columns()))
+            .agg(F.lit(1).alias("model_match"), *flag_columns()))
 
 
 def _write_batch(table_path: str):
