@@ -13,6 +13,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.session import materialize
 from cohortlens.sources.cohort_files import ids_as_text
 
 
@@ -80,12 +81,19 @@ def pairwise_matrix(tagged: DataFrame, names: Sequence[str], id_col: str = "expe
     return counts.select(F.inline(rows))
 
 
-def compare_cohorts(cohorts: Sequence[tuple[str, DataFrame]], id_col: str = "expert_id") -> dict[str, DataFrame]:
-    """The three overlap tables: ``summary``, ``pairwise`` (matrix) and ``presence``."""
+def compare_cohorts(cohorts: Sequence[tuple[str, DataFrame]], id_col: str = "expert_id",
+                    checkpoint: bool = False) -> dict[str, DataFrame]:
+    """The three overlap tables: ``summary``, ``pairwise`` (matrix) and ``presence``.
+
+    With ``checkpoint`` the tagged ids are materialised once, so writing all
+    three tables computes the cohorts only once.
+    """
     names = [n for n, _ in cohorts]
     if len(set(names)) != len(names):
         raise ValueError("cohort names must be distinct")
     tagged = tag_cohorts(cohorts, id_col)
+    if checkpoint:
+        tagged = materialize(tagged)
     return {
         "summary": membership_summary(tagged, id_col),
         "pairwise": pairwise_matrix(tagged, names, id_col),

@@ -17,9 +17,9 @@ from cohortlens.plans.ratio_metric import ratio_metric
 from cohortlens.reports import calls as rc
 from cohortlens.reports import weekly as cfg
 from cohortlens.reports.metrics import metric_ratio_for_cohort
-from cohortlens.session import work_folder
+from cohortlens.session import materialize, work_folder
 from cohortlens.sinks.overlap_files import write_overlap_tables
-from cohortlens.sinks.versioned import read_cohort_versions, write_cohort_versioned
+from cohortlens.sinks.versioned import read_cohort_versions, write_cohort_versioned, write_groups_versioned
 from cohortlens.sources.tables import Tables
 
 S, E = cfg.WINDOW_START, cfg.WINDOW_END
@@ -225,7 +225,7 @@ def overlap_by_week(spark: SparkSession, base: str) -> DataFrame:
 
 def overlap_report(spark: SparkSession, base: str, out_prefix: str | None = None) -> DataFrame:
     """Membership summary of the three cohorts; all three tables are written under a prefix."""
-    results = compare_cohorts(_overlap_inputs(spark, base))
+    results = compare_cohorts(_overlap_inputs(spark, base), checkpoint=True)
     prefix = out_prefix or work_folder(spark, "overlap") + "/overlap"
     write_overlap_tables(results, prefix)
     return results["summary"]
@@ -233,7 +233,7 @@ def overlap_report(spark: SparkSession, base: str, out_prefix: str | None = None
 
 def overlap_files_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Write the overlap tables and read the pairwise file back."""
-    results = compare_cohorts(_overlap_inputs(spark, base))
+    results = compare_cohorts(_overlap_inputs(spark, base), checkpoint=True)
     prefix = work_folder(spark, "overlap") + "/overlap"
     paths = write_overlap_tables(results, prefix)
     names = list(cfg.OVERLAP_COHORTS)
@@ -244,7 +244,7 @@ def overlap_files_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 def cancel_rate_versions(spark: SparkSession, base: str) -> DataFrame:
     """Write the cancellation cohort twice (versions 1 and 2) and read every version back."""
     root = work_folder(spark, "cohorts")
-    cohort = cancel_rate_cohort(spark, base)
+    cohort = materialize(cancel_rate_cohort(spark, base))
     for _ in range(2):
         write_cohort_versioned(cohort, root, "cancel_rate", cfg.CANCEL_RATE.labels.cohort, cfg.RUN_DATE)
     back = read_cohort_versions(spark, root, "cancel_rate")
@@ -266,11 +266,21 @@ def weekly_config_run(spark: SparkSession, base: str, out_root: str | None = Non
         ("override_review", "52", lambda: override_review_cohort(spark, base)),
         ("sales_checklist", "16", lambda: checklist_cohort(spark, base)),
     ]
-    batch = weekly_batch(spark, base)
-    for spec in cfg.BATCH_JOBS:
-        jobs.append((spec.name, spec.labels.cohort,
-                     lambda n=spec.name: batch.cohorts.where(F.col("job") == n).drop("job")))
     rows = []
+    # The batch runs as one plan, materialised once; each job's rows become its own version.
+    try:
+        batch = weekly_batch(spark, base)
+        for job, cohort_id, _, version, path in write_groups_versioned(batch.cohorts, root, job_col="job",
+                                                                       run_date=cfg.RUN_DATE):
+            rows.append((job, "success", spark.read.parquet(path).count(), version, path, None))
+        written = {r[0] for r in rows}
+        for spec in cfg.BATCH_JOBS:
+            if spec.name not in written and spec.name not in batch.failed:
+                rows.append((spec.name, "success", 0, 0, None, None))  # an empty cohort writes nothing
+        for name, reason in batch.failed.items():
+            rows.append((name, "failed", 0, 0, None, reason[:500]))
+    except Exception as exc:  # the batch failing as a whole is reported like one job
+        rows.append(("batch", "failed", 0, 0, None, f"{type(exc).__name__}: {exc}"[:500]))
     for name, cohort_id, build in jobs:
         try:
             df = build()

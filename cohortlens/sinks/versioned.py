@@ -112,3 +112,38 @@ def read_cohort_versions(spark: SparkSession, root: str, job: str, schema=None)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(*paths)
+
+
+def write_groups_versioned(df: DataFrame, root: str, job_col: str | None = None, job: str | None = None,
+                           cohort_col: str = "cohort", run_date_col: str | None = None,
+                           run_date=None) -> list[tuple[str, str, str, int, str]]:
+    """Write each (job, cohort, run date) group of a tagged frame as its own next version.
+
+    Batches tag rows by ``job_col``; weekly backfills by a week column used as
+    ``run_date_col``.  The frame is materialised once, its distinct group keys
+    (as many as jobs or weeks) are listed, and each group is written from the
+    materialised rows.  The grouping columns are not repeated inside the files.
+    Returns ``(job, cohort, run_date, version, path)`` per group.
+    """
+    from cohortlens.session import materialize
+
+    if (job_col is None) == (job is None):
+        raise ValueError("give exactly one of job_col and job")
+    if (run_date_col is None) == (run_date is None):
+        raise ValueError("give exactly one of run_date_col and run_date")
+    rows = materialize(df)
+    key_cols = [c for c in (job_col, cohort_col, run_date_col) if c]
+    keys = [tuple(r) for r in rows.select(*key_cols).distinct().collect()]
+    written = []
+    for key in sorted(keys, key=lambda k: tuple(str(x) for x in k)):
+        values = dict(zip(key_cols, key))
+        cond = None
+        for c, v in values.items():
+            term = rows[c].eqNullSafe(v)
+            cond = term if cond is None else cond & term
+        group_job = values[job_col] if job_col else job
+        group_date = values[run_date_col] if run_date_col else run_date
+        body = rows.where(cond).drop(*[c for c in (job_col, run_date_col) if c])
+        path, version = write_cohort_versioned(body, root, group_job, values[cohort_col], group_date)
+        written.append((str(group_job), str(values[cohort_col]), str(group_date), version, path))
+    return written

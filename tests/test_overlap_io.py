@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators.overlap import compare_cohorts, pairwise_long
 from cohortlens.operators.overlap import tag_cohorts
 from cohortlens.sinks.overlap_files import write_overlap_tables
-from cohortlens.sinks.versioned import VersionExists, read_cohort_versions, write_cohort_versioned
+from cohortlens.sinks.versioned import VersionExists, read_cohort_versions, write_cohort_versioned, write_groups_versioned
 from cohortlens.sources.cohort_files import read_cohort_file, read_cohort_ids
 from cohortlens.sources.sql_source import MissingParameter, metric_from_sql
 from cohortlens.sources.tables import SchemaMismatch, TABLE_SCHEMAS, scan_table
@@ -101,3 +101,18 @@ def test_sql_source_binds_and_requires(spark):
     assert metric_from_sql(spark, sql, {"key": "a' OR '1'='1", "lo": 0}).count() == 0
     with pytest.raises(MissingParameter):
         metric_from_sql(spark, sql, {"key": "a"})
+
+
+def test_weekly_groups_written_as_versions(spark, tmp_path):
+    import datetime as dt
+    df = spark.createDataFrame([(dt.date(2026, 3, 6), "1", "29"), (dt.date(2026, 3, 13), "2", "30"),
+                                (dt.date(2026, 3, 13), "3", "30")], "week_end date, expert_id string, cohort string")
+    root = str(tmp_path / "weeks")
+    first = write_groups_versioned(df, root, job="cancel", run_date_col="week_end")
+    assert [(w[1], w[2], w[3]) for w in first] == [("29", "2026-03-06", 1), ("30", "2026-03-13", 1)]
+    again = write_groups_versioned(df.where("week_end = DATE'2026-03-13'"), root, job="cancel", run_date_col="week_end")
+    assert [(w[2], w[3]) for w in again] == [("2026-03-13", 2)]
+    back = read_cohort_versions(spark, root, "cancel")
+    assert sorted((str(r.run_date), r.version, r.expert_id) for r in back.collect()) == [
+        ("2026-03-06", 1, "1"), ("2026-03-13", 1, "2"), ("2026-03-13", 1, "3"), ("2026-03-13", 2, "2"),
+        ("2026-03-13", 2, "3")]
