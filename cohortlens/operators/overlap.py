@@ -99,3 +99,27 @@ def compare_cohorts(cohorts: Sequence[tuple[str, DataFrame]], id_col: str = "exp
         "pairwise": pairwise_matrix(tagged, names, id_col),
         "presence": presence_matrix(tagged, names, id_col),
     }
+
+
+def period_churn(ids: DataFrame, period_col: str, step_days: int = 7, id_col: str = "expert_id") -> DataFrame:
+    """Per period: cohort size and the agents repeated from, new since, and dropped
+    since the period ``step_days`` earlier.
+
+    ``ids`` holds one row per (period, id).  Each period is matched to the one
+    before it by an equi-join on (id, period), so no id is paired with more
+    than one row.  Only periods with a cohort get a row; after a period with
+    none, everyone counts as new.
+    """
+    cur = ids.select(F.col(period_col).alias("__p"), F.col(id_col).alias("__id"), F.lit(True).alias("__in_cur")).distinct()
+    prev = ids.select(F.date_add(F.col(period_col), step_days).alias("__p"), F.col(id_col).alias("__id"),
+                      F.lit(True).alias("__in_prev")).distinct()
+    periods = cur.select("__p").distinct()
+    both = cur.join(prev, ["__p", "__id"], "full_outer").join(periods, "__p", "left_semi")
+    in_cur = F.coalesce(F.col("__in_cur"), F.lit(False))
+    in_prev = F.coalesce(F.col("__in_prev"), F.lit(False))
+    out = both.groupBy(F.col("__p").alias(period_col)).agg(
+        F.count_if(in_cur).alias("cohort_size"),
+        F.count_if(in_cur & in_prev).alias("repeat_agents"),
+        F.count_if(in_cur & ~in_prev).alias("new_agents"),
+        F.count_if(~in_cur & in_prev).alias("dropped_agents"))
+    return out

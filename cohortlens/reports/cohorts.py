@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cohortlens.operators.compare import (distinct_ids, flag_comparison, join_comparison, prefix_columns,
                                           promote_metrics, rename_columns, restrict_to_ids)
 from cohortlens.operators.filters import keep_flagged
-from cohortlens.operators.overlap import compare_cohorts, membership_summary, pairwise_long, presence_matrix, tag_cohorts
+from cohortlens.operators.overlap import (compare_cohorts, membership_summary, pairwise_long, period_churn,
+                                         presence_matrix, tag_cohorts)
 from cohortlens.operators.selection import Selection
 from cohortlens.plans import checklist as ck
 from cohortlens.plans.jobs import (Comparison, Enrichment, Job, Labels, RatioJob, Shaping, batch_metric_frames, run_job,
@@ -223,6 +224,18 @@ def overlap_by_week(spark: SparkSession, base: str) -> DataFrame:
     return membership_summary(tagged)
 
 
+def cancel_rate_week_churn(spark: SparkSession, base: str) -> DataFrame:
+    """Week by week: cancellation cohort size and agents repeated, new and dropped since the week before.
+
+    Coaching works when agents leave the cohort; agents who repeat week after
+    week are the ones to escalate.
+    """
+    weeks = cancel_rate_by_week(spark, base)
+    ids = materialize(weeks.select("week_end", F.col("expert_id").cast("string").alias("expert_id"))
+                      .where(F.col("expert_id").isNotNull()).distinct())
+    return period_churn(ids, "week_end", 7)
+
+
 def overlap_report(spark: SparkSession, base: str, out_prefix: str | None = None) -> DataFrame:
     """Membership summary of the three cohorts; all three tables are written under a prefix."""
     results = compare_cohorts(_overlap_inputs(spark, base), checkpoint=True)

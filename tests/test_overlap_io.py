@@ -116,3 +116,19 @@ def test_weekly_groups_written_as_versions(spark, tmp_path):
     assert sorted((str(r.run_date), r.version, r.expert_id) for r in back.collect()) == [
         ("2026-03-06", 1, "1"), ("2026-03-13", 1, "2"), ("2026-03-13", 1, "3"), ("2026-03-13", 2, "2"),
         ("2026-03-13", 2, "3")]
+
+
+def test_period_churn_against_sets(spark):
+    import datetime as dt
+    from cohortlens.operators.overlap import period_churn
+    w = [dt.date(2026, 1, 2) + dt.timedelta(days=7 * i) for i in range(4)]
+    # Made-up weekly cohorts, with a repeated row and a gap week (w[2] has no cohort).
+    cohorts = {w[0]: {"a", "b"}, w[1]: {"b", "c"}, w[3]: {"c", "d"}}
+    rows = [(d, i) for d, s in cohorts.items() for i in sorted(s)] + [(w[0], "a")]
+    out = {r.week_end: (r.cohort_size, r.repeat_agents, r.new_agents, r.dropped_agents)
+           for r in period_churn(spark.createDataFrame(rows, "week_end date, expert_id string"), "week_end").collect()}
+    expected = {}
+    for d, s in cohorts.items():
+        prev = cohorts.get(d - dt.timedelta(days=7), set())
+        expected[d] = (len(s), len(s & prev), len(s - prev), len(prev - s))
+    assert out == expected
