@@ -13,7 +13,7 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
-def reference_sql(report_name: str) -> str | None:
+def result_sql(report_name: str) -> str | None:
     """The SQL of a report (by function name), or ``None`` if it has none."""
     path = os.path.join(SQL_DIR, f"{report_name}.sql")
     if not os.path.exists(path):

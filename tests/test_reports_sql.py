@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from cohortlens.reports import calls, cohorts, metrics
-from cohortlens.reports.reference_sql import SQL_DIR, reference_sql
+from cohortlens.reports.result_sql import SQL_DIR, result_sql
 
 TABLES = ["metric_facts", "pay_calendar", "call_segments", "outbound_links", "routing_dim", "call_tags",
           "transfers", "behavior_events", "sales_funnel", "override_lines", "override_staging", "roster"]
@@ -65,7 +65,7 @@ def test_report_matches_sql(spark, cons, name, data):
     folder, con = cons[data]
     df = REPORTS[name](spark, folder)
     got = [tuple(norm(v) for v in r) for r in df.collect()]
-    res = con.execute(reference_sql(name))
+    res = con.execute(result_sql(name))
     assert [d[0].lower() for d in res.description] == [c.lower() for c in df.columns]
     exp = [tuple(norm(v) for v in r) for r in res.fetchall()]
     if name in ("overlap_report", "overlap_by_week", "hold_time_worst_ordered"):
