@@ -131,12 +131,18 @@ def calls_within_cap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def first_touch(spark: SparkSession, base: str) -> DataFrame:
-    """Per call: agent, routing key and start of its earliest segment."""
+    """Per call: agent, routing key and start of its earliest segment.
+
+    Two plain aggregates instead of a distinct count: segments collapse per
+    (call, segment id) first, then per call, so both levels combine map-side.
+    """
     seg = Tables(spark, base).call_segments
     first = F.min(F.struct("segstart", "interaction_id", "answering_id", "interaction_routing_key"))
-    return seg.groupBy("reservation_id").agg(
-        first.alias("__f"), F.min("event_date_cst").alias("first_date"),
-        F.count_distinct("interaction_id").alias("segments")).select(
+    per_segment = seg.groupBy("reservation_id", "interaction_id").agg(
+        first.alias("__f"), F.min("event_date_cst").alias("__d"))
+    return per_segment.groupBy("reservation_id").agg(
+        F.min("__f").alias("__f"), F.min("__d").alias("first_date"),
+        F.count("interaction_id").alias("segments")).select(
         "reservation_id", F.col("__f.segstart").alias("first_segstart"), "first_date",
         F.col("__f.answering_id").alias("first_answering_id"),
         F.col("__f.interaction_routing_key").alias("first_routing_key"), "segments")

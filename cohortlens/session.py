@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files once the frames that wrote them are released.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -131,3 +131,14 @@ def test_approx_percentile_within_error(spark):
     exact = {r.id: r.percentile for r in average_percentile(df).collect()}
     est = {r.id: r.percentile for r in approx_percentile(df, max_error=0.01).collect()}
     assert max(abs(exact[i] - est[i]) for i in exact) <= 0.01
+
+
+def test_approx_report_meets_its_error_bound(spark, sf001):
+    from cohortlens.operators.filters import apply_validity
+    from cohortlens.reports import metrics
+    key = ["expert_id", "metric", "icp_client", "site"]
+    exact = average_percentile(apply_validity(metrics.metric_ratio(spark, sf001), 1))
+    p = {tuple(r[k] for k in key): r.percentile for r in exact.collect()}
+    got = {tuple(r[k] for k in key): r.percentile for r in metrics.talk_time_worst_approx(spark, sf001).collect()}
+    assert {k for k, v in p.items() if v >= 0.81} <= set(got)
+    assert all(p[k] >= 0.79 and abs(p[k] - v) <= 0.01 for k, v in got.items())
