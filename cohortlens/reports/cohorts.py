@@ -17,7 +17,7 @@ from cohortlens.plans.jobs import (Comparison, Enrichment, Job, Labels, RatioJob
 from cohortlens.plans.ratio_metric import ratio_metric
 from cohortlens.reports import calls as rc
 from cohortlens.reports import weekly as cfg
-from cohortlens.reports.metrics import metric_ratio_for_cohort
+from cohortlens.reports.metrics import metric_from_template, metric_ratio_for_cohort
 from cohortlens.session import materialize, work_folder
 from cohortlens.sinks.overlap_files import write_overlap_tables
 from cohortlens.sinks.versioned import read_cohort_versions, write_cohort_versioned, write_groups_versioned
@@ -172,6 +172,14 @@ def checklist_cohort(spark: SparkSession, base: str) -> DataFrame:
     return run_job(job).cohort
 
 
+def callback_from_sql_cohort(spark: SparkSession, base: str) -> DataFrame:
+    """Worst fifth by callback rate for Altiva, with the metric taken from SQL text."""
+    job = Job("callback_altiva_sql", lambda: metric_from_template(spark, base),
+              Selection("percentile", 0.8, "lower_is_good", "worst"), denominator_limit=1,
+              site_exclude=cfg.TRAINING_SITES, labels=Labels("7", "Callback Reduction", ""))
+    return run_job(job).cohort
+
+
 # ------------------------------------------------------------------ batches and weeks
 
 def weekly_batch(spark: SparkSession, base: str, only: str | None = None):
@@ -278,6 +286,7 @@ def weekly_config_run(spark: SparkSession, base: str, out_root: str | None = Non
         ("transfer_hangup", "41", lambda: transfer_hangup_cohort(spark, base)),
         ("override_review", "52", lambda: override_review_cohort(spark, base)),
         ("sales_checklist", "16", lambda: checklist_cohort(spark, base)),
+        ("callback_altiva_sql", "7", lambda: callback_from_sql_cohort(spark, base)),
     ]
     rows = []
     # The batch runs as one plan, materialised once; each job's rows become its own version.

@@ -165,7 +165,10 @@ GROUP BY f.expert_id, f.metric, f.icp_client, f.site
 
 
 def metric_from_template(spark: SparkSession, base: str) -> DataFrame:
-    """The ratio metric from SQL text, with an extra parameter overriding a job input."""
+    """The ratio metric from SQL text, with an extra parameter overriding a job input.
+
+    The two source tables are registered as temporary views named after them.
+    """
     t = Tables(spark, base)
     t.metric_facts.createOrReplaceTempView("metric_facts")
     t.pay_calendar.createOrReplaceTempView("pay_calendar")

@@ -144,3 +144,33 @@ def test_weekly_windows_overlap(spark):
     assert dict(weeks["1"])[dt.date(2026, 3, 6)] == "31"
     assert fridays(dt.date(2026, 1, 16), dt.date(2026, 1, 30)) == [dt.date(2026, 1, 16), dt.date(2026, 1, 23),
                                                                   dt.date(2026, 1, 30)]
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+job_settings = st.tuples(st.sampled_from(["talk time", "hold time"]), st.sampled_from(["C1", "C2"]),
+                         st.sampled_from(["percentile", "calc"]), st.sampled_from([0.0, 0.25, 0.5, 0.9]),
+                         st.sampled_from(["higher_is_good", "lower_is_good"]), st.sampled_from(["best", "worst"]),
+                         st.sampled_from([1, 14, 20]))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(job_settings, min_size=1, max_size=3))
+def test_batch_equals_separate_runs_property(spark, specs):
+    from cohortlens.plans.ratio_metric import ratio_metric
+    from cohortlens.operators.filters import apply_validity, exclude_sites
+    from cohortlens.operators.selection import select_tail
+    facts = _facts(spark)
+    s, e = dt.date(2026, 3, 1), dt.date(2026, 3, 14)
+    jobs = [RatioJob(f"j{i}", m, c, Selection(t, lim, d, side), den, ("trn",))
+            for i, (m, c, t, lim, d, side, den) in enumerate(specs)]
+    res = run_ratio_batch(facts, None, jobs, s, e)
+    got = sorted((r.job, r.expert_id, r.metric, r.site, r.percentile) for r in res.cohorts.collect())
+    exp = []
+    for j in jobs:
+        base = exclude_sites(apply_validity(ratio_metric(facts, None, j.metric, j.client, s, e), j.denominator_limit),
+                             ["trn"])
+        for r in select_tail(base, j.selection).collect():
+            exp.append((j.name, r.expert_id, r.metric, r.site, r["percentile"] if "percentile" in r else None))
+    assert got == sorted(exp)
