@@ -7,9 +7,9 @@ fixed, so the state is bounded by the calls of that window, and an event that
 arrives late still updates its call.
 
 Each micro-batch emits only the calls it changed (``update`` mode).  They are
-written as one folder per batch id, replacing that folder if a failed batch is
-replayed, so a restart from the checkpoint neither loses nor double-counts an
-event.  The flag table is the upsert of those batches by call id: flags only
+written as one new folder per batch attempt; a batch replayed after a failure
+writes the same flags again, so a restart from the checkpoint neither loses an
+event nor counts one twice (flags are maxima, not counts).  The flag table is the upsert of those batches by call id: flags only
 ever go from 0 to 1, so the latest state of a call is the maximum over its
 rows, which ``read_flag_table`` computes (and ``compact_flag_table`` can
 write back as a single snapshot).
@@ -18,6 +18,7 @@ write back as a single snapshot).
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,10 @@ def flag_updates(events: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame
 
 def _write_batch(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*FLAG_TABLE_COLUMNS).write.mode("overwrite")
-         .parquet(f"{table_path.rstrip('/')}/updates/batch_id={batch_id}"))
+        # Each attempt writes a folder of its own; a replayed batch writes the
+        # same flags again, which the maximum on read absorbs.
+        (batch.select(*FLAG_TABLE_COLUMNS).write.mode("errorifexists")
+         .parquet(f"{table_path.rstrip('/')}/updates/batch_id={batch_id}/attempt={uuid.uuid4().hex}"))
     return write
 
 
