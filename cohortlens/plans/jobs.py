@@ -347,3 +347,17 @@ def weekly_cohorts(facts: DataFrame, calendar: DataFrame | None, job: RatioJob,
     weeks_after = F.floor(F.datediff(F.col("week_end"), F.lit(first_friday)) / 7).cast("int")
     labelled = add_labels(selected, "", job.labels.coaching_override, job.labels.recording_link)
     return labelled.withColumn("cohort", (F.lit(first_cohort) + weeks_after).cast("string"))
+
+
+def union_tagged(frames: Mapping[str, DataFrame], job_col: str = "job") -> DataFrame:
+    """Cohorts of jobs with different shapes as one table tagged by ``job_col``.
+
+    Columns are matched by name; a column a job lacks is null on its rows.
+    """
+    if not frames:
+        raise ValueError("no cohorts given")
+    out = None
+    for name, df in frames.items():
+        tagged = df.select(F.lit(name).alias(job_col), *[F.col(c) for c in df.columns if c != job_col])
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out

@@ -174,3 +174,13 @@ def test_batch_equals_separate_runs_property(spark, specs):
         for r in select_tail(base, j.selection).collect():
             exp.append((j.name, r.expert_id, r.metric, r.site, r["percentile"] if "percentile" in r else None))
     assert got == sorted(exp)
+
+
+def test_union_of_job_shapes(spark):
+    from cohortlens.plans.jobs import union_tagged
+    a = spark.createDataFrame([("1", 0.5, 0.9)], "expert_id string, calc double, percentile double")
+    b = spark.createDataFrame([("2", "Vantora", 3.0)], "expert_id string, client string, calc double")
+    out = union_tagged({"ratio": a, "transfer": b})
+    rows = {r.job: r.asDict() for r in out.collect()}
+    assert rows["ratio"]["client"] is None and rows["transfer"]["percentile"] is None
+    assert out.columns[0] == "job"
