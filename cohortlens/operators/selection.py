@@ -146,13 +146,15 @@ class Selection:
 
 
 def select_tail(df: DataFrame, selection: Selection, calc_col: str = "calc", den_col: str = "den",
-                group_cols: Sequence[str] = (), percentile_col: str = "percentile") -> DataFrame:
+                group_cols: Sequence[str] = (), percentile_col: str = "percentile",
+                checkpoint: bool = True) -> DataFrame:
     """Keep one tail (or both) of a metric frame, ranking within ``group_cols``.
 
     Rows below the selection's denominator limit (or with a null denominator)
     are dropped before ranking.  The percentile target adds ``percentile``; the
     raw-value target adds nothing.  Options are checked even when the frame
-    turns out empty, and an empty result keeps every column.
+    turns out empty, and an empty result keeps every column.  Pass
+    ``checkpoint=False`` when ``df`` is already materialised.
     """
     sel = selection.normalized()
     if calc_col not in df.columns or den_col not in df.columns:
@@ -160,7 +162,7 @@ def select_tail(df: DataFrame, selection: Selection, calc_col: str = "calc", den
     if sel.denominator_limit is not None:
         df = df.where(F.col(den_col) >= F.lit(sel.denominator_limit))
     if sel.target == "percentile":
-        ranked = average_percentile(df, calc_col, group_cols, percentile_col)
+        ranked = average_percentile(df, calc_col, group_cols, percentile_col, checkpoint=checkpoint)
         return ranked.where(sel.keep(F.col(percentile_col)))
     return df.where(sel.keep(F.col(calc_col)))
 

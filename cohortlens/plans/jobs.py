@@ -29,6 +29,7 @@ from cohortlens.operators.labels import add_labels
 from cohortlens.operators.selection import Selection, average_percentile, select_tail
 from cohortlens.plans.ratio_metric import METRIC_KEYS, facts_in_window, weighted_facts
 from cohortlens.operators.aggregate import ratio_of_sums
+from cohortlens.session import materialize
 
 
 @dataclass(frozen=True)
@@ -128,13 +129,20 @@ def _check_settings(job: Job, raw: DataFrame) -> None:
         ColumnRule.parse(r)
 
 
-def run_job(job: Job) -> JobResult:
-    """Build the lazy plan of one job."""
+def run_job(job: Job, checkpoint: bool = True) -> JobResult:
+    """Build the plan of one job.
+
+    With ``checkpoint`` the metric frame is materialised once in the shared
+    checkpoint folder, so the cohort, its ranking and the stage counts all
+    read it instead of scanning the source tables again.
+    """
     raw = job.metric()
     _check_settings(job, raw)
+    if checkpoint:
+        raw = materialize(raw)
     valid = raw if job.denominator_limit is None else raw.where(validity_predicate(job.den_col, job.denominator_limit))
     eligible = apply_column_rules(exclude_sites(valid, job.site_exclude, job.site_col), job.rules)
-    selected = select_tail(eligible, job.selection, job.calc_col, job.den_col)
+    selected = select_tail(eligible, job.selection, job.calc_col, job.den_col, checkpoint=not checkpoint)
     cohort = add_labels(selected, job.labels.cohort, job.labels.coaching_override, job.labels.recording_link)
 
     if job.comparisons:
@@ -220,7 +228,8 @@ def batch_metric_frames(facts: DataFrame, calendar: DataFrame | None, jobs: Sequ
                          F.col("denominator") * F.col("__w"))
 
 
-def select_per_job(raw: DataFrame, jobs: Sequence[RatioJob], job_col: str = "job") -> tuple[DataFrame, Column, Column]:
+def select_per_job(raw: DataFrame, jobs: Sequence[RatioJob], job_col: str = "job",
+                   checkpoint: bool = True) -> tuple[DataFrame, Column, Column]:
     """Validity, eligibility, selection and labels of each job, in one plan.
 
     Returns the labelled cohorts and the per-row validity and eligibility
@@ -240,7 +249,8 @@ def select_per_job(raw: DataFrame, jobs: Sequence[RatioJob], job_col: str = "job
     by_value = [n for n, s in sels.items() if s.target != "percentile"]
     parts = []
     if by_pct:
-        parts.append(average_percentile(candidates.where(jc.isin(*by_pct)), "calc", [job_col]))
+        parts.append(average_percentile(candidates.where(jc.isin(*by_pct)), "calc", [job_col],
+                                        checkpoint=checkpoint))
     if by_value:
         parts.append(candidates.where(jc.isin(*by_value)).withColumn("percentile", F.lit(None).cast("double")))
     ranked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -279,8 +289,9 @@ def run_ratio_batch(facts: DataFrame, calendar: DataFrame | None, jobs: Sequence
     spark = facts.sparkSession
     if not good:
         raise ValueError(f"every job failed: {failed}")
-    raw = batch_metric_frames(facts, calendar, good, start, end)
-    cohorts, valid, elig = select_per_job(raw, good)
+    # Materialised once: the cohorts and the stage counts both read it.
+    raw = materialize(batch_metric_frames(facts, calendar, good, start, end))
+    cohorts, valid, elig = select_per_job(raw, good, checkpoint=False)
     counts = stage_counts(spark, raw, valid, elig, cohorts, [j.name for j in jobs], failed)
     return BatchResult(cohorts.select("job", *[c for c in cohorts.columns if c != "job"]), counts, failed)
 
@@ -338,10 +349,11 @@ def weekly_cohorts(facts: DataFrame, calendar: DataFrame | None, job: RatioJob,
                    last_friday: _dt.date, first_cohort: int, days_back: int = 14) -> DataFrame:
     """One job's cohort for every week, ranked within each week; cohort number rises by one a week."""
     job.check()
-    raw = weekly_metric_frames(facts, calendar, job.metric, job.client, first_friday, last_friday, days_back)
+    raw = materialize(weekly_metric_frames(facts, calendar, job.metric, job.client, first_friday, last_friday,
+                                           days_back))
     valid = raw if job.denominator_limit is None else raw.where(validity_predicate("den", job.denominator_limit))
     eligible = apply_column_rules(exclude_sites(valid, job.site_exclude), job.rules)
-    selected = select_tail(eligible, job.selection, group_cols=["week_end"])
+    selected = select_tail(eligible, job.selection, group_cols=["week_end"], checkpoint=False)
     if "percentile" not in selected.columns:
         selected = selected.withColumn("percentile", F.lit(None).cast("double"))
     weeks_after = F.floor(F.datediff(F.col("week_end"), F.lit(first_friday)) / 7).cast("int")

@@ -57,6 +57,10 @@ def start_flag_stream(spark: SparkSession, source_dir: str, table_path: str, che
     processes what is there (in as many batches as the file limit gives) and
     stops.
     """
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(provider, None):
+        # Per-call state grows with the calls of the window; RocksDB keeps it off the heap.
+        spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     reader = spark.readStream.schema(TABLE_SCHEMAS["behavior_events"])
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
