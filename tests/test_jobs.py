@@ -184,3 +184,15 @@ def test_union_of_job_shapes(spark):
     rows = {r.job: r.asDict() for r in out.collect()}
     assert rows["ratio"]["client"] is None and rows["transfer"]["percentile"] is None
     assert out.columns[0] == "job"
+
+
+def test_weekly_configuration_run_writes_every_cohort(spark, sf001, tmp_path):
+    from cohortlens.reports.cohorts import weekly_config_run
+    from cohortlens.sinks.versioned import read_cohort_versions
+    out = {r.job: r for r in weekly_config_run(spark, sf001, str(tmp_path / "weekly")).collect()}
+    assert {"cancel_rate", "quality_sales", "callback", "talk", "callback_altiva_sql"} <= set(out)
+    assert all(r.status == "success" for r in out.values())
+    back = read_cohort_versions(spark, str(tmp_path / "weekly"), "cancel_rate")
+    assert back.count() == out["cancel_rate"].rows_out
+    again = {r.job: r.version for r in weekly_config_run(spark, sf001, str(tmp_path / "weekly")).collect()}
+    assert again["cancel_rate"] == 2

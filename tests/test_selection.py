@@ -142,3 +142,17 @@ def test_approx_report_meets_its_error_bound(spark, sf001):
     got = {tuple(r[k] for k in key): r.percentile for r in metrics.talk_time_worst_approx(spark, sf001).collect()}
     assert {k for k, v in p.items() if v >= 0.81} <= set(got)
     assert all(p[k] >= 0.79 and abs(p[k] - v) <= 0.01 for k, v in got.items())
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 5), st.sampled_from(["a", "b", None])), min_size=0, max_size=60),
+       st.integers(1, 7))
+def test_ordered_positions_equal_python_sort(spark, pairs, parts):
+    from pyspark.sql import functions as F
+    from cohortlens.operators.selection import ordered_positions
+    rows = [(i, v, s) for i, (v, s) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "id long, v long, s string").repartition(parts)
+    order = [F.col("v").desc(), F.col("s").asc_nulls_first(), F.col("id").asc()]
+    got = [(r.position, r.id) for r in ordered_positions(df, order, partitions=parts).orderBy("position").collect()]
+    exp = sorted(rows, key=lambda r: (-r[1], r[2] is not None, r[2] or "", r[0]))
+    assert got == [(i + 1, r[0]) for i, r in enumerate(exp)]
