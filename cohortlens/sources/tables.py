@@ -99,14 +99,40 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return scan_table(spark, f"{base.rstrip('/')}/{name}.parquet", TABLE_SCHEMAS[name], name)
 
 
+def read_catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Read source table ``name`` from a catalog database, checked against its declared schema.
+
+    Catalog tables keep their file listing and statistics in the metastore, so
+    reading a large partitioned table does not list its files on every read.
+    """
+    if name not in TABLE_SCHEMAS:
+        raise KeyError(f"unknown source table {name!r}")
+    df = spark.table(f"{database}.{name}")
+    _check(df.schema, TABLE_SCHEMAS[name], name)
+    return df.select(*[f.name for f in TABLE_SCHEMAS[name].fields])
+
+
 class Tables:
-    """Lazy accessor for the source tables under one base folder."""
+    """Lazy accessor for the source tables of one folder (or one catalog database).
+
+    Each table is read once per accessor; later accesses return the same
+    frame, so branches of one plan share one scan definition.
+    """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str | None = None, database: str | None = None):
+        if (base is None) == (database is None):
+            raise ValueError("give exactly one of base and database")
         self.spark = spark
         self.base = base
+        self.database = database
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base, name)
+        if name not in self._frames:
+            if self.database is not None:
+                self._frames[name] = read_catalog_table(self.spark, self.database, name)
+            else:
+                self._frames[name] = read_table(self.spark, self.base, name)
+        return self._frames[name]

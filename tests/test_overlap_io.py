@@ -132,3 +132,19 @@ def test_period_churn_against_sets(spark):
         prev = cohorts.get(d - dt.timedelta(days=7), set())
         expected[d] = (len(s), len(s & prev), len(s - prev), len(prev - s))
     assert out == expected
+
+
+def test_tables_from_folder_and_catalog(spark, sf001, tmp_path):
+    import uuid
+    from cohortlens.sources.tables import Tables
+    t = Tables(spark, sf001)
+    assert t.roster is t.roster
+    db = f"cohort_test_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path / db}'")
+    t.roster.write.saveAsTable(f"{db}.roster")
+    c = Tables(spark, database=db)
+    assert c.roster.count() == t.roster.count()
+    with pytest.raises(Exception):
+        c.call_tags  # not in the database
+    with pytest.raises(ValueError):
+        Tables(spark)
