@@ -196,3 +196,13 @@ def test_weekly_configuration_run_writes_every_cohort(spark, sf001, tmp_path):
     assert back.count() == out["cancel_rate"].rows_out
     again = {r.job: r.version for r in weekly_config_run(spark, sf001, str(tmp_path / "weekly")).collect()}
     assert again["cancel_rate"] == 2
+
+
+def test_batch_unchanged_by_repartitioning(spark):
+    facts = _facts(spark)
+    jobs = [RatioJob("talk", "talk time", "C1", Selection("percentile", 0.5, "lower_is_good", "worst")),
+            RatioJob("hold", "hold time", "C2", Selection("percentile", 0.25, "higher_is_good", "both"))]
+    s, e = dt.date(2026, 3, 1), dt.date(2026, 3, 14)
+    a = sorted(tuple(r) for r in run_ratio_batch(facts, None, jobs, s, e).cohorts.collect())
+    b = sorted(tuple(r) for r in run_ratio_batch(facts.repartition(7, "site"), None, jobs, s, e).cohorts.collect())
+    assert a == b and a
