@@ -124,6 +124,7 @@ def apply_column_rules(df: DataFrame, rules) -> DataFrame:
 
 
 def eligibility_predicate(df: DataFrame, site_exclude=None, rules=None, site_col: str = "site") -> Column:
+    """The eligibility test as one predicate (site exclusions AND column rules)."""
     keep = F.lit(True)
     if site_exclude:
         _require(df, site_col)

@@ -183,6 +183,7 @@ def callback_from_sql_cohort(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ batches and weeks
 
 def weekly_batch(spark: SparkSession, base: str, only: str | None = None):
+    """The weekly single-metric batch (all jobs, or the one named ``only``) as a ``BatchResult``."""
     t = Tables(spark, base)
     return run_ratio_batch(t.metric_facts, t.pay_calendar, cfg.BATCH_JOBS, S, E, only)
 

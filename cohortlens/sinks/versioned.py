@@ -52,6 +52,7 @@ def existing_versions(spark: SparkSession, folder: str) -> list[int]:
 
 
 def cohort_folder(root: str, job: str, cohort_id, run_date) -> str:
+    """The folder holding every version of one job's cohort for one run date."""
     if isinstance(run_date, (_dt.date, _dt.datetime)):
         run_date = run_date.strftime("%Y-%m-%d")
     return f"{root.rstrip('/')}/job={safe_part(job)}/cohort_id={safe_part(cohort_id)}/run_date={safe_part(run_date)}"
