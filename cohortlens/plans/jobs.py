@@ -144,6 +144,9 @@ def run_job(job: Job, checkpoint: bool = True) -> JobResult:
     eligible = apply_column_rules(exclude_sites(valid, job.site_exclude, job.site_col), job.rules)
     selected = select_tail(eligible, job.selection, job.calc_col, job.den_col, checkpoint=not checkpoint)
     cohort = add_labels(selected, job.labels.cohort, job.labels.coaching_override, job.labels.recording_link)
+    if checkpoint and (job.comparisons or job.enrichments):
+        # The cohort is read again for its ids and for each join: rank it once.
+        cohort = materialize(cohort)
 
     if job.comparisons:
         ids = distinct_ids(cohort, job.id_col)

@@ -134,6 +134,8 @@ def quality_sales_by_client(spark: SparkSession, base: str) -> DataFrame:
                      labels=cfg.QUALITY_SALES.labels) for client, _ in cfg.COMPARED_CLIENTS]
     raw = batch_metric_frames(t.metric_facts, t.pay_calendar, jobs, S, E)
     cohorts, _, _ = select_per_job(raw, jobs)
+    # Read twice below (ids and join): materialised once instead of ranking twice.
+    cohorts = materialize(cohorts)
     ids = cohorts.select("job", "expert_id").where(F.col("expert_id").isNotNull()).distinct()
     letters = spark.createDataFrame([(c, l, cfg.UNIT_LETTER) for c, l in cfg.COMPARED_CLIENTS],
                                     "job string, __client string, __unit string")
