@@ -102,9 +102,9 @@ def complete_versions(spark: SparkSession, root: str, job: str) -> list[str]:
     return sorted(found)
 
 
-def read_cohort_versions(spark: SparkSession, root: str, job: str, schema=None) -> DataFrame:
+def read_cohort_versions(spark: SparkSession, root: str, job: str, schema=None, fmt: str = "parquet") -> DataFrame:
     """Every completely written version of a job's cohorts, with ``cohort_id``,
-    ``run_date`` and ``version`` columns."""
+    ``run_date`` and ``version`` columns.  ``fmt`` is the format they were written in."""
     folder = f"{root.rstrip('/')}/job={safe_part(job)}"
     paths = complete_versions(spark, root, job)
     if not paths:
@@ -112,7 +112,9 @@ def read_cohort_versions(spark: SparkSession, root: str, job: str, schema=None)
     reader = spark.read.option("basePath", folder)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(*paths)
+    if fmt == "csv":
+        return reader.option("header", True).csv(paths)
+    return reader.format(fmt).load(paths)
 
 
 def write_groups_versioned(df: DataFrame, root: str, job_col: str | None = None, job: str | None = None,

@@ -148,3 +148,11 @@ def test_tables_from_folder_and_catalog(spark, sf001, tmp_path):
         c.call_tags  # not in the database
     with pytest.raises(ValueError):
         Tables(spark)
+
+
+def test_versioned_csv_round_trip(spark, tmp_path):
+    df = spark.createDataFrame([("007", "0.5")], "expert_id string, calc string")
+    root = str(tmp_path / "csv")
+    write_cohort_versioned(df, root, "j", "1", "2026-03-21", fmt="csv")
+    back = read_cohort_versions(spark, root, "j", schema="expert_id string, calc string", fmt="csv")
+    assert [(r.expert_id, r.calc, r.version) for r in back.collect()] == [("007", "0.5", 1)]
