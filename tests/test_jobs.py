@@ -206,3 +206,21 @@ def test_batch_unchanged_by_repartitioning(spark):
     a = sorted(tuple(r) for r in run_ratio_batch(facts, None, jobs, s, e).cohorts.collect())
     b = sorted(tuple(r) for r in run_ratio_batch(facts.repartition(7, "site"), None, jobs, s, e).cohorts.collect())
     assert a == b and a
+
+
+def test_batch_applies_each_jobs_own_rules(spark):
+    from cohortlens.plans.ratio_metric import ratio_metric
+    from cohortlens.operators.filters import apply_column_rules, apply_validity
+    from cohortlens.operators.selection import select_tail
+    facts = _facts(spark)
+    s, e = dt.date(2026, 3, 1), dt.date(2026, 3, 14)
+    rules = ({"column": "site", "op": "!=", "value": "s1"},)
+    jobs = [RatioJob("ruled", "talk time", "C1", Selection("calc", 0.0, "higher_is_good", "best"), 1, (), rules),
+            RatioJob("open", "talk time", "C1", Selection("calc", 0.0, "higher_is_good", "best"), 1)]
+    res = run_ratio_batch(facts, None, jobs, s, e)
+    got = {j: sorted(r.expert_id for r in res.cohorts.where(F.col("job") == j).collect()) for j in ("ruled", "open")}
+    base = apply_validity(ratio_metric(facts, None, "talk time", "C1", s, e), 1)
+    exp_ruled = sorted(r.expert_id for r in select_tail(apply_column_rules(base, list(rules)), jobs[0].selection).collect())
+    assert got["ruled"] == exp_ruled and len(got["open"]) == 12 and len(exp_ruled) == 3
+    counts = {r.job: r.rows_eligible for r in res.counts.collect()}
+    assert counts == {"ruled": 3, "open": 12}
