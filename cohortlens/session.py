@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -45,17 +46,21 @@ def build_session(master: str | None = None, app_name: str = "cohortlens",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one only when unset.
+    """Return the shared checkpoint folder, creating one only in a local session.
 
     On a cluster ``spark.checkpoint.dir`` must name a folder every executor can
-    reach (HDFS, object store); it is read from the session, never replaced.  A
-    folder of our own is made only when nothing is configured, as in local tests.
+    reach (HDFS, object store); it is read from the session, never replaced, and
+    its absence is an error.  A session that runs in a single process may leave
+    it unset and gets a temporary folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+        raise RuntimeError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
     folder = tempfile.mkdtemp(prefix="cohortlens-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
@@ -68,14 +73,15 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+def materialize(df, name: str = "table"):
+    """Write ``df`` once as Parquet in the shared folder and read it from there.
 
-    Used where a plan reads one intermediate frame several times (ranking
-    reads its input for counts, boundaries and the final join): without it,
-    each read would recompute the frame from the source tables.  The
-    checkpoint is reliable, so a lost executor does not lose it, and the
-    lineage is cut at this point.
+    Used where a plan reads one intermediate frame several times: without it,
+    each read would recompute the frame from the source tables.  The written
+    table survives lost executors, cuts the lineage, can be read by column, and
+    tells Spark its size, so that joins with a small one broadcast it.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
