@@ -177,10 +177,11 @@ def ordered_positions(df: DataFrame, order: Sequence[Column], position_col: str
     a total order for the numbering to be deterministic.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df = materialize(df)
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("__pid", F.spark_partition_id())
-              .withColumn("__mid", F.monotonically_increasing_id()))
+    # The boundaries between partitions come from a sample, which each computation
+    # draws anew; so places and sizes must be read from one written copy.
+    ranged = materialize(materialize(df).repartitionByRange(n, *order).sortWithinPartitions(*order)
+                         .withColumn("__pid", F.spark_partition_id())
+                         .withColumn("__mid", F.monotonically_increasing_id()))
     local = ranged.withColumn("__idx", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33))
     sizes = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__size"))
     # One row per partition: a table bounded by the partition count, so this
