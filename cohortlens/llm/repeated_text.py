@@ -230,12 +230,13 @@ def repeated_windows(rows: DataFrame, length: int = 100, shard_bytes: int = 1 <<
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100,
-                   shard_bytes: int = 1 << 20) -> DataFrame:
+                   whole_characters: bool = False, shard_bytes: int = 1 << 20) -> DataFrame:
     """Cut out of every document what repeats earlier text of at least ``length`` bytes.
 
     Returns one row per document: ``doc_id``, ``n_bytes`` of the text, ``spans``
     (start and length in bytes of each removed passage, in order) and ``kept``,
-    the remaining bytes joined together.  A cut may fall inside a character.
+    the remaining bytes joined together.  A cut may fall inside a character, whose
+    other bytes also go if ``whole_characters`` is set.
 
     All texts are compared as they came in, not as they are after cuts.  A null
     or short text is kept whole.  A row that occurs twice is not its own earlier
@@ -261,7 +262,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     left.append(text[done:start])
                     done = stop
                 spans.append([{"start": a, "length": b - a} for a, b in found])
-                kept.append(b"".join([*left, text[done:]]))
+                left.append(text[done:])
+                if whole_characters:
+                    left = [part.decode(errors="ignore").encode() for part in left]
+                kept.append(b"".join(left))
                 sizes.append(len(text))
             span = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
