@@ -22,7 +22,7 @@ def page_lines(html: Column) -> Column:
 
 
 def drop_boilerplate_lines(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                           most_share: float = 0.2, least_pages: int = 5) -> DataFrame:
+                           most_share: float = 0.2, least_pages: int = 5, parts: int = 32) -> DataFrame:
     """Drop the lines that more than ``most_share`` of their site's pages hold.
 
     Returns one row per page: ``page_id``, ``host``, ``n_lines``, ``n_dropped``
@@ -34,7 +34,8 @@ def drop_boilerplate_lines(pages: DataFrame, id_col: str = "page_id", url_col: s
 
     Shares are counted with partial sums on (host, line), so neither a large
     site nor a line on all of its pages is gathered in one task.  The lines to
-    drop are few for each site: their shares add up to the lines of a page.
+    drop are few for each site: their shares add up to the lines of a page.  Each
+    site's list is repeated ``parts`` times, and its pages meet it in as many groups.
     """
     rows = pages.select(F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"),
                         F.coalesce(page_lines(F.col(html_col)), F.array().cast("array<string>")).alias("lines"))
@@ -43,8 +44,10 @@ def drop_boilerplate_lines(pages: DataFrame, id_col: str = "page_id", url_col: s
               .groupBy("host", "line").agg(F.count(F.lit(1)).alias("held_by"))
               .join(sites.where(F.col("pages") >= least_pages), "host")
               .where(F.col("held_by") > most_share * F.col("pages"))
-              .groupBy("host").agg(F.collect_list("line").alias("common")))
+              .groupBy("host").agg(F.collect_list("line").alias("common"))
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
     left = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("common", line), F.lit(False)))
-    return rows.join(common, "host", "left").withColumn("left", left).select(
+    part = F.pmod(F.xxhash64("page_id", "lines"), F.lit(parts)).cast("int")
+    return rows.withColumn("part", part).join(common, ["host", "part"], "left").withColumn("left", left).select(
         "page_id", "host", F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size("left")).cast("long").alias("n_dropped"), F.array_join("left", "\n").alias("text"))
