@@ -32,7 +32,7 @@ class _Numbers(dict):
 class WordEncoder:
     """Encode texts as the tokenizer in ``path`` does without adding special tokens."""
 
-    def __init__(self, path: str, most_words: int = 800_000):
+    def __init__(self, path: str, most_words: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
