@@ -54,31 +54,26 @@ def membership_summary(tagged: DataFrame, id_col: str = "expert_id", ordered: bo
     return out
 
 
-def _pair_counts(tagged: DataFrame, names: Sequence[str], id_col: str) -> DataFrame:
-    """One row holding ``shared`` counts for every ordered pair, in one aggregate pass."""
-    presence = presence_matrix(tagged, names, id_col)
-    return presence.agg(*[
-        F.coalesce(F.sum((F.col(a) & F.col(b)).cast("long")), F.lit(0)).alias(f"{i}:{j}")
-        for i, a in enumerate(names) for j, b in enumerate(names)])
-
-
 def pairwise_long(tagged: DataFrame, names: Sequence[str], id_col: str = "expert_id") -> DataFrame:
-    """``cohort_a, cohort_b, shared`` for every ordered pair (zeros included)."""
-    counts = _pair_counts(tagged, names, id_col)
-    entries = F.array(*[
-        F.struct(F.lit(a).alias("cohort_a"), F.lit(b).alias("cohort_b"), F.col(f"`{i}:{j}`").alias("shared"))
-        for i, a in enumerate(names) for j, b in enumerate(names)])
-    return counts.select(F.inline(entries))
+    """``cohort_a, cohort_b, shared`` for every ordered pair (zeros included).
+
+    Counts the pairs in each id's list of cohorts, so the work follows the
+    memberships; the grid of all pairs only fills in the zeros.
+    """
+    held = tagged.groupBy(id_col).agg(F.collect_set("name").alias("held"))
+    shared = (held.select("held", F.explode("held").alias("cohort_a"))
+              .select("cohort_a", F.explode("held").alias("cohort_b"))
+              .groupBy("cohort_a", "cohort_b").agg(F.count(F.lit(1)).alias("found")))
+    grid = tagged.sparkSession.createDataFrame([(a, b) for a in names for b in names], "cohort_a string, cohort_b string")
+    return grid.join(shared, ["cohort_a", "cohort_b"], "left").select(
+        "cohort_a", "cohort_b", F.coalesce("found", F.lit(0)).cast("long").alias("shared"))
 
 
 def pairwise_matrix(tagged: DataFrame, names: Sequence[str], id_col: str = "expert_id") -> DataFrame:
-    """Square matrix: one row per cohort, one count column per cohort."""
-    counts = _pair_counts(tagged, names, id_col)
-    rows = F.array(*[
-        F.struct(F.lit(a).alias("cohort"),
-                 *[F.col(f"`{i}:{j}`").alias(b) for j, b in enumerate(names)])
-        for i, a in enumerate(names)])
-    return counts.select(F.inline(rows))
+    """Square matrix: one row per cohort, in the given order, and one count column per cohort."""
+    place = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("cohort"))
+    return (pairwise_long(tagged, names, id_col).groupBy(F.col("cohort_a").alias("cohort")).agg(*[
+        F.max(F.when(F.col("cohort_b") == n, F.col("shared"))).alias(n) for n in names]).orderBy(place))
 
 
 def compare_cohorts(cohorts: Sequence[tuple[str, DataFrame]], id_col: str = "expert_id",

@@ -219,10 +219,10 @@ def batch_metric_frames(facts: DataFrame, calendar: DataFrame | None, jobs: Sequ
     configuration, not the data -- so it is broadcast to the scan.
     """
     spark = facts.sparkSession
-    spec = spark.createDataFrame([(j.name, j.metric, j.client) for j in jobs],
+    spec = spark.createDataFrame([(j.name, j.metric.lower(), j.client) for j in jobs],
                                  "job string, __metric string, __client string")
     f = facts_in_window(facts, None, None, start, end)
-    f = f.where(F.lower(F.col("metric")).isin(*{j.metric for j in jobs})
+    f = f.where(F.lower(F.col("metric")).isin(*{j.metric.lower() for j in jobs})
                 & F.col("icp_client").isin(*{j.client for j in jobs}))
     tagged = f.join(F.broadcast(spec), (F.lower(f["metric"]) == spec["__metric"])
                     & (f["icp_client"] == spec["__client"]), "inner").drop("__metric", "__client")
@@ -275,7 +275,10 @@ def run_ratio_batch(facts: DataFrame, calendar: DataFrame | None, jobs: Sequence
 
     A job whose settings are invalid is reported ``failed`` and left out; the
     others still run.  ``only`` picks one job by name (an unknown name is an error).
+    Jobs must have different names.
     """
+    if len({j.name for j in jobs}) < len(jobs):
+        raise ValueError("two jobs have the same name")
     if only is not None:
         picked = [j for j in jobs if j.name == only]
         if not picked:
@@ -340,7 +343,9 @@ def weekly_metric_frames(facts: DataFrame, calendar: DataFrame | None, metric: s
     """
     f = facts_in_window(facts, metric, client, first_friday - _dt.timedelta(days=days_back), last_friday)
     first_week = F.next_day(F.date_sub(F.col("date"), 1), "Fri")
-    weeks = F.sequence(first_week, F.date_add(F.col("date"), days_back), F.expr("INTERVAL 7 DAYS"))
+    last_day = F.date_add(F.col("date"), days_back)  # with few days back, some days are in no week
+    weeks = F.when(first_week <= last_day, F.sequence(first_week, F.greatest(first_week, last_day),
+                                                      F.expr("INTERVAL 7 DAYS")))
     exploded = f.withColumn("week_end", F.explode(weeks)).where(
         F.col("week_end").between(F.lit(first_friday), F.lit(last_friday)))
     w = weighted_facts(exploded, calendar)

@@ -24,13 +24,13 @@ METRIC_KEYS = ["expert_id", "metric", "icp_client", "site"]
 
 def facts_in_window(facts: DataFrame, metric: str | None, client: str | None,
                     start: _dt.date, end: _dt.date) -> DataFrame:
-    """Facts of one metric (lower-cased name equal to ``metric``), one client and a date range.
+    """Facts of one metric (in any case), one client and a date range.
 
     ``None`` for metric or client keeps all of them.
     """
     cond = F.col("date").between(F.lit(start), F.lit(end))
     if metric is not None:
-        cond = cond & (F.lower(F.col("metric")) == F.lit(metric))
+        cond = cond & (F.lower(F.col("metric")) == F.lit(metric.lower()))
     if client is not None:
         cond = cond & (F.col("icp_client") == F.lit(client))
     return facts.where(cond)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from cohortlens.operators.compare import (distinct_ids, flag_comparison, join_co
 from cohortlens.operators.filters import keep_flagged
 from cohortlens.operators.overlap import (compare_cohorts, membership_summary, pairwise_long, period_churn,
                                          presence_matrix, tag_cohorts)
-from cohortlens.operators.selection import Selection
+from cohortlens.operators.selection import Selection, sort_extreme_first
 from cohortlens.plans import checklist as ck
 from cohortlens.plans.jobs import (Comparison, Enrichment, Job, Labels, RatioJob, Shaping, batch_metric_frames, run_job,
                                    run_ratio_batch, select_per_job, weekly_cohorts)
@@ -20,7 +22,8 @@ from cohortlens.reports import weekly as cfg
 from cohortlens.reports.metrics import metric_from_template, metric_ratio_for_cohort
 from cohortlens.session import materialize, work_folder
 from cohortlens.sinks.overlap_files import write_overlap_tables
-from cohortlens.sinks.versioned import read_cohort_versions, write_cohort_versioned, write_groups_versioned
+from cohortlens.sinks.versioned import (cohort_folder, existing_versions, read_cohort_versions, write_cohort_versioned,
+                                        write_groups_versioned)
 from cohortlens.sources.tables import Tables
 
 S, E = cfg.WINDOW_START, cfg.WINDOW_END
@@ -37,9 +40,25 @@ def ratio_job(spark: SparkSession, base: str, spec: RatioJob, **extra) -> Job:
                site_exclude=spec.site_exclude, rules=spec.rules, labels=spec.labels, **extra)
 
 
-def cancel_rate_cohort(spark: SparkSession, base: str) -> DataFrame:
+def publish(spark: SparkSession, job: Job, out_root: str | None = None) -> DataFrame:
+    """Run a job, write its cohort as the next version below ``out_root``, and return the written rows.
+
+    The most extreme row comes first.  The rows left after each stage are kept
+    in ``stage_counts`` beside the cohorts.  Without ``out_root`` both go to a new
+    folder in the shared work folder.
+    """
+    root = out_root or work_folder(spark, "cohorts")
+    result = run_job(job)
+    calc = "primary__calc" if "primary__calc" in result.cohort.columns else "calc"
+    ordered = sort_extreme_first(result.cohort, job.selection, calc_col=calc, position_col=None)
+    path, version = write_cohort_versioned(ordered, root, job.name, job.labels.cohort, cfg.RUN_DATE)
+    result.counts().withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{root}/stage_counts")
+    return spark.read.schema(result.cohort.schema).parquet(path)
+
+
+def cancel_rate_cohort(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Worst fifth of agents by cancellation rate, labelled for coaching."""
-    return run_job(ratio_job(spark, base, cfg.CANCEL_RATE)).cohort
+    return publish(spark, ratio_job(spark, base, cfg.CANCEL_RATE), out_root)
 
 
 def cancel_rate_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -102,10 +121,10 @@ def cancel_rate_with_example_call(spark: SparkSession, base: str) -> DataFrame:
     return run_job(ratio_job(spark, base, cfg.CANCEL_RATE, enrichments=(enr,))).cohort
 
 
-def cancel_rate_enriched(spark: SparkSession, base: str) -> DataFrame:
+def cancel_rate_enriched(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """The cancellation cohort whose link is replaced by the longest client-transfer recording."""
     enr = Enrichment("recording", lambda ids: rc.longest_outdial_links_for(spark, base, ids))
-    return run_job(ratio_job(spark, base, cfg.CANCEL_RATE, enrichments=(enr,))).cohort
+    return publish(spark, ratio_job(spark, base, replace(cfg.CANCEL_RATE, name="cancel_rate_enriched"), enrichments=(enr,)), out_root)
 
 
 def _checklist_comparison(spark: SparkSession, base: str, rollup: DataFrame | None = None) -> Comparison:
@@ -115,14 +134,14 @@ def _checklist_comparison(spark: SparkSession, base: str, rollup: DataFrame | No
                       cfg.CHECKLIST_FLAG)
 
 
-def quality_sales_cohort(spark: SparkSession, base: str) -> DataFrame:
+def quality_sales_cohort(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Top sellers who skip the checklist, with the checklist metric promoted."""
     job = ratio_job(spark, base, cfg.QUALITY_SALES, comparisons=(_checklist_comparison(spark, base),),
                     shaping=Shaping(filter_to="checklist", promote="checklist", keep_original=True))
-    return run_job(job).cohort
+    return publish(spark, job, out_root)
 
 
-def quality_sales_by_client(spark: SparkSession, base: str) -> DataFrame:
+def quality_sales_by_client(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """The quality-sales job for every client in one plan, tagged by client.
 
     The facts are scanned once for all clients, the call rollup is computed
@@ -146,40 +165,41 @@ def quality_sales_by_client(spark: SparkSession, base: str) -> DataFrame:
     per_job = per_job.join(ids, ["job", "expert_id"], "left_semi")
     joined = join_comparison(cohorts, per_job, "checklist", on=("job", "expert_id"))
     flagged = flag_comparison(joined, "checklist", cfg.CHECKLIST_FLAG, group_cols=["job"])
-    shaped = promote_metrics(keep_flagged(flagged, "checklist"), "checklist", keep_original=True)
+    shaped = materialize(promote_metrics(keep_flagged(flagged, "checklist"), "checklist", keep_original=True))
+    write_groups_versioned(shaped, out_root or work_folder(spark, "cohorts"), job_col="job", run_date=cfg.RUN_DATE)
     return shaped
 
 
-def transfer_hangup_cohort(spark: SparkSession, base: str) -> DataFrame:
+def transfer_hangup_cohort(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Agents staying longest on the line after client transfers (worst fifth)."""
     job = Job("transfer_hangup", lambda: rc.transfer_duration(spark, base),
               Selection("percentile", 0.8, "lower_is_good", "worst"), denominator_limit=1,
               labels=Labels("41", "Transfer Hang-up", ""))
-    return run_job(job).cohort
+    return publish(spark, job, out_root)
 
 
-def override_review_cohort(spark: SparkSession, base: str) -> DataFrame:
+def override_review_cohort(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Agents overriding device-lock checks on at least 30% of flagged interactions."""
     job = Job("override_review", lambda: rc.override_rate(spark, base),
               Selection("calc", 0.3, "lower_is_good", "worst"), denominator_limit=3,
               labels=Labels("52", "Override Review", ""))
-    return run_job(job).cohort
+    return publish(spark, job, out_root)
 
 
-def checklist_cohort(spark: SparkSession, base: str) -> DataFrame:
+def checklist_cohort(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Agents with a checklist score of at most 0.5 over at least one opportunity."""
     job = Job("sales_checklist", lambda: rc.checklist_score(spark, base),
               Selection("calc", 0.5, "higher_is_good", "worst"), denominator_limit=10,
               labels=Labels("16", "Sales Checklist", ""))
-    return run_job(job).cohort
+    return publish(spark, job, out_root)
 
 
-def callback_from_sql_cohort(spark: SparkSession, base: str) -> DataFrame:
+def callback_from_sql_cohort(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Worst fifth by callback rate for Altiva, with the metric taken from SQL text."""
     job = Job("callback_altiva_sql", lambda: metric_from_template(spark, base),
               Selection("percentile", 0.8, "lower_is_good", "worst"), denominator_limit=1,
               site_exclude=cfg.TRAINING_SITES, labels=Labels("7", "Callback Reduction", ""))
-    return run_job(job).cohort
+    return publish(spark, job, out_root)
 
 
 # ------------------------------------------------------------------ batches and weeks
@@ -190,9 +210,13 @@ def weekly_batch(spark: SparkSession, base: str, only: str | None = None):
     return run_ratio_batch(t.metric_facts, t.pay_calendar, cfg.BATCH_JOBS, S, E, only)
 
 
-def batch_cohorts(spark: SparkSession, base: str) -> DataFrame:
-    """All cohorts of the weekly single-metric batch, tagged by job."""
-    return weekly_batch(spark, base).cohorts
+def batch_cohorts(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """All cohorts of the weekly single-metric batch, tagged by job; each is written as a new version."""
+    root, batch = out_root or work_folder(spark, "cohorts"), weekly_batch(spark, base)
+    cohorts = materialize(batch.cohorts)
+    write_groups_versioned(cohorts, root, job_col="job", run_date=cfg.RUN_DATE)
+    batch.counts.coalesce(1).write.mode("append").parquet(f"{root}/stage_counts")
+    return cohorts
 
 
 def batch_stage_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -200,6 +224,14 @@ def batch_stage_counts(spark: SparkSession, base: str) -> DataFrame:
     return weekly_batch(spark, base).counts
 
 
+def cancel_rate_weeks_written(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """The cancellation-rate cohort for every week of the season, each week written as a new version."""
+    weeks = materialize(cancel_rate_by_week(spark, base))
+    write_groups_versioned(weeks, out_root or work_folder(spark, "cohorts"), job=cfg.CANCEL_RATE.name,
+                           run_date_col="week_end")
+    return weeks
+
+
 def cancel_rate_by_week(spark: SparkSession, base: str) -> DataFrame:
     """The cancellation-rate cohort for every week of the season."""
     t = Tables(spark, base)
@@ -209,7 +241,7 @@ def cancel_rate_by_week(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _overlap_inputs(spark: SparkSession, base: str):
-    cohorts = batch_cohorts(spark, base)
+    cohorts = materialize(weekly_batch(spark, base).cohorts)
     return [(name, cohorts.where(F.col("job") == name)) for name in cfg.OVERLAP_COHORTS]
 
 
@@ -283,13 +315,13 @@ def weekly_config_run(spark: SparkSession, base: str, out_root: str | None = Non
     """
     root = out_root or work_folder(spark, "weekly")
     jobs = [
-        ("cancel_rate", cfg.CANCEL_RATE.labels.cohort, lambda: cancel_rate_cohort(spark, base)),
-        ("cancel_rate_enriched", cfg.CANCEL_RATE.labels.cohort, lambda: cancel_rate_enriched(spark, base)),
-        ("quality_sales", cfg.QUALITY_SALES.labels.cohort, lambda: quality_sales_cohort(spark, base)),
-        ("transfer_hangup", "41", lambda: transfer_hangup_cohort(spark, base)),
-        ("override_review", "52", lambda: override_review_cohort(spark, base)),
-        ("sales_checklist", "16", lambda: checklist_cohort(spark, base)),
-        ("callback_altiva_sql", "7", lambda: callback_from_sql_cohort(spark, base)),
+        ("cancel_rate", cfg.CANCEL_RATE.labels.cohort, lambda: cancel_rate_cohort(spark, base, root)),
+        ("cancel_rate_enriched", cfg.CANCEL_RATE.labels.cohort, lambda: cancel_rate_enriched(spark, base, root)),
+        ("quality_sales", cfg.QUALITY_SALES.labels.cohort, lambda: quality_sales_cohort(spark, base, root)),
+        ("transfer_hangup", "41", lambda: transfer_hangup_cohort(spark, base, root)),
+        ("override_review", "52", lambda: override_review_cohort(spark, base, root)),
+        ("sales_checklist", "16", lambda: checklist_cohort(spark, base, root)),
+        ("callback_altiva_sql", "7", lambda: callback_from_sql_cohort(spark, base, root)),
     ]
     rows = []
     # The batch runs as one plan, materialised once; each job's rows become its own version.
@@ -308,10 +340,10 @@ def weekly_config_run(spark: SparkSession, base: str, out_root: str | None = Non
         rows.append(("batch", "failed", 0, 0, None, f"{type(exc).__name__}: {exc}"[:500]))
     for name, cohort_id, build in jobs:
         try:
-            df = build()
-            path, version = write_cohort_versioned(df, root, name, cohort_id, cfg.RUN_DATE)
-            written = spark.read.parquet(path).count()
-            rows.append((name, "success", written, version, path, None))
+            written = build().count()
+            folder = cohort_folder(root, name, cohort_id, cfg.RUN_DATE)
+            version = max(existing_versions(spark, folder))
+            rows.append((name, "success", written, version, f"{folder}/version={version}", None))
         except Exception as exc:  # a failed job is reported, the others still run
             rows.append((name, "failed", 0, 0, None, f"{type(exc).__name__}: {exc}"[:500]))
     return spark.createDataFrame(rows, "job string, status string, rows_out long, version long, "

@@ -28,6 +28,7 @@ from cohortlens.plans.checklist import FLAG_NAMES, events_in_window, flag_column
 from cohortlens.sources.tables import TABLE_SCHEMAS
 
 FLAG_TABLE_COLUMNS = ["reservation_id", "model_match", *FLAG_NAMES]
+_FLAG_SCHEMA = ", ".join(["reservation_id string"] + [f"{c} int" for c in FLAG_TABLE_COLUMNS[1:]])
 
 
 def flag_updates(events: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
@@ -57,6 +58,9 @@ def start_flag_stream(spark: SparkSession, source_dir: str, table_path: str, che
     processes what is there (in as many batches as the file limit gives) and
     stops.
     """
+    # A stream without events also leaves a table.
+    (spark.createDataFrame([], _FLAG_SCHEMA).write.mode("ignore")
+     .parquet(f"{table_path.rstrip('/')}/updates/batch_id=-1/attempt=start"))
     provider = "spark.sql.streaming.stateStore.providerClass"
     if not spark.conf.get(provider, None):
         # Per-call state grows with the calls of the window; RocksDB keeps it off the heap.
@@ -78,8 +82,7 @@ def start_flag_stream(spark: SparkSession, source_dir: str, table_path: str, che
 
 def read_flag_table(spark: SparkSession, table_path: str) -> DataFrame:
     """Current flags per call: the maximum over every written update."""
-    schema = ", ".join(["reservation_id string"] + [f"{c} int" for c in FLAG_TABLE_COLUMNS[1:]])
-    updates = spark.read.schema(schema).parquet(f"{table_path.rstrip('/')}/updates")
+    updates = spark.read.schema(_FLAG_SCHEMA).parquet(f"{table_path.rstrip('/')}/updates")
     return updates.groupBy("reservation_id").agg(*[F.max(c).alias(c) for c in FLAG_TABLE_COLUMNS[1:]])
 
 

@@ -1,11 +1,12 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators.compare import promote_metrics
-from cohortlens.operators.selection import Selection
+from cohortlens.operators.selection import Selection, ordered_positions
 from cohortlens.plans.jobs import (Comparison, Enrichment, Job, Labels, RatioJob, Shaping, fridays, run_job,
-                                   run_ratio_batch, weekly_cohorts)
+                                   run_ratio_batch, weekly_cohorts, weekly_metric_frames)
 from cohortlens.operators.compare import restrict_to_ids
 
 PRIMARY = [(1, "a", 10, 5, 0.1), (2, "b", 20, 5, 0.2), (3, "c", 30, 0, 0.3), (4, "d", 40, 100, 0.9)]
@@ -224,3 +225,22 @@ def test_batch_applies_each_jobs_own_rules(spark):
     assert got["ruled"] == exp_ruled and len(got["open"]) == 12 and len(exp_ruled) == 3
     counts = {r.job: r.rows_eligible for r in res.counts.collect()}
     assert counts == {"ruled": 3, "open": 12}
+
+
+def test_metric_names_in_any_case_and_short_weeks(spark):
+    facts = spark.createDataFrame([("1", "Talk Time", "c", None, dt.date(2026, 3, d), 6.0, 2.0) for d in (2, 5, 6)],
+                                  "expert_id string, metric string, icp_client string, site string, date date, "
+                                  "numerator double, denominator double")
+    week = (dt.date(2026, 3, 6), dt.date(2026, 3, 6))
+    for name in ("Talk Time", "TALK TIME"):
+        assert [r.den for r in weekly_metric_frames(facts, None, name, "c", *week, days_back=3).collect()] == [4.0]
+    job = RatioJob("a", "TALK time", "c", Selection("calc", 1, "lower_is_good", "worst"))
+    assert run_ratio_batch(facts, None, [job], dt.date(2026, 3, 1), week[1]).cohorts.count() == 1
+    with pytest.raises(ValueError):
+        run_ratio_batch(facts, None, [job, job], dt.date(2026, 3, 1), week[1])
+
+
+def test_positions_of_many_rows(spark):
+    rows = spark.range(150_000).withColumn("v", F.xxhash64("id"))
+    got = ordered_positions(rows, [F.col("v")], partitions=7).toPandas().sort_values("position")
+    assert got.position.tolist() == list(range(1, 150_001)) and got.v.is_monotonic_increasing
