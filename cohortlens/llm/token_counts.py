@@ -49,7 +49,7 @@ def count_document_tokens(spark: SparkSession, path: str, separator: int, token_
 
     # Counts within each file, then over the files: one row for each of them.
     in_file, files = Window.partitionBy("path").orderBy("block"), Window.orderBy("path")
-    scan = (found.select("path", "block", "size", F.size("ends").alias("n"), F.element_at("ends", -1).alias("last"))
+    scan = (found.select("path", "block", "size", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last"))
             .withColumn("first_id", before(F.sum("size"), in_file)).withColumn("first_doc", before(F.sum("n"), in_file))
             .withColumn("open", before(F.max(F.col("first_id") + F.col("last") + 1), in_file)))
     total = (scan.groupBy("path").agg(F.sum("size").alias("size"), F.sum("n").alias("n"),
