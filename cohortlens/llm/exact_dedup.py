@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.documents import document_rows, pieces, utf8
-from cohortlens.session import materialize
+from cohortlens.session import discard, materialize
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -153,8 +153,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                                cell.alias("cell"))
                 .join(buckets, "cell").repartition("bucket").sortWithinPartitions("key")
                 .select("key", "text", "slot", "size", "points", "keep").mapInArrow(_owners, _VERDICT))
-    return (entries.select("slot", "members", "best").join(verdicts, "slot")
-            .select(F.posexplode("members").alias("place", "doc_id"), "keep_id", "group_size",
-                    "wins", "best", "text_sha256")
-            .select("doc_id", "keep_id", "group_size", (F.col("wins") & (F.col("place") == F.col("best"))).alias("kept"),
-                    "text_sha256"))
+    found = materialize(
+        entries.select("slot", "members", "best").join(verdicts, "slot")
+        .select(F.posexplode("members").alias("place", "doc_id"), "keep_id", "group_size", "wins", "best", "text_sha256")
+        .select("doc_id", "keep_id", "group_size", (F.col("wins") & (F.col("place") == F.col("best"))).alias("kept"),
+                "text_sha256"), "exact-duplicates")
+    discard(entries)
+    return found

@@ -18,7 +18,7 @@ earlier: in a document with a smaller id, or further up in the same one.
 
 from __future__ import annotations
 
-from typing import Iterator
+from typing import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -230,13 +230,14 @@ def repeated_windows(rows: DataFrame, length: int = 100, shard_bytes: int = 1 <<
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100,
-                   whole_characters: bool = False, shard_bytes: int = 1 << 20) -> DataFrame:
+                   whole_characters: bool = False, also: Sequence[str] = (), shard_bytes: int = 1 << 20) -> DataFrame:
     """Cut out of every document what repeats earlier text of at least ``length`` bytes.
 
     Returns one row per document: ``doc_id``, ``n_bytes`` of the text, ``spans``
     (start and length in bytes of each removed passage, in order) and ``kept``,
     the remaining bytes joined together.  A cut may fall inside a character, whose
-    other bytes also go if ``whole_characters`` is set.
+    other bytes also go if ``whole_characters`` is set.  ``also`` names columns to
+    carry along; rows that share an id get the values of one of them.
 
     All texts are compared as they came in, not as they are after cuts.  A null
     or short text is kept whole.  A row that occurs twice is not its own earlier
@@ -246,6 +247,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = document_rows(docs, id_col, text_col)
     marks = repeated_windows(rows, length, shard_bytes).groupBy("doc_id").agg(
         F.collect_list("at").alias("at"), F.collect_list("windows").alias("windows"))
+    marked = rows.join(marks, "doc_id", "left")
+    if also:  # the texts already lie by id, so only these columns move
+        marked = marked.join(docs.groupBy(F.col(id_col).cast("long").alias("doc_id")).agg(
+            F.first(F.struct(*also)).alias("others")), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -269,8 +274,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 sizes.append(len(text))
             span = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary())],
-                names=["doc_id", "n_bytes", "spans", "kept"])
-
-    return rows.join(marks, "doc_id", "left").mapInArrow(
-        run, "doc_id long, n_bytes long, spans array<struct<start:long,length:long>>, kept binary")
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary()),
+                 *([batch.column("others")] if also else [])],
+                names=["doc_id", "n_bytes", "spans", "kept", *(["others"] if also else [])])
+
+    schema = "doc_id long, n_bytes long, spans array<struct<start:long,length:long>>, kept binary"
+    if not also:
+        return marked.mapInArrow(run, schema)
+    others = marked.schema["others"].dataType.simpleString()
+    return marked.mapInArrow(run, f"{schema}, others {others}").select("doc_id", "n_bytes", "spans", "kept", "others.*")

@@ -38,8 +38,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages seen earlier; a character that a cut splits goes too.  Documents with nothing left go."""
-    left = remove_repeats(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
-    return docs.drop("text").join(left.where(F.trim("text") != ""), "doc_id").withColumn("n_chars", F.length("text")).select(*COLUMNS)
+    left = remove_repeats(docs, whole_characters=True, also=("lang", "source"))
+    return (left.withColumn("text", F.col("kept").cast("string")).where(F.trim("text") != "")
+            .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
