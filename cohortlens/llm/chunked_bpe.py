@@ -11,7 +11,6 @@ space.  If a chunk has no such place, the repair goes on into the next chunk.
 from __future__ import annotations
 
 import functools
-import os
 import re
 from typing import Iterator
 
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from cohortlens.llm.documents import document_rows, pieces, utf8
+from cohortlens.llm.word_tokens import WordEncoder
 
 # Pre-tokenisation never joins a printing ASCII character to white space behind it.
 _BOUNDARY = re.compile(rb"(?<=[!-~])(?=[ \t\n\r])")
@@ -46,30 +46,47 @@ def _byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class ChunkCodec:
-    """Encodes and decodes like the tokenizer in ``path``, without adding special tokens."""
+class Spelling:
+    """The bytes that each id of the tokenizer ``tokenizer`` stands for."""
 
-    def __init__(self, path: str, cache_bytes: int = 64 << 20):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer):
         byte_of = _byte_of_symbol()
-        added = {i: t.content.encode() for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        added = {i: t.content.encode() for i, t in tokenizer.get_added_tokens_decoder().items()}
+        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
         spelled = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             spelled[i] = added[i] if i in added else bytes(byte_of[c] for c in token)
         self.sizes = np.array([len(s) for s in spelled])
         self.offsets = np.cumsum(self.sizes) - self.sizes
         self.spelled = np.frombuffer(b"".join(spelled), dtype=np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The text that the ids spell."""
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        total = int(ends[-1]) if len(ends) else 0
+        return self.spelled[np.repeat(self.offsets[ids] - ends + sizes, sizes) + np.arange(total)].tobytes()
+
+
+class ChunkEncoder:
+    """Encodes like the tokenizer in ``path``, without adding special tokens.
+
+    New chunks and repairs are encoded word by word, so that a word which
+    stands in many chunks costs a look-up.
+    """
+
+    def __init__(self, path: str, cache_bytes: int = 16 << 20, most_words: int = 500_000):
+        self.words = WordEncoder(path, most_words)
+        self.sizes = Spelling(self.words.tokenizer).sizes
         self.cache_bytes = cache_bytes
         self.cache: dict[bytes, np.ndarray] = {}
         self.cached = 0
 
     def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, dtype=np.uint32) for e in found]
+        ids, lengths = self.words.encode(texts)
+        ends = np.cumsum(lengths).tolist()
+        # Copies, so that a kept chunk doesn't hold on to all that were encoded with it.
+        return [ids[a:b].copy() for a, b in zip([0, *ends], ends)]
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -127,17 +144,15 @@ class ChunkCodec:
             plan.append((-1 if broken else len(cut) - 2, done, len(text)))
         return plan
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The text that the ids spell."""
-        sizes = self.sizes[ids]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.spelled[np.repeat(self.offsets[ids] - ends + sizes, sizes) + np.arange(total)].tobytes()
+
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str) -> ChunkEncoder:
+    return ChunkEncoder(path)
 
 
-@functools.lru_cache(maxsize=2)
-def _codec(path: str) -> ChunkCodec:
-    return ChunkCodec(path)
+@functools.lru_cache(maxsize=1)
+def _spelling(path: str) -> Spelling:
+    return Spelling(Tokenizer.from_file(path))
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
@@ -148,9 +163,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     are recognised, as the tokenizer itself does.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(tokenizer_path)
-        for batch in pieces(batches):
-            ids = codec.encode(utf8(batch))
+        encoder = _encoder(tokenizer_path)
+        for batch in pieces(batches, 2 << 20):
+            ids = encoder.encode(utf8(batch))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(i) for i in ids], pa.int64()),
                  pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())], names=["doc_id", "n_tokens", "tokens"])
@@ -161,9 +176,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add the ``text`` that ``tokens`` spells; a null ``tokens`` spells an empty text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(tokenizer_path)
-        for batch in pieces(batches, 8 << 20, "tokens"):
-            texts = [codec.decode(np.frombuffer(t or b"", "<u4")).decode(errors="replace")
+        spelling = _spelling(tokenizer_path)
+        for batch in pieces(batches, 2 << 20, "tokens"):
+            texts = [spelling.decode(np.frombuffer(t or b"", "<u4")).decode(errors="replace")
                      for t in batch.column("tokens").to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "n_tokens", "tokens")),
                                               pa.array(texts, pa.string())], names=["doc_id", "n_tokens", "tokens", "text"])

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.documents import document_rows, pieces
+from cohortlens.llm.documents import document_rows, pieces, utf8
 from cohortlens.llm.word_tokens import with_end, word_encoder
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, tokens binary"
@@ -52,7 +52,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path)
         for batch in pieces(batches):
-            ids, lengths = with_end(*encoder.encode(batch.column("text").to_pylist()), end_id)
+            ids, lengths = with_end(*encoder.encode(utf8(batch)), end_id)
             sizes, counts = binary_pieces(lengths, longest)
             ends = np.cumsum(sizes)
             first = np.repeat(np.cumsum(lengths) - lengths, counts)

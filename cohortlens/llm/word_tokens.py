@@ -4,26 +4,39 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-# White space with the word after it.  No pre-tokenisation pattern of the
-# supported vocabularies joins a word to the white space behind it, so texts
-# encode to the same ids piece by piece.  The four separators 1C-1F are white
-# space to Python's patterns only.
-_PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# Texts are cut in front of white space that follows anything else.  No
+# pre-tokenisation pattern of the supported vocabularies joins a word to the
+# white space behind it, so texts encode to the same ids piece by piece.
+_CUT = np.isin(np.arange(256), list(b" \t\n\r"))
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+# The byte before the last one in every white-space character beyond ASCII.
+_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
+
+
+def _pieces(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Where each white space with the word after it starts."""
+    first = _CUT[data]
+    at = np.flatnonzero(first[2:]) + 2
+    last = data[at - 1]
+    first[:] = False
+    first[at[~(_SPACE[last] | ((last >= 0x80) & _WIDE_SPACE[data[at - 2]]))]] = True
+    first[text_starts] = True
+    return np.flatnonzero(first)
 
 
 class _Numbers(dict):
     """Numbers words in the order in which they first appear."""
 
     def __init__(self):
-        self.new: list[str] = []
+        self.new: list[bytes] = []
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: bytes) -> int:
         self.new.append(word)
         self[word] = number = len(self)
         return number
@@ -46,27 +59,32 @@ class WordEncoder:
         self.starts = np.zeros(0, dtype=np.int64)
         self.lengths = np.zeros(0, dtype=np.int64)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row (uint32), and how many each text has."""
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all UTF-8 texts in a row (uint32), and how many each text has."""
         if len(self.numbers) > self.most_words:
             self._forget()
-        words = [_PIECE.findall(t) for t in texts]
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64, int(counts.sum()))
+        data = b"".join(texts)
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        stops = np.concatenate([[0], np.cumsum(sizes)])
+        starts = _pieces(np.frombuffer(data, np.uint8), stops[:-1][sizes > 0])
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [
+            None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        numbers = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))[np.asarray(words.indices)]
         if new := self.numbers.new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
+            ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32, int(lengths.sum()))
+            self.ids = np.concatenate([self.ids, ids])
             new.clear()
         lengths = self.lengths[numbers]
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
         ids = self.ids[np.repeat(self.starts[numbers] - ends + lengths, lengths) + np.arange(total)]
         ends = np.concatenate([[0], ends])
-        stops = np.concatenate([[0], np.cumsum(counts)])
-        return ids, np.diff(ends[stops])
+        return ids, np.diff(ends[np.searchsorted(starts, stops)])
 
 
 @functools.lru_cache(maxsize=2)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortlens.llm.chunked_bpe import ChunkCodec, decode_documents, encode_documents
+from cohortlens.llm.chunked_bpe import ChunkEncoder, decode_documents, encode_documents
 from cohortlens.llm.components import Forest, connected_components
 from cohortlens.llm.embedding_dedup import embedding_links
 from cohortlens.llm.exact_dedup import exact_duplicates, grow_directory
@@ -130,9 +130,9 @@ def test_packing_and_bpe(docs):
 def test_chunk_joins_in_random_text():
     r = random.Random(2)
     rows = ["".join(r.choice("ab '\n\té.,!s1") for _ in range(20000)), "é" * 9000, "don't" * 900 + " " + "!" * 3000]
-    codec = ChunkCodec(BYTE_BPE)
-    assert [i.tolist() for i in codec.encode([t.encode() for t in rows])] == [
-        e.ids for e in codec.tokenizer.encode_batch(rows, add_special_tokens=False)]
+    encoder = ChunkEncoder(BYTE_BPE)
+    assert [i.tolist() for i in encoder.encode([t.encode() for t in rows])] == [
+        e.ids for e in encoder.words.tokenizer.encode_batch(rows, add_special_tokens=False)]
 
 
 def test_token_store(spark, docs):
