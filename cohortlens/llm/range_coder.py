@@ -24,33 +24,41 @@ _SURE = 15
 _LANE_TOKENS = 256
 
 
+# How sure a candidate is after it was wrong (first row) or right (second row).
+_NEXT_SURE = np.array([np.arange(_SURE + 1) // 2, np.minimum(np.arange(_SURE + 1) + 1, _SURE)])
+
+
 class _Model:
+    """``follow1`` and ``follow2`` hold, for each context, 16 times the id that last followed it plus how sure it is."""
+
     def __init__(self, ids: int, lanes: int):
         self.counts = np.ones(ids, dtype=np.int64)
         self.ends = np.cumsum(self.counts)
-        self.flags = np.ones(((_SURE + 1) ** 2, 3), dtype=np.int64)
-        self.next1, self.next2 = np.zeros(ids, np.int64), np.zeros(1 << _HASH_BITS, np.int64)
-        self.sure1, self.sure2 = np.zeros(ids, np.int64), np.zeros(1 << _HASH_BITS, np.int64)
+        self.odds = np.ones(((_SURE + 1) ** 2, 3), dtype=np.int64)
+        self.follow1, self.follow2 = np.zeros(ids, np.int64), np.zeros(1 << _HASH_BITS, np.int64)
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
 
-    def candidates(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Both candidates for the next token of the first ``n`` lanes, and the odds of each outcome."""
+    def candidates(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Both candidates for the next token of the first ``n`` lanes."""
         self.at1 = self.last[:n]
         self.at2 = ((self.before[:n] * 0x9E3779B1 + self.at1) * 0x85EBCA6B >> 11) & ((1 << _HASH_BITS) - 1)
-        self.context = self.sure2[self.at2] * (_SURE + 1) + self.sure1[self.at1]
-        return self.next2[self.at2], self.next1[self.at1], self.flags[self.context]
+        found1, found2 = self.follow1[self.at1], self.follow2[self.at2]
+        self.sure1, self.sure2 = found1 & _SURE, found2 & _SURE
+        self.context = self.sure2 * (_SURE + 1) + self.sure1
+        self.odds_ends = np.cumsum(self.odds, axis=1)
+        self.guess1, self.guess2 = found1 >> 4, found2 >> 4
+        return self.guess2, self.guess1
 
     def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
         n = len(ids)
-        self.flags += 24 * np.bincount(self.context * 3 + outcome, minlength=self.flags.size).reshape(-1, 3)
+        self.odds += 24 * np.bincount(self.context * 3 + outcome, minlength=self.odds.size).reshape(-1, 3)
         new = ids[outcome == 2]
         if len(new):
-            np.add.at(self.counts, new, 24)
+            self.counts += 24 * np.bincount(new, minlength=len(self.counts))
             self.ends = np.cumsum(self.counts)
-        for guess, sure, at in ((self.next1, self.sure1, self.at1), (self.next2, self.sure2, self.at2)):
-            right = guess[at] == ids
-            sure[at] = np.where(right, np.minimum(sure[at] + 1, _SURE), sure[at] // 2)
-            guess[at] = ids
+        spelled = ids << 4
+        self.follow1[self.at1] = spelled | _NEXT_SURE.ravel()[(self.guess1 == ids) * (_SURE + 1) + self.sure1]
+        self.follow2[self.at2] = spelled | _NEXT_SURE.ravel()[(self.guess2 == ids) * (_SURE + 1) + self.sure2]
         self.before[:n], self.last[:n] = self.at1.copy(), ids
 
 
@@ -60,11 +68,14 @@ class _Coder:
     def __init__(self, lanes: int):
         self.low = np.zeros(lanes, dtype=np.uint64)
         self.range = np.full(lanes, 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)
+        self.everyone = np.arange(lanes)
 
-    def narrow(self, lanes: np.ndarray, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
+    def narrow(self, lanes: np.ndarray | slice, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
         part = self.range[lanes] // total.astype(np.uint64)
+        width = part * size.astype(np.uint64)
         self.low[lanes] += part * start.astype(np.uint64)
-        self.range[lanes] = part * size.astype(np.uint64)
+        self.range[lanes] = width
+        lanes = self.everyone[lanes][width < _TOP]  # the others have no settled word
         while len(lanes):
             low, width = self.low[lanes], self.range[lanes]
             settled = (low ^ (low + width)) < _TOP
@@ -100,7 +111,7 @@ class _Decoder(_Coder):
         self.code[lanes] = (self.code[lanes] << _WORD) | self.words[self.next[lanes]]
         self.next[lanes] += 1
 
-    def target(self, lanes: np.ndarray, total: np.ndarray) -> np.ndarray:
+    def target(self, lanes: np.ndarray | slice, total: np.ndarray) -> np.ndarray:
         part = self.range[lanes] // total.astype(np.uint64)
         return np.minimum((self.code[lanes] - self.low[lanes]) // part, total.astype(np.uint64) - np.uint64(1)).astype(np.int64)
 
@@ -126,11 +137,11 @@ def encode_block(ids: np.ndarray) -> bytes:
     for step in range(steps):
         live = everyone[:-(-(n - step) // steps)]
         token = grid[step, :len(live)]
-        second, first, odds = model.candidates(len(live))
-        outcome = np.where(token == second, 0, np.where(token == first, 1, 2))
-        ends = np.cumsum(odds, axis=1)
-        size = odds[live, outcome]
-        coder.narrow(live, ends[live, outcome] - size, size, ends[:, 2])
+        second, first = model.candidates(len(live))
+        outcome = (token != second) * (1 + (token != first))
+        slot = model.context * 3 + outcome
+        size = model.odds.ravel()[slot]
+        coder.narrow(slice(len(live)), model.odds_ends.ravel()[slot] - size, size, model.odds_ends[:, 2][model.context])
         new = live[outcome == 2]
         if len(new):
             spelled = token[new]
@@ -141,7 +152,7 @@ def encode_block(ids: np.ndarray) -> bytes:
         coder.shift(everyone, coder.low)
         coder.low = coder.low << _WORD
     owner = np.concatenate(coder.lanes)
-    words = np.concatenate(coder.words)[np.argsort(owner, kind="stable")]
+    words = np.concatenate(coder.words)[np.argsort(owner.astype(np.min_scalar_type(lanes)), kind="stable")]
     return header.tobytes() + np.bincount(owner, minlength=lanes).astype("<u4").tobytes() + words.tobytes()
 
 
@@ -158,12 +169,14 @@ def decode_block(data: bytes) -> np.ndarray:
     everyone = np.arange(lanes)
     for step in range(steps):
         live = everyone[:-(-(n - step) // steps)]
-        second, first, odds = model.candidates(len(live))
-        ends = np.cumsum(odds, axis=1)
-        place = coder.target(live, ends[:, 2])
-        outcome = (place >= ends[:, 0]).astype(np.int64) + (place >= ends[:, 1])
-        size = odds[live, outcome]
-        coder.narrow(live, ends[live, outcome] - size, size, ends[:, 2])
+        second, first = model.candidates(len(live))
+        everywhere, total = slice(len(live)), model.odds_ends[:, 2][model.context]
+        place = coder.target(everywhere, total)
+        outcome = (place >= model.odds_ends[:, 0][model.context]).astype(np.int64) + (
+            place >= model.odds_ends[:, 1][model.context])
+        slot = model.context * 3 + outcome
+        size = model.odds.ravel()[slot]
+        coder.narrow(everywhere, model.odds_ends.ravel()[slot] - size, size, total)
         token = np.where(outcome == 0, second, first)
         new = live[outcome == 2]
         if len(new):

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.documents import document_rows, pieces
+from cohortlens.llm.documents import document_rows, pieces, utf8
 from cohortlens.llm.range_coder import decode_block, encode_block
 from cohortlens.llm.word_tokens import with_end, word_encoder
 
@@ -50,7 +50,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, i
                 names=["block", "start", "n_tokens", "doc_ids", "doc_tokens", "payload"])
 
         for batch in pieces(batches, 2 << 20):
-            tokens, lengths = with_end(*encoder.encode(batch.column("text").to_pylist()), end_id)
+            tokens, lengths = with_end(*encoder.encode(utf8(batch)), end_id)
             held.append((np.asarray(batch.column("doc_id")), lengths, tokens))
             if sum(len(h[2]) for h in held) >= block_tokens:
                 yield close()
