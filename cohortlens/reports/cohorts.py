@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.numeric import ratio
 from cohortlens.operators.compare import (distinct_ids, flag_comparison, join_comparison, prefix_columns,
                                           promote_metrics, rename_columns, restrict_to_ids)
-from cohortlens.operators.filters import keep_flagged
+from cohortlens.operators.filters import exclude_sites, keep_flagged
 from cohortlens.operators.overlap import (compare_cohorts, membership_summary, pairwise_long, period_churn,
                                          presence_matrix, tag_cohorts)
 from cohortlens.operators.selection import Selection, sort_extreme_first
 from cohortlens.plans import checklist as ck
-from cohortlens.plans.jobs import (Comparison, Enrichment, Job, Labels, RatioJob, Shaping, batch_metric_frames, run_job,
+from cohortlens.plans.jobs import (Comparison, Enrichment, Job, Labels, RatioJob, Shaping, batch_metric_frames, fridays, run_job,
                                    run_ratio_batch, select_per_job, weekly_cohorts)
-from cohortlens.plans.ratio_metric import ratio_metric
+from cohortlens.plans.ratio_metric import facts_in_window, ratio_metric, weighted_facts
 from cohortlens.reports import calls as rc
 from cohortlens.reports import weekly as cfg
 from cohortlens.reports.metrics import metric_from_template, metric_ratio_for_cohort
@@ -240,6 +242,31 @@ def cancel_rate_by_week(spark: SparkSession, base: str) -> DataFrame:
     return out.select("week_end", *COHORT_COLUMNS)
 
 
+def cancel_rate_outcome(spark: SparkSession, base: str) -> DataFrame:
+    """Per weekly cancellation cohort: the rate before and in the 15 days after, for picked and other agents.
+
+    Agents with less than one call in either window are left out.
+    """
+    t, job = Tables(spark, base), cfg.CANCEL_RATE
+    weeks = fridays(cfg.BACKFILL_FIRST_FRIDAY, cfg.BACKFILL_LAST_FRIDAY)
+    facts = exclude_sites(facts_in_window(t.metric_facts, job.metric, job.client, weeks[0] - timedelta(days=14),
+                                          weeks[-1] + timedelta(days=15)), job.site_exclude)
+    daily = weighted_facts(facts, t.pay_calendar).where(F.col("expert_id").isNotNull()).groupBy("expert_id", "date").agg(
+        F.sum(F.col("numerator") * F.col("__w")).alias("num"), F.sum(F.col("denominator") * F.col("__w")).alias("den"))
+    near = F.filter(F.array(*map(F.lit, weeks)), lambda week: F.datediff("date", week).between(-14, 15))
+    before = F.col("date") <= F.col("week_end")
+    agents = daily.withColumn("week_end", F.explode(near)).groupBy("week_end", "expert_id").agg(*[
+        F.coalesce(F.sum(F.when(side, F.col(c))), F.lit(0.0)).alias(f"{c}_{name}")
+        for name, side in (("before", before), ("after", ~before)) for c in ("num", "den")])
+    picked = cancel_rate_by_week(spark, base).select("week_end", "expert_id", F.lit(True).alias("picked")).distinct()
+    compared = agents.where((F.col("den_before") >= 1) & (F.col("den_after") >= 1)).join(picked, ["week_end", "expert_id"], "left")
+    return compared.groupBy("week_end", F.coalesce("picked", F.lit(False)).alias("picked")).agg(
+        F.count(F.lit(1)).alias("agents"),
+        ratio(F.sum("num_before"), F.sum("den_before")).alias("calc_before"),
+        ratio(F.sum("num_after"), F.sum("den_after")).alias("calc_after"),
+        F.count_if(ratio("num_after", "den_after") < ratio("num_before", "den_before")).alias("improved"))
+
+
 def _overlap_inputs(spark: SparkSession, base: str):
     cohorts = materialize(weekly_batch(spark, base).cohorts)
     return [(name, cohorts.where(F.col("job") == name)) for name in cfg.OVERLAP_COHORTS]

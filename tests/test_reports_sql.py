@@ -8,13 +8,13 @@ import os
 import duckdb
 import pytest
 
-from cohortlens.reports import calls, cohorts, metrics, streams
+from cohortlens.reports import calls, cohorts, metrics, quality, streams
 from cohortlens.reports.result_sql import SQL_DIR, result_sql
 
 TABLES = ["metric_facts", "pay_calendar", "call_segments", "outbound_links", "routing_dim", "call_tags",
           "transfers", "behavior_events", "sales_funnel", "override_lines", "override_staging", "roster"]
 REPORTS = {}
-for module in (metrics, calls, cohorts, streams):
+for module in (metrics, calls, cohorts, quality, streams):
     for name in dir(module):
         fn = getattr(module, name)
         if getattr(fn, "__module__", None) == module.__name__ and os.path.exists(os.path.join(SQL_DIR, f"{name}.sql")):
