@@ -29,7 +29,8 @@ def safe_part(value) -> str:
     return text
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its object."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -37,7 +38,7 @@ def _fs(spark: SparkSession, path: str):
 
 def existing_versions(spark: SparkSession, folder: str) -> list[int]:
     """Versions already written under one job/cohort/run-date folder."""
-    fs, hpath = _fs(spark, folder)
+    fs, hpath = file_system(spark, folder)
     if not fs.exists(hpath):
         return []
     found = []
@@ -72,7 +73,7 @@ def write_cohort_versioned(df: DataFrame, root: str, job: str, cohort_id, run_da
     folder = cohort_folder(root, job, cohort_id, run_date)
     version = (max(existing_versions(spark, folder), default=0)) + 1
     path = f"{folder}/version={version}"
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     if fs.exists(hpath):
         raise VersionExists(path)
     writer = df.write.mode("errorifexists")
@@ -90,7 +91,7 @@ def complete_versions(spark: SparkSession, root: str, job: str) -> list[str]:
     is skipped here, and the next run still takes the next number.
     """
     folder = f"{root.rstrip('/')}/job={safe_part(job)}"
-    fs, hpath = _fs(spark, folder)
+    fs, hpath = file_system(spark, folder)
     if not fs.exists(hpath):
         return []
     jvm = spark.sparkContext._jvm

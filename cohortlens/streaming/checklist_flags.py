@@ -6,25 +6,25 @@ each 0/1 flag in Spark's state store.  No watermark drops state: the window is
 fixed, so the state is bounded by the calls of that window, and an event that
 arrives late still updates its call.
 
-Each micro-batch emits only the calls it changed (``update`` mode).  They are
-written as one new folder per batch attempt; a batch replayed after a failure
-writes the same flags again, so a restart from the checkpoint neither loses an
-event nor counts one twice (flags are maxima, not counts).  The flag table is the upsert of those batches by call id: flags only
-ever go from 0 to 1, so the latest state of a call is the maximum over its
-rows, which ``read_flag_table`` computes (and ``compact_flag_table`` can
-write back as a single snapshot).
+Each micro-batch emits only the calls it changed (``update`` mode) and merges
+them into the flag table by call id: the table's next version holds one row for
+each call.  Flags only ever go from 0 to 1, so a batch replayed after a failure
+changes nothing, and a version that was not finished is passed over.  A run
+deletes the versions it wrote itself except the last two, so readers of the one
+before are not disturbed and the table does not grow with the number of batches.
+A merge rewrites the calls of one window; ``interval`` sets how often.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.plans.checklist import FLAG_NAMES, events_in_window, flag_columns
+from cohortlens.sinks.versioned import existing_versions, file_system
 from cohortlens.sources.tables import TABLE_SCHEMAS
 
 FLAG_TABLE_COLUMNS = ["reservation_id", "model_match", *FLAG_NAMES]
@@ -38,29 +38,34 @@ def flag_updates(events: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame
             .agg(F.lit(1).alias("model_match"), *flag_columns()))
 
 
-def _write_batch(table_path: str):
+def _merge_batch(table_path: str):
+    written = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Each attempt writes a folder of its own; a replayed batch writes the
-        # same flags again, which the maximum on read absorbs.
-        (batch.select(*FLAG_TABLE_COLUMNS).write.mode("errorifexists")
-         .parquet(f"{table_path.rstrip('/')}/updates/batch_id={batch_id}/attempt={uuid.uuid4().hex}"))
+        spark = batch.sparkSession
+        version = max(existing_versions(spark, table_path), default=0) + 1
+        calls = read_flag_table(spark, table_path).unionByName(batch.select(*FLAG_TABLE_COLUMNS))
+        path = f"{table_path.rstrip('/')}/version={version}"
+        (calls.groupBy("reservation_id").agg(*[F.max(c).alias(c) for c in FLAG_TABLE_COLUMNS[1:]])
+         .write.mode("errorifexists").parquet(path))
+        written.append(path)
+        if len(written) > 2:
+            files, old = file_system(spark, written.pop(0))
+            files.delete(old, True)
     return write
 
 
 def start_flag_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
                       start: _dt.date, end: _dt.date, file_glob: str | None = None,
                       max_files_per_trigger: int | None = None, available_now: bool = True,
-                      recursive: bool = False) -> StreamingQuery:
+                      recursive: bool = False, interval: str = "1 minute") -> StreamingQuery:
     """Start the stream over Parquet event files in ``source_dir``.
 
     ``file_glob`` limits which files are read; ``recursive`` also reads files
     in sub-folders (such as folders written by Spark); ``available_now``
     processes what is there (in as many batches as the file limit gives) and
-    stops.
+    stops; otherwise a batch starts every ``interval``.
     """
-    # A stream without events also leaves a table.
-    (spark.createDataFrame([], _FLAG_SCHEMA).write.mode("ignore")
-     .parquet(f"{table_path.rstrip('/')}/updates/batch_id=-1/attempt=start"))
     provider = "spark.sql.streaming.stateStore.providerClass"
     if not spark.conf.get(provider, None):
         # Per-call state grows with the calls of the window; RocksDB keeps it off the heap.
@@ -75,18 +80,16 @@ def start_flag_stream(spark: SparkSession, source_dir: str, table_path: str, che
     events = reader.parquet(source_dir)
     writer = (flag_updates(events, start, end).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(_write_batch(table_path)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+              .foreachBatch(_merge_batch(table_path)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
 def read_flag_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current flags per call: the maximum over every written update."""
-    updates = spark.read.schema(_FLAG_SCHEMA).parquet(f"{table_path.rstrip('/')}/updates")
-    return updates.groupBy("reservation_id").agg(*[F.max(c).alias(c) for c in FLAG_TABLE_COLUMNS[1:]])
-
-
-def compact_flag_table(spark: SparkSession, table_path: str, snapshot_path: str) -> str:
-    """Write the current flags as one snapshot (to a new folder) and return its path."""
-    read_flag_table(spark, table_path).write.mode("errorifexists").parquet(snapshot_path)
-    return snapshot_path
+    """Current flags, one row per call: the last finished version, or no rows before the first."""
+    for version in reversed(existing_versions(spark, table_path)):
+        path = f"{table_path.rstrip('/')}/version={version}"
+        files, marker = file_system(spark, f"{path}/_SUCCESS")
+        if files.exists(marker):
+            return spark.read.schema(_FLAG_SCHEMA).parquet(path)
+    return spark.createDataFrame([], _FLAG_SCHEMA)

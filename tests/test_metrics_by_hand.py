@@ -7,7 +7,7 @@ from cohortlens.plans import checklist as ck
 from cohortlens.plans import lookups, ratio_metric as rm
 from cohortlens.plans import overrides as ov
 from cohortlens.plans import transfers as tr
-from cohortlens.reports import calls
+from cohortlens.reports import calls, cohorts
 from cohortlens.sources.tables import TABLE_SCHEMAS
 
 S, E = dt.date(2026, 3, 6), dt.date(2026, 3, 20)
@@ -262,3 +262,13 @@ def test_checklist_score_for_given_agents(spark):
     ids = spark.createDataFrame([("55",), ("77",)], "expert_id string")
     got = ck.checklist_score(rollup, "V", "S", with_site=False, ids=ids)
     assert rows(got) == [("S", "V", "55", 5, 10, 0.5)]
+
+
+def test_flag_counts_of_a_compared_cohort(spark, tmp_path):
+    # Ten agents; the worst fifth by cancellation has percentiles 0.8, 0.9 and 1.0.  Their callback
+    # rates 1, 2 and 3 have the percentiles 1/3, 2/3 and 1 among themselves, so one is flagged.
+    daily = [(str(i), "cancellation rate", "PSS-Vantora", "s", day(9), float(i), 10.0) for i in range(1, 11)]
+    daily += [(str(i), "callback rate", "PSS-Vantora", "s", day(9), float(i - 7), 2.0) for i in range(1, 11)]
+    base = store(spark, tmp_path, metric_facts=daily, pay_calendar=[(at(9, 0),)])
+    assert rows(cohorts.cancel_rate_ids(spark, base)) == [("10",), ("8",), ("9",)]
+    assert sorted((int(flag), n) for flag, n in cohorts.callback_flag_counts(spark, base).collect()) == [(0, 2), (1, 1)]

@@ -23,6 +23,18 @@ def test_stream_equals_batch_across_restarts(spark, sf001, tmp_path):
     q.awaitTermination()
     parts[1].write.parquet(str(src / "behavior_events_part1.parquet"))
     parts[2].union(parts[0].limit(50)).write.parquet(str(src / "behavior_events_part2.parquet"))
-    q = start_flag_stream(spark, str(src), table, ckpt, S, E, file_glob="*.parquet", recursive=True)
+    q = start_flag_stream(spark, str(src), table, ckpt, S, E, file_glob="*.parquet", recursive=True,
+                          max_files_per_trigger=1)
     q.awaitTermination()
+    assert len(q.recentProgress) >= 2
+    # Each run leaves its last two versions at most.
+    assert len(os.listdir(table)) <= 3
+    (tmp_path / "table" / "version=99").mkdir()  # as a write that was cut off leaves it
     assert rows(read_flag_table(spark, table)) == rows(behavior_flags(events, S, E))
+
+
+def test_stream_without_events_gives_an_empty_table(spark, tmp_path):
+    src = tmp_path / "src"
+    spark.createDataFrame([], TABLE_SCHEMAS["behavior_events"]).write.parquet(str(src))
+    start_flag_stream(spark, str(src), str(tmp_path / "table"), str(tmp_path / "ckpt"), S, E).awaitTermination()
+    assert rows(read_flag_table(spark, str(tmp_path / "table"))) == []
