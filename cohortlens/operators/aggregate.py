@@ -35,8 +35,3 @@ def earliest(order: Column, value: Column) -> Column:
 def any_flag(c: Column) -> Column:
     """Aggregate: 1 if some row has a positive flag, 0 if none, null if all null."""
     return F.signum(F.sum(c)).cast("int")
-
-
-def any_flag_or_zero(c: Column) -> Column:
-    """Aggregate: 1 if some row has a positive flag, else 0 (nulls count as 0)."""
-    return F.signum(F.coalesce(F.sum(c), F.lit(0))).cast("int")
