@@ -58,7 +58,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def _place(pivots: np.ndarray, tiles: np.ndarray, radius: float):
     """Rows of each vector: one for its home tile, one for each later tile it may have a partner in."""
     first = np.cumsum(tiles) - tiles
-    apart = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 1e-30))
+    apart = np.stack([np.linalg.norm(pivots - p, axis=1) for p in pivots])  # exact even for pivots that almost coincide
     cell_of = np.repeat(np.arange(len(tiles)), tiles)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,8 +69,9 @@ def _place(pivots: np.ndarray, tiles: np.ndarray, radius: float):
                 near = vectors @ pivots.T
                 cell = near.argmax(1)
                 home = first[cell] + node % tiles[cell]
-                # Distance to the plane between the own pivot and each other one.
-                reach = (near[np.arange(len(cell)), cell][:, None] - near) / apart[cell] <= radius + 1e-9
+                # Distance to the plane between the own pivot and each other one, times that between the two.
+                # The last term is for the rounding of products, which counts where pivots almost coincide.
+                reach = near[np.arange(len(cell)), cell][:, None] - near <= (radius + 1e-9) * apart[cell] + 1e-12
                 reach[np.arange(len(cell)), cell] = True
                 row, tile = np.nonzero(reach[:, cell_of] & (np.arange(len(cell_of)) >= home[:, None]))
                 yield pa.RecordBatch.from_arrays(

@@ -184,6 +184,14 @@ def test_embeddings(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(200, 205))
 
 
+def test_rescaled_embeddings_in_several_cells(spark):
+    r = np.random.default_rng(8)
+    x = (r.normal(size=16) * r.uniform(0.1, 9, size=(300, 1))).astype(np.float32)  # equal but for rounding
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    got = embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), cell=5).collect()
+    assert {(v.n_links, v.component_id) for v in got} == {(299, 0)}
+
+
 def test_site_lines(spark):
     page = "<html><title>t{0}</title><script>x</script><p>Menu</p><p>own <b>text</b> {0}</p></html>"  # made-up pages
     rows = [(i, "https://a.example/x", page.format(i)) for i in range(6)] + [
