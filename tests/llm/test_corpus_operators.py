@@ -192,6 +192,15 @@ def test_rescaled_embeddings_in_several_cells(spark):
     assert {(v.n_links, v.component_id) for v in got} == {(299, 0)}
 
 
+def test_embeddings_of_several_sizes(spark):
+    r = np.random.default_rng(9)
+    rows = [(i, r.normal(size=size).tolist()) for i, size in enumerate([8] * 30 + [5] * 20 + [3, 9])]
+    rows += [(100 + i, [2.5 * c for c in v]) for i, v in rows[:50]]
+    got = embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), cosine=0.9999, cell=12).collect()
+    assert {v.vec_id: (v.n_links, v.component_id) for v in got} == {
+        i: (int(i % 100 < 50), i % 100) for i, _ in rows}
+
+
 def test_site_lines(spark):
     page = "<html><title>t{0}</title><script>x</script><p>Menu</p><p>own <b>text</b> {0}</p></html>"  # made-up pages
     rows = [(i, "https://a.example/x", page.format(i)) for i in range(6)] + [
