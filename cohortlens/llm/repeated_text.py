@@ -192,12 +192,15 @@ def _count_up(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _repeated(length: int, shard_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards, rows, size = _Shards(length), [], 0
+        shards, rows, size, last = _Shards(length), [], 0, None
         for batch in pieces(batches, 1 << 20):
             known = batch.filter(pc.is_null(batch.column("text")))
             yield known.select(["doc_id", "at", "windows"])
             batch = batch.filter(pc.is_valid(batch.column("text")))
             for row in zip(*(batch.column(c).to_pylist() for c in ("key", "doc_id", "at", "text"))):
+                if row == last:  # from a document row that occurs twice
+                    continue
+                last = row
                 if rows and size + len(row[3]) > shard_bytes:
                     yield shards.judge(rows, row[0])
                     rows, size = [], 0
@@ -225,7 +228,7 @@ def repeated_windows(rows: DataFrame, length: int = 100, shard_bytes: int = 1 <<
         p.key.alias("key"), p.at.alias("at"), p.windows.alias("windows"),
         F.when(~p.settled, F.substring(data, (p.at + 1).cast("int"), (p.windows + length - 1).cast("int")))
         .alias("text")))).alias("part")).select("doc_id", "part.*")
-    return (cut.repartition("key").sortWithinPartitions("key", "doc_id", "at")
+    return (cut.repartition("key").sortWithinPartitions("key", "doc_id", "at", "text")
             .mapInArrow(_repeated(length, shard_bytes), "doc_id long, at long, windows long"))
 
 

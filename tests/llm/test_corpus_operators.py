@@ -114,6 +114,18 @@ def test_repeated_passages(docs, shard_bytes):
     assert {r.doc_id: bytes(r.kept) for r in remove_repeats(docs, shard_bytes=shard_bytes).collect()} == want
 
 
+@pytest.mark.parametrize("shard_bytes", [400, 1 << 20])
+def test_repeated_row_that_shares_a_passage(spark, shard_bytes):
+    r = random.Random(11)
+    passage, *around = ("".join(r.choices("abcdefgh ", k=300)) for _ in range(41))  # made-up texts
+    rows = [(i, around[2 * i] + passage + around[2 * i + 1]) for i in range(20)]
+    got = remove_repeats(spark.createDataFrame(rows + rows[1:] * 2, "doc_id long, text string"), shard_bytes=shard_bytes)
+    once = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), shard_bytes=shard_bytes)
+    want = {x.doc_id: bytes(x.kept) for x in once.collect()}
+    assert want[0].decode() == rows[0][1] and all(598 - 16 <= len(want[i]) <= 600 for i in range(1, 20))
+    assert {(x.doc_id, bytes(x.kept)) for x in got.collect()} == set(want.items())
+
+
 def test_packing_and_bpe(docs):
     tokenizer = Tokenizer.from_file(BYTE_BPE)
     want = {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t in texts()}
