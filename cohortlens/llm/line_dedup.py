@@ -22,15 +22,14 @@ def page_lines(html: Column) -> Column:
 
 
 def drop_boilerplate_lines(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                           most_share: float = 0.2, least_pages: int = 5, parts: int = 32) -> DataFrame:
-    """Drop the lines that more than ``most_share`` of their site's pages hold.
+                           most_share: float = 0.2, parts: int = 32) -> DataFrame:
+    """Drop the lines that two or more pages of a site hold, if these are more than ``most_share`` of its pages.
 
     Returns one row per page: ``page_id``, ``host``, ``n_lines``, ``n_dropped``
     and ``text``, the remaining lines.  A line counts once per page, however
-    often it stands there.  Sites with fewer than ``least_pages`` pages tell too
-    little, and pages without a host belong to no site: both keep all lines.  A
-    null or empty page has no lines and an empty text.  Repeated rows count as
-    pages of their own.
+    often it stands there.  Pages without a host belong to no site and keep all
+    lines.  A null or empty page has no lines and an empty text.  Repeated rows
+    add to the shares, but a line that only one page id holds stays.
 
     Shares are counted with partial sums on (host, line), so neither a large
     site nor a line on all of its pages is gathered in one task.  The lines to
@@ -40,9 +39,11 @@ def drop_boilerplate_lines(pages: DataFrame, id_col: str = "page_id", url_col: s
     rows = pages.select(F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"),
                         F.coalesce(page_lines(F.col(html_col)), F.array().cast("array<string>")).alias("lines"))
     sites = pages.select(host_of(F.col(url_col)).alias("host")).groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    common = (rows.where("host is not null").select("host", F.explode(F.array_distinct("lines")).alias("line"))
-              .groupBy("host", "line").agg(F.count(F.lit(1)).alias("held_by"))
-              .join(sites.where(F.col("pages") >= least_pages), "host")
+    common = (rows.where("host is not null").select("host", F.xxhash64("page_id").alias("page"),
+                                                  F.explode(F.array_distinct("lines")).alias("line"))
+              .groupBy("host", "line").agg(F.count(F.lit(1)).alias("held_by"), F.min("page").alias("least"),
+                                           F.max("page").alias("most"))
+              .where("least < most").join(sites, "host")
               .where(F.col("held_by") > most_share * F.col("pages"))
               .groupBy("host").agg(F.collect_list("line").alias("common"))
               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))

@@ -223,6 +223,13 @@ def test_site_lines(spark):
     assert got[8].text == "Menu" and got[9].text == ""
 
 
+def test_lines_of_small_sites(spark):
+    rows = [(1, "https://a.example/1", "<p>Menu<p>one"), (2, "https://a.example/2", "<p>Menu<p>two"),  # made-up pages
+            (3, "https://b.example", "<p>Menu<p>three"), (3, "https://b.example", "<p>Menu<p>three")]
+    got = drop_boilerplate_lines(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {(r.page_id, r.text) for r in got} == {(1, "one"), (2, "two"), (3, "Menu\nthree")}
+
+
 def test_separators_across_blocks_and_files(spark, tmp_path):
     r = np.random.default_rng(6)
     ids = r.integers(0, 6, 500).astype("<u2")
