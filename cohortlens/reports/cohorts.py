@@ -17,7 +17,7 @@ from cohortlens.operators.overlap import (compare_cohorts, membership_summary, p
 from cohortlens.operators.selection import Selection, sort_extreme_first
 from cohortlens.plans import checklist as ck
 from cohortlens.plans.jobs import (Comparison, Enrichment, Job, Labels, RatioJob, Shaping, batch_metric_frames, fridays, run_job,
-                                   run_ratio_batch, select_per_job, weekly_cohorts)
+                                   run_ratio_batch, select_per_job, stage_counts, weekly_cohorts)
 from cohortlens.plans.ratio_metric import facts_in_window, ratio_metric, weighted_facts
 from cohortlens.reports import calls as rc
 from cohortlens.reports import weekly as cfg
@@ -147,14 +147,16 @@ def quality_sales_by_client(spark: SparkSession, base: str, out_root: str | None
     """The quality-sales job for every client in one plan, tagged by client.
 
     The facts are scanned once for all clients, the call rollup is computed
-    once, and each client's cohort is ranked and compared within itself.
+    once, and each client's cohort is ranked and compared within itself.  The
+    rows left after each stage are kept in ``stage_counts`` beside the cohorts.
     """
     t = Tables(spark, base)
     jobs = [RatioJob(client, cfg.QUALITY_SALES.metric, client, cfg.QUALITY_SALES.selection,
                      cfg.QUALITY_SALES.denominator_limit, cfg.QUALITY_SALES.site_exclude,
                      labels=cfg.QUALITY_SALES.labels) for client, _ in cfg.COMPARED_CLIENTS]
-    raw = batch_metric_frames(t.metric_facts, t.pay_calendar, jobs, S, E)
-    cohorts, _, _ = select_per_job(raw, jobs)
+    # Materialised once: the cohorts and the stage counts both read it.
+    raw = materialize(batch_metric_frames(t.metric_facts, t.pay_calendar, jobs, S, E))
+    cohorts, valid, elig = select_per_job(raw, jobs, checkpoint=False)
     # Read twice below (ids and join): materialised once instead of ranking twice.
     cohorts = materialize(cohorts)
     ids = cohorts.select("job", "expert_id").where(F.col("expert_id").isNotNull()).distinct()
@@ -168,7 +170,10 @@ def quality_sales_by_client(spark: SparkSession, base: str, out_root: str | None
     joined = join_comparison(cohorts, per_job, "checklist", on=("job", "expert_id"))
     flagged = flag_comparison(joined, "checklist", cfg.CHECKLIST_FLAG, group_cols=["job"])
     shaped = materialize(promote_metrics(keep_flagged(flagged, "checklist"), "checklist", keep_original=True))
-    write_groups_versioned(shaped, out_root or work_folder(spark, "cohorts"), job_col="job", run_date=cfg.RUN_DATE)
+    root = out_root or work_folder(spark, "cohorts")
+    write_groups_versioned(shaped, root, job_col="job", run_date=cfg.RUN_DATE)
+    stage_counts(spark, raw, valid, elig, shaped, [j.name for j in jobs]).coalesce(1).write.mode("append").parquet(
+        f"{root}/stage_counts")
     return shaped
 
 

@@ -82,6 +82,16 @@ def test_stage_counts(spark):
     assert (row.rows_raw, row.rows_valid, row.rows_eligible, row.rows_out) == (3, 2, 1, 1)
 
 
+def test_compared_batch_keeps_stage_counts(spark, sf001, tmp_path):
+    from cohortlens.reports.cohorts import quality_sales_by_client
+    sizes = {r.job: r["count"] for r in quality_sales_by_client(spark, sf001, str(tmp_path)).groupBy("job").count().collect()}
+    rows = spark.read.parquet(str(tmp_path / "stage_counts")).collect()
+    assert sorted(r.job for r in rows) == ["Altiva", "Kestrel", "Meridio Care", "PSS-Vantora"]
+    for r in rows:
+        assert r.status == "success" and r.rows_out == sizes.get(r.job, 0)
+        assert r.rows_raw >= r.rows_valid >= r.rows_eligible >= r.rows_out and r.rows_raw > 0
+
+
 FACTS = "expert_id string, metric string, icp_client string, site string, date date, numerator double, denominator double"
 
 
