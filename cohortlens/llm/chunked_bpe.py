@@ -75,8 +75,8 @@ class ChunkEncoder:
     stands in many chunks costs a look-up.
     """
 
-    def __init__(self, path: str, cache_bytes: int = 16 << 20, most_words: int = 500_000):
-        self.words = WordEncoder(path, most_words)
+    def __init__(self, path: str, cache_bytes: int = 16 << 20, word_bytes: int = 100 << 20):
+        self.words = WordEncoder(path, word_bytes)
         self.sizes = Spelling(self.words.tokenizer).sizes
         self.cache_bytes = cache_bytes
         self.cache: dict[bytes, np.ndarray] = {}

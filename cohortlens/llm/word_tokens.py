@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import functools
 import os
-from itertools import chain
+import re
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
-
-# Texts are cut in front of white space that follows anything else.  No
-# pre-tokenisation pattern of the supported vocabularies joins a word to the
-# white space behind it, so texts encode to the same ids piece by piece.
+from tokenizers.pre_tokenizers import ByteLevel
+
+# Texts are cut in front of white space that follows anything else, and between a
+# letter and punctuation, apostrophes and signs that can end a special token left out.  No pre-tokenisation pattern of the
+# supported vocabularies joins what stands on both sides of such a cut, so texts
+# encode to the same ids piece by piece.
+_LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+_STOP = np.isin(np.arange(256), list(b",.:;!?\"#$%&()*+-/=@"))
 _CUT = np.isin(np.arange(256), list(b" \t\n\r"))
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 # The byte before the last one in every white-space character beyond ASCII.
@@ -20,12 +24,13 @@ _WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
 
 
 def _pieces(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """Where each white space with the word after it starts."""
+    """Where each word, with one white space before it, and each run of punctuation starts."""
     first = _CUT[data]
     at = np.flatnonzero(first[2:]) + 2
     last = data[at - 1]
     first[:] = False
     first[at[~(_SPACE[last] | ((last >= 0x80) & _WIDE_SPACE[data[at - 2]]))]] = True
+    first[1:] |= _STOP[data[1:]] & _LETTER[data[:-1]]
     first[text_starts] = True
     return np.flatnonzero(first)
 
@@ -42,28 +47,70 @@ class _Numbers(dict):
         return number
 
 
+# A word that every supported pattern keeps whole, and how its letters are written in the vocabulary.
+_WHOLE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_LETTERS = str.maketrans({c: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0]
+                          for c in " " + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))})
+# Where a vocabulary knows neither capitals nor kinds of white space, texts are made alike first.
+_ALIKE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\r", b"abcdefghijklmnopqrstuvwxyz   ")
+_PROBES = ["word", " Word", " \u00c9t\u00e9", "stra\u00dfe", " ANOTHER"]
+
+
 class WordEncoder:
-    """Encode texts as the tokenizer in ``path`` does without adding special tokens."""
+    """Encode texts as the tokenizer in ``path`` does without adding special tokens.
 
-    def __init__(self, path: str, most_words: int = 1_500_000):
+    Words already encoded are kept until they take about ``most_bytes``, counting
+    ``ENTRY_BYTES`` for each besides its text, so memory stays flat on texts that
+    have no spaces or never repeat a word.
+    """
+
+    ENTRY_BYTES = 200
+
+    def __init__(self, path: str, most_bytes: int = 160 << 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.most_words = most_words
+        self.most_bytes = most_bytes
+        self.alike = self._full("A\nB") == self._full("a b") and self._full(" a") == self._full("a")
+        self.fast = all(self._whole(w) == self._full(w) for w in _PROBES)
         self._forget()
 
     def _forget(self) -> None:
+        self.kept_bytes = 0
         self.numbers = _Numbers()
         self.ids = np.zeros(0, dtype=np.uint32)
         self.starts = np.zeros(0, dtype=np.int64)
         self.lengths = np.zeros(0, dtype=np.int64)
 
+    def _full(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _whole(self, word: str) -> list[int]:
+        """Ids of a word of letters: it needs no normalising and no splitting, only merges."""
+        if self.alike:
+            word = word.lower().removeprefix(" ")
+        return [t.id for t in self.tokenizer.model.tokenize(word.translate(_LETTERS))]
+
+    def _encode_new(self, words: list[bytes]) -> None:
+        found, lengths = [], np.zeros(len(words), dtype=np.int64)
+        for place, word in enumerate(words):
+            text = word.decode()
+            ids = self._whole(text) if self.fast and _WHOLE.fullmatch(text) else self._full(text)
+            lengths[place] = len(ids)
+            found += ids
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, np.array(found, dtype=np.uint32)])
+        self.kept_bytes += sum(map(len, words)) + self.ENTRY_BYTES * len(words)
+
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 texts in a row (uint32), and how many each text has."""
-        if len(self.numbers) > self.most_words:
+        if self.kept_bytes > self.most_bytes:
             self._forget()
         data = b"".join(texts)
+        if self.alike and b"<|" not in data:  # capitals could turn into a special token
+            data = data.translate(_ALIKE)
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         stops = np.concatenate([[0], np.cumsum(sizes)])
         starts = _pieces(np.frombuffer(data, np.uint8), stops[:-1][sizes > 0])
@@ -72,12 +119,7 @@ class WordEncoder:
         distinct = words.dictionary.to_pylist()
         numbers = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))[np.asarray(words.indices)]
         if new := self.numbers.new:
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32, int(lengths.sum()))
-            self.ids = np.concatenate([self.ids, ids])
+            self._encode_new(new)
             new.clear()
         lengths = self.lengths[numbers]
         ends = np.cumsum(lengths)

@@ -23,6 +23,7 @@ from cohortlens.llm.simhash_dedup import band_masks, close_pairs, fingerprint, s
 from cohortlens.llm.suffix_arrays import common_prefixes, suffix_array
 from cohortlens.llm.token_counts import count_document_tokens
 from cohortlens.llm.token_store import read_tokens, write_tokens
+from cohortlens.llm.word_tokens import WordEncoder
 from cohortlens.session import work_folder
 
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -147,6 +148,21 @@ def test_chunk_joins_in_random_text():
         e.ids for e in encoder.words.tokenizer.encode_batch(rows, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("path", [BYTE_BPE, WORD_BPE])
+def test_word_encoder_keeps_little(path):
+    r = random.Random(12)
+    encoder = WordEncoder(path, most_bytes=60_000)
+    kept = []
+    for _ in range(30):  # made-up lines without spaces, words in capitals and signs next to words
+        rows = ["".join(chr(r.randint(0x4E00, 0x9FFF)) for _ in range(2000)),
+                "".join(r.choice(["Ab", "é", " ", "\n", "-", "'s", ".", "<|endoftext|>", "É", "ß", "7"]) for _ in range(300))]
+        ids, lengths = encoder.encode([t.encode() for t in rows])
+        want = [e.ids for e in encoder.tokenizer.encode_batch(rows, add_special_tokens=False)]
+        assert lengths.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
+        kept.append(encoder.kept_bytes)
+    assert max(kept) < 120_000
+
+
 def test_token_store(spark, docs):
     folder = work_folder(spark, "tokens")
     write_tokens(docs.distinct(), folder, WORD_BPE, end_id=2, block_tokens=500)
