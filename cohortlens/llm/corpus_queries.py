@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.best_fit_packing import pack_best_fit
 from cohortlens.llm.chunked_bpe import decode_documents, encode_documents
 from cohortlens.llm.embedding_dedup import embedding_links
 from cohortlens.llm.exact_dedup import exact_duplicates
 from cohortlens.llm.language_id import identify_languages, train_language_model
 from cohortlens.llm.line_dedup import drop_boilerplate_lines
 from cohortlens.llm.packing import pack_documents
+from cohortlens.llm.phrase_mining import mine_phrases
 from cohortlens.llm.repeated_text import remove_repeats
 from cohortlens.llm.simhash_dedup import simhash_duplicates
 from cohortlens.llm.token_store import read_tokens, write_tokens
@@ -46,6 +48,12 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def best_fitted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole documents in few sequences of up to 2048 tokens, with a checksum of the ids of each piece."""
+    return pack_best_fit(_documents(spark, base_dir), tokenizer_file("byte_bpe_50k.json")).select(
+        "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.95 or more."""
     return embedding_links(spark.read.parquet(f"{base_dir}/embeddings.parquet"), cosine=0.95)
@@ -82,3 +90,8 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def equal_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that are equal but for white space."""
     return exact_duplicates(_documents(spark, base_dir))
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return mine_phrases(_documents(spark, base_dir))
