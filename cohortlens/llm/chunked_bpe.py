@@ -75,7 +75,7 @@ class ChunkEncoder:
     stands in many chunks costs a look-up.
     """
 
-    def __init__(self, path: str, cache_bytes: int = 16 << 20, word_bytes: int = 100 << 20):
+    def __init__(self, path: str, cache_bytes: int = 16 << 20, word_bytes: int = 64 << 20):
         self.words = WordEncoder(path, word_bytes)
         self.sizes = Spelling(self.words.tokenizer).sizes
         self.cache_bytes = cache_bytes

@@ -66,7 +66,7 @@ class WordEncoder:
 
     ENTRY_BYTES = 200
 
-    def __init__(self, path: str, most_bytes: int = 160 << 20):
+    def __init__(self, path: str, most_bytes: int = 64 << 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
