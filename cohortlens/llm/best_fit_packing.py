@@ -68,9 +68,10 @@ def _cut(batch: pa.RecordBatch, ids: np.ndarray, lengths: np.ndarray, longest: i
 def _merge_open(open_bins: DataFrame, longest: int, tasks: int, turn: int) -> DataFrame:
     """Fit sequences with room into each other, in ``tasks`` groups that differ with ``turn``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        held = list(batches)
+        if not held:
             return
+        table = pa.Table.from_batches(held)
         used, bins, shifts = (table.column(c).to_pylist() for c in ("used", "bins", "shifts"))
         chosen, places = best_fit(np.array(used), longest)
         merged: list[tuple[int, list, list]] = [(0, [], []) for _ in range(chosen.max() + 1)]
