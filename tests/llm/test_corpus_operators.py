@@ -241,9 +241,13 @@ def test_site_lines(spark):
 
 def test_lines_of_small_sites(spark):
     rows = [(1, "https://a.example/1", "<p>Menu<p>one"), (2, "https://a.example/2", "<p>Menu<p>two"),  # made-up pages
-            (3, "https://b.example", "<p>Menu<p>three"), (3, "https://b.example", "<p>Menu<p>three")]
+            (3, "https://b.example", "<p>Menu<p>three"), (3, "https://b.example", "<p>Menu<p>three"),
+            (4, "https://c.example/1", "<p>Menu<p>four"), (5, "https://c.example/2", "<p>Menu<p>four"),
+            (6, "https://d.example", "<p>a" + " \t" * 500_000 + "b<p>\t six \r\n")]
     got = drop_boilerplate_lines(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
-    assert {(r.page_id, r.text) for r in got} == {(1, "one"), (2, "two"), (3, "Menu\nthree")}
+    assert {(r.page_id, r.text) for r in got} == {(1, "one"), (2, "two"), (3, "Menu\nthree"), (4, "Menu\nfour"), (5, "Menu\nfour"),
+                                                  (6, "a" + " \t" * 500_000 + "b\nsix")}
+    assert drop_boilerplate_lines(spark.createDataFrame(rows, "page_id long, url string, html string").where("page_id < 0")).count() == 0
 
 
 def test_separators_across_blocks_and_files(spark, tmp_path):
