@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cohortlens.operators.overlap import compare_cohorts, pairwise_long
 from cohortlens.operators.overlap import tag_cohorts
 from cohortlens.sinks.overlap_files import write_overlap_tables
-from cohortlens.sinks.versioned import VersionExists, read_cohort_versions, write_cohort_versioned, write_groups_versioned
+from cohortlens.sinks.versioned import (VersionExists, read_cohort_versions, read_written, write_cohort_versioned,
+                                        write_groups_versioned)
 from cohortlens.sources.cohort_files import read_cohort_file, read_cohort_ids
 from cohortlens.sources.sql_source import MissingParameter, metric_from_sql
 from cohortlens.sources.tables import SchemaMismatch, TABLE_SCHEMAS, scan_table
@@ -74,9 +75,10 @@ def test_versioned_writes_never_overwrite(spark, tmp_path):
     assert (v1, v2) == (1, 2) and p1 != p2
     back = read_cohort_versions(spark, root, "job one")
     assert sorted(r.version for r in back.collect()) == [1, 2]
-    with pytest.raises(Exception):
-        df.write.mode("errorifexists").parquet(p1)
-    assert issubclass(VersionExists, FileExistsError)
+    with pytest.raises(VersionExists):
+        write_cohort_versioned(df.where("false"), root, "job one", "29", "2026-03-21", version=1)
+    assert spark.read.parquet(p1).count() == 1
+    assert not [name for name in os.listdir(root) if name.startswith("_staged")]
     # A version folder left without its success marker (a stopped write) is skipped,
     # and the next write still takes a new number.
     os.remove(os.path.join(p2, "_SUCCESS"))
@@ -109,7 +111,8 @@ def test_weekly_groups_written_as_versions(spark, tmp_path):
                                 (dt.date(2026, 3, 13), "3", "30")], "week_end date, expert_id string, cohort string")
     root = str(tmp_path / "weeks")
     first = write_groups_versioned(df, root, job="cancel", run_date_col="week_end")
-    assert [(w[1], w[2], w[3]) for w in first] == [("29", "2026-03-06", 1), ("30", "2026-03-13", 1)]
+    assert [(w.cohort_id, w.run_date, w.version) for w in first] == [("29", "2026-03-06", 1), ("30", "2026-03-13", 1)]
+    assert sorted(map(tuple, read_written(spark, root, first, df, run_date_col="week_end").collect())) == sorted(map(tuple, df.collect()))
     again = write_groups_versioned(df.where("week_end = DATE'2026-03-13'"), root, job="cancel", run_date_col="week_end")
     assert [(w[2], w[3]) for w in again] == [("2026-03-13", 2)]
     back = read_cohort_versions(spark, root, "cancel")
@@ -150,9 +153,30 @@ def test_tables_from_folder_and_catalog(spark, sf001, tmp_path):
         Tables(spark)
 
 
-def test_versioned_csv_round_trip(spark, tmp_path):
-    df = spark.createDataFrame([("007", "0.5")], "expert_id string, calc string")
-    root = str(tmp_path / "csv")
-    write_cohort_versioned(df, root, "j", "1", "2026-03-21", fmt="csv")
-    back = read_cohort_versions(spark, root, "j", schema="expert_id string, calc string", fmt="csv")
-    assert [(r.expert_id, r.calc, r.version) for r in back.collect()] == [("007", "0.5", 1)]
+def test_versioned_text_comes_back_unchanged(spark, tmp_path):
+    odd = ["007", "", None, " 7 ", 'say "hi", she', "two\nlines", "a\r\nb\rc", "\\N", "null", "Zoë 中", "\t", '"', "#x", "a,b"]  # made up
+    rows = [(t, float(i) / 3 if i % 4 else None, i) for i, t in enumerate(odd)]
+    schema = "expert_id string, calc double, n int"
+    df = spark.createDataFrame(rows, schema).repartition(4)
+    for _ in range(2):
+        write_cohort_versioned(df, str(tmp_path), "j", "", "2026-03-21", fmt="csv", order=[F.desc("n")])
+    back = read_cohort_versions(spark, str(tmp_path), "j", schema=schema, fmt="csv").collect()
+    want = [(v, i + 1, *row) for v in (1, 2) for i, row in enumerate(reversed(rows))]
+    assert sorted((r.version, r.position, r.expert_id, r.calc, r.n) for r in back) == want
+    for folder, _, names in os.walk(tmp_path):
+        if folder.endswith("version=1"):
+            assert len([n for n in names if n.startswith("part-")]) == 1
+
+
+def test_jobs_with_similar_names_keep_apart(spark, tmp_path):
+    rows = [("Meridio Care", "1", "b"), ("Meridio_Care", "1", "a"), ("Meridio Care", "1", "a"), ("a/b=c%", "", "x"), ("..", None, "y")]
+    df = spark.createDataFrame(rows, "job string, cohort string, expert_id string")
+    written = write_groups_versioned(df, str(tmp_path), job_col="job", run_date="2026-03-21", order=[F.desc("expert_id")])
+    assert [w.job for w in written] == sorted({r[0] for r in rows})
+    for name in {r[0] for r in rows}:
+        back = read_cohort_versions(spark, str(tmp_path), name).collect()
+        assert sorted(r.expert_id for r in back) == sorted(r[2] for r in rows if r[0] == name)
+    spaced = next(w.path for w in written if w.job == "Meridio Care")
+    assert [r.expert_id for r in spark.read.parquet(spaced).coalesce(1).collect()] == ["b", "a"]
+    again = write_groups_versioned(df.where("false"), str(tmp_path), job_col="job", run_date="2026-03-21")
+    assert again == [] and read_written(spark, str(tmp_path), again, df).columns == df.columns
