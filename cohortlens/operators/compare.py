@@ -14,7 +14,7 @@ from typing import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.selection import Selection, select_tail
+from cohortlens.operators.selection import Selection, select_tail, select_tail_by_group
 
 
 def distinct_ids(df: DataFrame, id_col: str = "expert_id") -> DataFrame:
@@ -55,14 +55,15 @@ def join_comparison(cohort: DataFrame, comparison: DataFrame, name: str,
     return cohort.join(comp, on=on, how=how)
 
 
-def flag_comparison(df: DataFrame, name: str, selection: Selection, id_col: str = "expert_id",
+def flag_comparison(df: DataFrame, name: str, selection: Selection | Mapping[str, Selection], id_col: str = "expert_id",
                     group_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``<name>__is_outlier``: true on every row of an id selected by the comparison.
 
     Candidates are the joined rows with non-null id, comparison calc and den;
     they are ranked among themselves (within ``group_cols``), repeated joined
     rows included.  Rows with no comparison values are false, and all are
-    false when there are no candidates.
+    false when there are no candidates.  A mapping gives each value of the one
+    group column its own selection.
     """
     calc, den, flag = f"{name}__calc", f"{name}__den", f"{name}__is_outlier"
     for c in (id_col, calc, den):
@@ -71,7 +72,10 @@ def flag_comparison(df: DataFrame, name: str, selection: Selection, id_col: str
     group_cols = list(group_cols)
     candidates = df.select(*group_cols, id_col, calc, den).where(
         F.col(id_col).isNotNull() & F.col(calc).isNotNull() & F.col(den).isNotNull())
-    chosen = select_tail(candidates, selection, calc_col=calc, den_col=den, group_cols=group_cols)
+    if isinstance(selection, Mapping):
+        chosen = select_tail_by_group(candidates, selection, *group_cols, calc_col=calc, den_col=den)
+    else:
+        chosen = select_tail(candidates, selection, calc_col=calc, den_col=den, group_cols=group_cols)
     keys = [*group_cols, id_col]
     hits = chosen.select(*keys).distinct().withColumn(flag, F.lit(True))
     out = df.join(hits, on=keys, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

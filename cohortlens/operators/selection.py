@@ -25,7 +25,7 @@ result equals a full sort whatever the data, partitioning or bucket count.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Sequence
+from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -145,6 +145,48 @@ class Selection:
         return (s.side == "best") == (s.direction == "higher_is_good")
 
 
+def case_of(key: Column, values: Mapping[str, Column], default: Column) -> Column:
+    """The value listed for ``key``, or ``default``."""
+    out = None
+    for name, value in values.items():
+        out = F.when(key == F.lit(name), value) if out is None else out.when(key == F.lit(name), value)
+    return default if out is None else out.otherwise(default)
+
+
+def extremeness(selections: Mapping[str, Selection], group_col: str, calc_col: str = "calc",
+                percentile_col: str = "percentile") -> Column:
+    """A sort value for cohorts of several groups: smallest for the most extreme row of each."""
+    values = {}
+    for name, s in selections.items():
+        v = F.col(percentile_col if s.normalized().target == "percentile" else calc_col).cast("double")
+        values[name] = -v if s.descending() else v
+    return case_of(F.col(group_col), values, F.lit(None).cast("double")).asc_nulls_last()
+
+
+def select_tail_by_group(df: DataFrame, selections: Mapping[str, Selection], group_col: str, calc_col: str = "calc",
+                         den_col: str = "den", percentile_col: str = "percentile", checkpoint: bool = True) -> DataFrame:
+    """The tail of each group by the group's own selection, ranked within the group, in one plan.
+
+    The selections are settings, one for each value of ``group_col``; rows of
+    other groups are dropped.  ``percentile`` is null where a raw value selects.
+    """
+    group, sels = F.col(group_col), {n: s.normalized() for n, s in selections.items()}
+    floors = {n: F.lit(True) if s.denominator_limit is None else F.col(den_col) >= F.lit(s.denominator_limit)
+              for n, s in sels.items()}
+    candidates = df.where(F.coalesce(case_of(group, floors, F.lit(False)), F.lit(False)))
+    by_rank = [n for n, s in sels.items() if s.target == "percentile"]
+    by_value = [n for n in sels if n not in by_rank]
+    parts = []
+    if by_rank:
+        parts.append(average_percentile(candidates.where(group.isin(*by_rank)), calc_col, [group_col], percentile_col,
+                                        checkpoint=checkpoint))
+    if by_value:
+        parts.append(candidates.where(group.isin(*by_value)).withColumn(percentile_col, F.lit(None).cast("double")))
+    ranked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    keep = {n: s.keep(F.col(percentile_col if s.target == "percentile" else calc_col)) for n, s in sels.items()}
+    return ranked.where(F.coalesce(case_of(group, keep, F.lit(False)), F.lit(False)))
+
+
 def select_tail(df: DataFrame, selection: Selection, calc_col: str = "calc", den_col: str = "den",
                 group_cols: Sequence[str] = (), percentile_col: str = "percentile",
                 checkpoint: bool = True) -> DataFrame:

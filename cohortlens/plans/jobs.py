@@ -15,10 +15,10 @@ within each job.  A weekly backfill does the same with overlapping windows.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortlens.operators.compare import distinct_ids, flag_comparison, join_comparison, promote_metrics
@@ -26,10 +26,12 @@ from cohortlens.operators.enrich import join_enrichment
 from cohortlens.operators.filters import (ColumnRule, apply_column_rules, column_rules_predicate, exclude_sites,
                                           keep_flagged, site_exclusion_predicate, validity_predicate)
 from cohortlens.operators.labels import add_labels
-from cohortlens.operators.selection import Selection, average_percentile, select_tail
-from cohortlens.plans.ratio_metric import METRIC_KEYS, facts_in_window, weighted_facts
+from cohortlens.operators.selection import Selection, case_of, extremeness, select_tail, select_tail_by_group
+from cohortlens.plans.lookups import RecordingScope, longest_call_links_by_job
+from cohortlens.plans.ratio_metric import METRIC_KEYS, daily_sums, facts_in_window, weighted_facts
 from cohortlens.operators.aggregate import ratio_of_sums
 from cohortlens.session import materialize
+from cohortlens.sinks.versioned import read_written, write_groups_versioned
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,17 @@ class Job:
     den_col: str = "den"
 
 
+_STAGES = ("rows_raw", "rows_valid", "rows_eligible")
+_COUNTS = "job string, status string, rows_raw long, rows_valid long, rows_eligible long, rows_out long"
+
+
+def _stages(valid: Column, eligible: Column, within: Column | None = None, suffix: str = "") -> list[Column]:
+    """Counts of rows after the metric, validity and eligibility stages."""
+    conditions = (F.lit(True), valid, valid & eligible)
+    return [F.count_if(F.coalesce(c if within is None else c & within, F.lit(False))).alias(name + suffix)
+            for name, c in zip(_STAGES, conditions)]
+
+
 @dataclass
 class JobResult:
     """Lazy frames of every stage of one job."""
@@ -106,18 +119,18 @@ class JobResult:
     valid_pred: Column
     eligible_pred: Column
     cohort: DataFrame
+    seen: Observation | None = None
     status: str = "success"
 
-    def counts(self) -> DataFrame:
-        """One row: job, status and the row counts after each stage."""
-        staged = self.raw.agg(
-            F.count(F.lit(1)).alias("rows_raw"),
-            F.count_if(F.coalesce(self.valid_pred, F.lit(False))).alias("rows_valid"),
-            F.count_if(F.coalesce(self.valid_pred & self.eligible_pred, F.lit(False))).alias("rows_eligible"))
-        out = self.cohort.agg(F.count(F.lit(1)).alias("rows_out"))
-        return staged.crossJoin(out).select(
-            F.lit(self.name).alias("job"), F.lit(self.status).alias("status"),
-            "rows_raw", "rows_valid", "rows_eligible", "rows_out")
+    def counts(self, written: DataFrame | None = None) -> DataFrame:
+        """One row: job, status and the row counts after each stage.
+
+        The first three counts were taken while the metric frame was written.
+        ``written`` is the cohort as written, if it was; counting its rows is cheap.
+        """
+        staged = self.seen.get if self.seen else self.raw.agg(*_stages(self.valid_pred, self.eligible_pred)).first().asDict()
+        rows = [(self.name, self.status, *(staged[c] for c in _STAGES), (written or self.cohort).count())]
+        return self.raw.sparkSession.createDataFrame(rows, _COUNTS)
 
 
 def _check_settings(job: Job, raw: DataFrame) -> None:
@@ -138,8 +151,15 @@ def run_job(job: Job, checkpoint: bool = True) -> JobResult:
     """
     raw = job.metric()
     _check_settings(job, raw)
+    valid_pred = F.lit(True) if job.denominator_limit is None else validity_predicate(job.den_col, job.denominator_limit)
+    elig_pred = F.lit(True)
+    if job.site_exclude:
+        elig_pred = elig_pred & site_exclusion_predicate(job.site_col, job.site_exclude)
+    if job.rules:
+        elig_pred = elig_pred & column_rules_predicate(raw, job.rules)
+    seen = Observation() if checkpoint else None
     if checkpoint:
-        raw = materialize(raw)
+        raw = materialize(raw.observe(seen, *_stages(valid_pred, elig_pred)))
     valid = raw if job.denominator_limit is None else raw.where(validity_predicate(job.den_col, job.denominator_limit))
     eligible = apply_column_rules(exclude_sites(valid, job.site_exclude, job.site_col), job.rules)
     selected = select_tail(eligible, job.selection, job.calc_col, job.den_col, checkpoint=not checkpoint)
@@ -163,13 +183,7 @@ def run_job(job: Job, checkpoint: bool = True) -> JobResult:
         for enr in job.enrichments:
             cohort = join_enrichment(cohort, enr.lookup(final_ids), enr.on, enr.how, enr.map_columns)
 
-    valid_pred = F.lit(True) if job.denominator_limit is None else validity_predicate(job.den_col, job.denominator_limit)
-    elig_pred = F.lit(True)
-    if job.site_exclude:
-        elig_pred = elig_pred & site_exclusion_predicate(job.site_col, job.site_exclude)
-    if job.rules:
-        elig_pred = elig_pred & column_rules_predicate(raw, job.rules)
-    return JobResult(job.name, raw, valid_pred, elig_pred, cohort)
+    return JobResult(job.name, raw, valid_pred, elig_pred, cohort, seen)
 
 
 # ------------------------------------------------------------------ batches
@@ -197,81 +211,92 @@ class RatioJob:
 
 @dataclass
 class BatchResult:
-    """All cohorts of a batch as one job-tagged frame, plus per-job status and counts."""
+    """All cohorts of a batch as one job-tagged frame, with what their writing and counting needs."""
 
     cohorts: DataFrame
-    counts: DataFrame
+    jobs: Sequence[RatioJob]
+    seen: Observation
     failed: dict[str, str] = field(default_factory=dict)
 
-
-def _case(job_col: Column, values: Mapping[str, Column], default: Column) -> Column:
-    expr = None
-    for name, value in values.items():
-        expr = F.when(job_col == F.lit(name), value) if expr is None else expr.when(job_col == F.lit(name), value)
-    return default if expr is None else expr.otherwise(default)
+    def counts(self, written: DataFrame | None = None) -> DataFrame:
+        """Per job: status and rows after the metric, validity, eligibility and in the cohort.
+
+        Every job gets a row (zeros when it produced nothing).  The first three
+        counts were taken while the metric frames were written; ``written`` are the
+        cohorts as written, if they were.
+        """
+        out = {r["job"]: r["count"] for r in (written or self.cohorts).groupBy("job").count().collect()}  # one row per job
+        staged = self.seen.get
+        rows = [(j.name, "success", *(staged[f"{c}_{i}"] for c in _STAGES), out.get(j.name, 0)) for i, j in enumerate(self.jobs)]
+        rows += [(name, "failed", 0, 0, 0, 0) for name in self.failed]
+        return self.cohorts.sparkSession.createDataFrame(rows, _COUNTS)
+
+    def write(self, root: str, run_date) -> DataFrame:
+        """Write every job's cohort as its next version, most extreme row first, and the stage counts beside them.
+
+        Returns the rows as written.
+        """
+        calc = "primary__calc" if "primary__calc" in self.cohorts.columns else "calc"
+        ids = [F.col("expert_id").asc_nulls_last(), F.col("site").asc_nulls_first()]
+        order = [extremeness({j.name: j.selection for j in self.jobs}, "job", calc), *ids]
+        written = write_groups_versioned(self.cohorts, root, job_col="job", run_date=run_date, order=order)
+        rows = read_written(self.cohorts.sparkSession, root, written, self.cohorts, job_col="job")
+        self.counts(rows).coalesce(1).write.mode("append").parquet(f"{root}/stage_counts")
+        return rows
 
 
 def batch_metric_frames(facts: DataFrame, calendar: DataFrame | None, jobs: Sequence[RatioJob],
                         start: _dt.date, end: _dt.date) -> DataFrame:
-    """Every job's metric frame from one scan of the facts, tagged by ``job``.
+    """Every job's metric frame from one scan of the facts, tagged by ``job``."""
+    return tagged_metric_frames(facts, calendar, [((j.name,), j.metric, j.client) for j in jobs], ["job"], start, end)
+
 
-    The job settings form a table with one row per job -- bounded by the
+def tagged_metric_frames(facts: DataFrame, calendar: DataFrame | None, wanted: Sequence[tuple[tuple, str, str]],
+                         tags: Sequence[str], start: _dt.date, end: _dt.date) -> DataFrame:
+    """The metric frames in ``wanted``, (tag values, metric, client) each, from one scan of the facts.
+
+    The settings form a table with one row per frame -- bounded by the
     configuration, not the data -- so it is broadcast to the scan.
     """
-    spark = facts.sparkSession
-    spec = spark.createDataFrame([(j.name, j.metric.lower(), j.client) for j in jobs],
-                                 "job string, __metric string, __client string")
+    spec = facts.sparkSession.createDataFrame(
+        [(*values, metric.lower(), client) for values, metric, client in wanted],
+        "".join(f"{t} string, " for t in tags) + "__metric string, __client string")
     f = facts_in_window(facts, None, None, start, end)
-    f = f.where(F.lower(F.col("metric")).isin(*{j.metric.lower() for j in jobs})
-                & F.col("icp_client").isin(*{j.client for j in jobs}))
+    f = f.where(F.lower(F.col("metric")).isin(*{m.lower() for _, m, _ in wanted})
+                & F.col("icp_client").isin(*{c for _, _, c in wanted}))
     tagged = f.join(F.broadcast(spec), (F.lower(f["metric"]) == spec["__metric"])
                     & (f["icp_client"] == spec["__client"]), "inner").drop("__metric", "__client")
     w = weighted_facts(tagged, calendar)
-    return ratio_of_sums(w, ["job", *METRIC_KEYS], F.col("numerator") * F.col("__w"),
+    return ratio_of_sums(w, [*tags, *METRIC_KEYS], F.col("numerator") * F.col("__w"),
                          F.col("denominator") * F.col("__w"))
 
 
-def select_per_job(raw: DataFrame, jobs: Sequence[RatioJob], job_col: str = "job",
-                   checkpoint: bool = True) -> tuple[DataFrame, Column, Column]:
+def _start_batch(frames: DataFrame, jobs: Sequence[RatioJob], failed: Mapping[str, str] | None = None,
+                 others: Column | None = None) -> tuple[BatchResult, DataFrame]:
     """Validity, eligibility, selection and labels of each job, in one plan.
 
-    Returns the labelled cohorts and the per-row validity and eligibility
-    predicates (for stage counts).
+    ``frames`` are written once and returned too; rows matching ``others`` are no
+    job's own metric and only come along.
     """
-    jc = F.col(job_col)
-    valid = _case(jc, {j.name: (F.lit(True) if j.denominator_limit is None
-                                else validity_predicate("den", j.denominator_limit)) for j in jobs}, F.lit(False))
-    elig = _case(jc, {j.name: site_exclusion_predicate("site", j.site_exclude)
-                      & column_rules_predicate(raw, j.rules) for j in jobs}, F.lit(False))
-    eligible = raw.where(F.coalesce(valid & elig, F.lit(False)))
-    sels = {j.name: j.selection.normalized() for j in jobs}
-    rank_floor = _case(jc, {n: (F.col("den") >= F.lit(s.denominator_limit)) if s.denominator_limit is not None
-                            else F.lit(True) for n, s in sels.items()}, F.lit(False))
-    candidates = eligible.where(F.coalesce(rank_floor, F.lit(False)))
-    by_pct = [n for n, s in sels.items() if s.target == "percentile"]
-    by_value = [n for n, s in sels.items() if s.target != "percentile"]
-    parts = []
-    if by_pct:
-        parts.append(average_percentile(candidates.where(jc.isin(*by_pct)), "calc", [job_col],
-                                        checkpoint=checkpoint))
-    if by_value:
-        parts.append(candidates.where(jc.isin(*by_value)).withColumn("percentile", F.lit(None).cast("double")))
-    ranked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    keep = _case(jc, {n: s.keep(F.col("percentile" if s.target == "percentile" else "calc"))
-                      for n, s in sels.items()}, F.lit(False))
-    selected = ranked.where(F.coalesce(keep, F.lit(False)))
-    labels = {j.name: j.labels for j in jobs}
-    cohort = selected.withColumns({
-        "cohort": _case(jc, {n: F.lit(l.cohort) for n, l in labels.items()}, F.lit("")),
-        "coaching_override": _case(jc, {n: F.lit(l.coaching_override) for n, l in labels.items()}, F.lit("")),
-        "recording_link": _case(jc, {n: F.lit(l.recording_link) for n, l in labels.items()}, F.lit("")),
-    })
-    return cohort, valid, elig
+    job, own = F.col("job"), F.lit(True) if others is None else ~others
+    valid = case_of(job, {j.name: F.lit(True) if j.denominator_limit is None
+                          else validity_predicate("den", j.denominator_limit) for j in jobs}, F.lit(False))
+    eligible = case_of(job, {j.name: site_exclusion_predicate("site", j.site_exclude)
+                             & column_rules_predicate(frames, j.rules) for j in jobs}, F.lit(False))
+    seen = Observation()
+    frames = materialize(frames.observe(seen, *(
+        count for i, j in enumerate(jobs) for count in _stages(valid, eligible, own & (job == j.name), f"_{i}"))))
+    selected = select_tail_by_group(frames.where(F.coalesce(own & valid & eligible, F.lit(False))),
+                                    {j.name: j.selection for j in jobs}, "job", checkpoint=False)
+    cohorts = selected.withColumns({
+        label: case_of(job, {j.name: F.lit(getattr(j.labels, label)) for j in jobs}, F.lit(""))
+        for label in ("cohort", "coaching_override", "recording_link")})
+    return BatchResult(cohorts.select("job", *[c for c in cohorts.columns if c != "job"]), jobs, seen, dict(failed or {})), frames
 
 
 def run_ratio_batch(facts: DataFrame, calendar: DataFrame | None, jobs: Sequence[RatioJob],
                     start: _dt.date, end: _dt.date, only: str | None = None) -> BatchResult:
-    """Run single-metric jobs as one plan; returns job-tagged cohorts and per-job counts.
+    """Run single-metric jobs as one plan.
 
     A job whose settings are invalid is reported ``failed`` and left out; the
     others still run.  ``only`` picks one job by name (an unknown name is an error).
@@ -292,33 +317,53 @@ def run_ratio_batch(facts: DataFrame, calendar: DataFrame | None, jobs: Sequence
             good.append(j)
         except (KeyError, ValueError) as exc:
             failed[j.name] = str(exc)
-    spark = facts.sparkSession
     if not good:
         raise ValueError(f"every job failed: {failed}")
-    # Materialised once: the cohorts and the stage counts both read it.
-    raw = materialize(batch_metric_frames(facts, calendar, good, start, end))
-    cohorts, valid, elig = select_per_job(raw, good, checkpoint=False)
-    counts = stage_counts(spark, raw, valid, elig, cohorts, [j.name for j in jobs], failed)
-    return BatchResult(cohorts.select("job", *[c for c in cohorts.columns if c != "job"]), counts, failed)
+    return _start_batch(batch_metric_frames(facts, calendar, good, start, end), good, failed)[0]
+
+
+def compare_batch(batch: BatchResult, comparison: DataFrame, name: str, selections: Mapping[str, Selection]) -> BatchResult:
+    """Keep the rows of each job that the comparison flags, and promote its metric.
 
+    ``comparison`` has the second metric of each ``job`` and agent, ``selections``
+    the tail that flags for each job.  Rows are ranked within their job.
+    """
+    joined = materialize(join_comparison(batch.cohorts, comparison, name, on=("job", "expert_id")))
+    flagged = flag_comparison(joined, name, selections, group_cols=["job"])
+    return replace(batch, cohorts=promote_metrics(keep_flagged(flagged, name), name, keep_original=True))
+
+
+@dataclass(frozen=True)
+class FullJob:
+    """A job of a batch with every stage: its own metric, a second one that must agree, and an example recording."""
 
-def stage_counts(spark: SparkSession, raw: DataFrame, valid: Column, elig: Column, cohorts: DataFrame,
-                 names: Sequence[str], failed: Mapping[str, str] | None = None, job_col: str = "job") -> DataFrame:
-    """Per job: status and rows after the metric, validity, eligibility and selection.
+    own: RatioJob
+    compared_metric: str
+    compared: Selection
+    recordings: RecordingScope
 
-    Every job gets a row (zeros when it produced nothing).
+
+def run_full_batch(facts: DataFrame, calendar: DataFrame | None, segments: DataFrame, tags: DataFrame,
+                   jobs: Sequence[FullJob], name: str, start: _dt.date, end: _dt.date) -> BatchResult:
+    """Run jobs with a comparison and a recording lookup as one plan.
+
+    One scan of the facts serves both metrics of all jobs, and one scan of the
+    calls all lookups; what differs between jobs is carried by small tables of
+    settings.  ``name`` prefixes the compared columns.
     """
-    failed = failed or {}
-    jobs = spark.createDataFrame([(n, "failed" if n in failed else "success") for n in names],
-                                 f"{job_col} string, status string")
-    staged = raw.groupBy(job_col).agg(
-        F.count(F.lit(1)).alias("rows_raw"),
-        F.count_if(F.coalesce(valid, F.lit(False))).alias("rows_valid"),
-        F.count_if(F.coalesce(valid & elig, F.lit(False))).alias("rows_eligible"))
-    out = cohorts.groupBy(job_col).agg(F.count(F.lit(1)).alias("rows_out"))
-    res = jobs.join(staged, job_col, "left").join(out, job_col, "left")
-    return res.select(job_col, "status", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                                           for c in ("rows_raw", "rows_valid", "rows_eligible", "rows_out")])
+    own = [j.own for j in jobs]
+    for j in own:
+        j.check()
+    wanted = [((j.name, "own"), j.metric, j.client) for j in own]
+    wanted += [((j.own.name, "compared"), j.compared_metric, j.own.client) for j in jobs]
+    compared = F.col("role") == "compared"
+    batch, frames = _start_batch(tagged_metric_frames(facts, calendar, wanted, ["job", "role"], start, end), own, others=compared)
+    batch = replace(batch, cohorts=batch.cohorts.drop("role"))
+    batch = compare_batch(batch, frames.where(compared).drop("role"), name, {j.own.name: j.compared for j in jobs})
+    cohorts = materialize(batch.cohorts)
+    links = longest_call_links_by_job(segments, tags, {j.own.name: j.recordings for j in jobs}, start, end,
+                                      cohorts.select("job", "expert_id"))
+    return replace(batch, cohorts=join_enrichment(cohorts, links, on=("job", "expert_id")))
 
 
 # ------------------------------------------------------------------ weeks
@@ -338,19 +383,17 @@ def weekly_metric_frames(facts: DataFrame, calendar: DataFrame | None, metric: s
     """The ratio metric for every week ending on a Friday, tagged ``week_end``.
 
     A week ending on Friday F covers F - ``days_back`` .. F, so windows overlap.
-    Each fact is sent to the (at most ``days_back // 7 + 1``) weeks holding it
-    and all weeks aggregate in one pass.
+    Facts are first added up per agent and day; only these sums are sent to the
+    (at most ``days_back // 7 + 1``) weeks that hold the day.
     """
     f = facts_in_window(facts, metric, client, first_friday - _dt.timedelta(days=days_back), last_friday)
     first_week = F.next_day(F.date_sub(F.col("date"), 1), "Fri")
     last_day = F.date_add(F.col("date"), days_back)  # with few days back, some days are in no week
     weeks = F.when(first_week <= last_day, F.sequence(first_week, F.greatest(first_week, last_day),
                                                       F.expr("INTERVAL 7 DAYS")))
-    exploded = f.withColumn("week_end", F.explode(weeks)).where(
+    daily = daily_sums(f, calendar).withColumn("week_end", F.explode(weeks)).where(
         F.col("week_end").between(F.lit(first_friday), F.lit(last_friday)))
-    w = weighted_facts(exploded, calendar)
-    return ratio_of_sums(w, ["week_end", *METRIC_KEYS], F.col("numerator") * F.col("__w"),
-                         F.col("denominator") * F.col("__w"))
+    return ratio_of_sums(daily, ["week_end", *METRIC_KEYS], "numerator", "denominator")
 
 
 def weekly_cohorts(facts: DataFrame, calendar: DataFrame | None, job: RatioJob, first_friday: _dt.date,

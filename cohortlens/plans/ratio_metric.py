@@ -62,6 +62,12 @@ def weighted_facts(facts: DataFrame, calendar: DataFrame | None) -> DataFrame:
     return facts.join(times, "date", "left").withColumn("__w", F.coalesce(F.col("__times"), F.lit(1)))
 
 
+def daily_sums(facts: DataFrame, calendar: DataFrame | None) -> DataFrame:
+    """``numerator`` and ``denominator`` added up per agent, metric, client, site and day, calendar repeats included."""
+    return weighted_facts(facts, calendar).groupBy("date", *METRIC_KEYS).agg(*(
+        F.sum(F.col(c).cast("double") * F.col("__w")).alias(c) for c in ("numerator", "denominator")))
+
+
 def ratio_metric(facts: DataFrame, calendar: DataFrame | None, metric: str | None, client: str | None,
                  start: _dt.date, end: _dt.date, ids: DataFrame | None = None,
                  extra_keys: Sequence[str] = ()) -> DataFrame:

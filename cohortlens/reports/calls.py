@@ -103,9 +103,17 @@ def call_rollup(spark: SparkSession, base: str) -> DataFrame:
                                        t.behavior_events, t.sales_funnel, S, E)
 
 
-def checklist_score(spark: SparkSession, base: str) -> DataFrame:
-    """Checklist score per agent for the configured client and unit letters."""
-    return ck.checklist_score(call_rollup(spark, base), cfg.CLIENT_LETTER, cfg.UNIT_LETTER)
+def behavior_lift(spark: SparkSession, base: str) -> DataFrame:
+    """Sale rate of calls with and without each checklist behaviour over the whole season, per client and unit."""
+    t = Tables(spark, base)
+    legs = ck.legs_from_sources(t.call_segments, t.outbound_links, t.routing_dim, t.call_tags, t.behavior_events,
+                                t.sales_funnel, cfg.SEASON_START, cfg.SEASON_END)
+    return ck.behavior_lift(ck.merged_calls(*legs))
+
+
+def checklist_score(spark: SparkSession, base: str, calls: DataFrame | None = None) -> DataFrame:
+    """Checklist score per agent for the configured client and unit letters; ``calls`` may hold the call rollup."""
+    return ck.checklist_score(calls if calls is not None else call_rollup(spark, base), cfg.CLIENT_LETTER, cfg.UNIT_LETTER)
 
 
 def checklist_score_all(spark: SparkSession, base: str) -> DataFrame:

@@ -9,23 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import ratio
-from cohortlens.operators.compare import (distinct_ids, flag_comparison, join_comparison, prefix_columns,
-                                          promote_metrics, rename_columns, restrict_to_ids)
+from cohortlens.operators.assignment import assign_first_layer
+from cohortlens.operators.compare import distinct_ids, prefix_columns, promote_metrics, rename_columns, restrict_to_ids
 from cohortlens.operators.filters import exclude_sites, keep_flagged
 from cohortlens.operators.overlap import (compare_cohorts, membership_summary, pairwise_long, period_churn,
                                          presence_matrix, tag_cohorts)
-from cohortlens.operators.selection import Selection, sort_extreme_first
+from cohortlens.operators.selection import Selection, extremeness, sort_extreme_first
 from cohortlens.plans import checklist as ck
-from cohortlens.plans.jobs import (Comparison, Enrichment, Job, Labels, RatioJob, Shaping, batch_metric_frames, fridays, run_job,
-                                   run_ratio_batch, select_per_job, stage_counts, weekly_cohorts)
+from cohortlens.plans.jobs import (BatchResult, Comparison, Enrichment, Job, Labels, RatioJob, Shaping, compare_batch, fridays,
+                                   run_full_batch, run_job, run_ratio_batch, weekly_cohorts)
 from cohortlens.plans.ratio_metric import facts_in_window, ratio_metric, weighted_facts
 from cohortlens.reports import calls as rc
 from cohortlens.reports import weekly as cfg
 from cohortlens.reports.metrics import metric_from_template, metric_ratio_for_cohort
 from cohortlens.session import materialize, work_folder
 from cohortlens.sinks.overlap_files import write_overlap_tables
-from cohortlens.sinks.versioned import (cohort_folder, existing_versions, read_cohort_versions, write_cohort_versioned,
-                                        write_groups_versioned)
+from cohortlens.sinks.versioned import (cohort_folder, existing_versions, read_cohort_versions, read_written,
+                                        write_cohort_versioned, write_groups_versioned)
 from cohortlens.sources.tables import Tables
 
 S, E = cfg.WINDOW_START, cfg.WINDOW_END
@@ -54,8 +54,9 @@ def publish(spark: SparkSession, job: Job, out_root: str | None = None) -> DataF
     calc = "primary__calc" if "primary__calc" in result.cohort.columns else "calc"
     ordered = sort_extreme_first(result.cohort, job.selection, calc_col=calc, position_col=None)
     path, version = write_cohort_versioned(ordered, root, job.name, job.labels.cohort, cfg.RUN_DATE)
-    result.counts().withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{root}/stage_counts")
-    return spark.read.schema(result.cohort.schema).parquet(path)
+    rows = spark.read.schema(result.cohort.schema).parquet(path)
+    result.counts(rows).withColumn("version", F.lit(version)).coalesce(1).write.mode("append").parquet(f"{root}/stage_counts")
+    return rows
 
 
 def cancel_rate_cohort(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
@@ -65,7 +66,7 @@ def cancel_rate_cohort(spark: SparkSession, base: str, out_root: str | None = No
 
 def cancel_rate_ids(spark: SparkSession, base: str) -> DataFrame:
     """Distinct agents of the cancellation-rate cohort."""
-    return distinct_ids(cancel_rate_cohort(spark, base))
+    return distinct_ids(run_job(ratio_job(spark, base, cfg.CANCEL_RATE)).cohort)
 
 
 def cancel_rate_facts(spark: SparkSession, base: str) -> DataFrame:
@@ -136,9 +137,10 @@ def _checklist_comparison(spark: SparkSession, base: str, rollup: DataFrame | No
                       cfg.CHECKLIST_FLAG)
 
 
-def quality_sales_cohort(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+def quality_sales_cohort(spark: SparkSession, base: str, out_root: str | None = None,
+                         calls: DataFrame | None = None) -> DataFrame:
     """Top sellers who skip the checklist, with the checklist metric promoted."""
-    job = ratio_job(spark, base, cfg.QUALITY_SALES, comparisons=(_checklist_comparison(spark, base),),
+    job = ratio_job(spark, base, cfg.QUALITY_SALES, comparisons=(_checklist_comparison(spark, base, calls),),
                     shaping=Shaping(filter_to="checklist", promote="checklist", keep_original=True))
     return publish(spark, job, out_root)
 
@@ -150,31 +152,40 @@ def quality_sales_by_client(spark: SparkSession, base: str, out_root: str | None
     once, and each client's cohort is ranked and compared within itself.  The
     rows left after each stage are kept in ``stage_counts`` beside the cohorts.
     """
+    return _quality_sales_batch(spark, base).write(out_root or work_folder(spark, "cohorts"), cfg.RUN_DATE)
+
+
+def _quality_sales_batch(spark: SparkSession, base: str) -> BatchResult:
     t = Tables(spark, base)
-    jobs = [RatioJob(client, cfg.QUALITY_SALES.metric, client, cfg.QUALITY_SALES.selection,
-                     cfg.QUALITY_SALES.denominator_limit, cfg.QUALITY_SALES.site_exclude,
-                     labels=cfg.QUALITY_SALES.labels) for client, _ in cfg.COMPARED_CLIENTS]
-    # Materialised once: the cohorts and the stage counts both read it.
-    raw = materialize(batch_metric_frames(t.metric_facts, t.pay_calendar, jobs, S, E))
-    cohorts, valid, elig = select_per_job(raw, jobs, checkpoint=False)
-    # Read twice below (ids and join): materialised once instead of ranking twice.
-    cohorts = materialize(cohorts)
-    ids = cohorts.select("job", "expert_id").where(F.col("expert_id").isNotNull()).distinct()
+    jobs = [replace(cfg.QUALITY_SALES, name=client, client=client) for client, _ in cfg.COMPARED_CLIENTS]
     letters = spark.createDataFrame([(c, l, cfg.UNIT_LETTER) for c, l in cfg.COMPARED_CLIENTS],
                                     "job string, __client string, __unit string")
     scores = ck.checklist_score_all(rc.call_rollup(spark, base))
     # One row per job: the small settings table is broadcast to the per-agent scores.
     per_job = scores.join(F.broadcast(letters), (scores["Client_"] == letters["__client"])
                           & (scores["BusinessUnit_"] == letters["__unit"]), "inner").drop("__client", "__unit")
-    per_job = per_job.join(ids, ["job", "expert_id"], "left_semi")
-    joined = join_comparison(cohorts, per_job, "checklist", on=("job", "expert_id"))
-    flagged = flag_comparison(joined, "checklist", cfg.CHECKLIST_FLAG, group_cols=["job"])
-    shaped = materialize(promote_metrics(keep_flagged(flagged, "checklist"), "checklist", keep_original=True))
-    root = out_root or work_folder(spark, "cohorts")
-    write_groups_versioned(shaped, root, job_col="job", run_date=cfg.RUN_DATE)
-    stage_counts(spark, raw, valid, elig, shaped, [j.name for j in jobs]).coalesce(1).write.mode("append").parquet(
-        f"{root}/stage_counts")
-    return shaped
+    return compare_batch(run_ratio_batch(t.metric_facts, t.pay_calendar, jobs, S, E), per_job, "checklist",
+                         {j.name: cfg.CHECKLIST_FLAG for j in jobs})
+
+
+def efficient_experience_by_client(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """For every client: agents with long talk time and poor resolution, each with an example recording."""
+    return _efficient_experience_batch(spark, base).write(out_root or work_folder(spark, "cohorts"), cfg.RUN_DATE)
+
+
+def _efficient_experience_batch(spark: SparkSession, base: str) -> BatchResult:
+    t = Tables(spark, base)
+    return run_full_batch(t.metric_facts, t.pay_calendar, t.call_segments, t.call_tags, cfg.EFFICIENT_EXPERIENCE, "resolve", S, E)
+
+
+def coaching_assignment(spark: SparkSession, base: str) -> DataFrame:
+    """One coaching theme for every agent of each client: the first cohort that holds them, a catcher for all others."""
+    t = Tables(spark, base)
+    everyone = [replace(cfg.CATCHER, name=client, client=client) for client, _ in cfg.COMPARED_CLIENTS]
+    return assign_first_layer({
+        "quality": _quality_sales_batch(spark, base).cohorts,
+        "experience": _efficient_experience_batch(spark, base).cohorts,
+        "catcher": run_ratio_batch(t.metric_facts, t.pay_calendar, everyone, S, E).cohorts})
 
 
 def transfer_hangup_cohort(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
@@ -193,9 +204,10 @@ def override_review_cohort(spark: SparkSession, base: str, out_root: str | None
     return publish(spark, job, out_root)
 
 
-def checklist_cohort(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+def checklist_cohort(spark: SparkSession, base: str, out_root: str | None = None,
+                     calls: DataFrame | None = None) -> DataFrame:
     """Agents with a checklist score of at most 0.5 over at least one opportunity."""
-    job = Job("sales_checklist", lambda: rc.checklist_score(spark, base),
+    job = Job("sales_checklist", lambda: rc.checklist_score(spark, base, calls),
               Selection("calc", 0.5, "higher_is_good", "worst"), denominator_limit=10,
               labels=Labels("16", "Sales Checklist", ""))
     return publish(spark, job, out_root)
@@ -219,24 +231,20 @@ def weekly_batch(spark: SparkSession, base: str, only: str | None = None):
 
 def batch_cohorts(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """All cohorts of the weekly single-metric batch, tagged by job; each is written as a new version."""
-    root, batch = out_root or work_folder(spark, "cohorts"), weekly_batch(spark, base)
-    cohorts = materialize(batch.cohorts)
-    write_groups_versioned(cohorts, root, job_col="job", run_date=cfg.RUN_DATE)
-    batch.counts.coalesce(1).write.mode("append").parquet(f"{root}/stage_counts")
-    return cohorts
+    return weekly_batch(spark, base).write(out_root or work_folder(spark, "cohorts"), cfg.RUN_DATE)
 
 
 def batch_stage_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per batch job: status and rows after each stage."""
-    return weekly_batch(spark, base).counts
+    return weekly_batch(spark, base).counts()
 
 
 def cancel_rate_weeks_written(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """The cancellation-rate cohort for every week of the season, each week written as a new version."""
-    weeks = materialize(cancel_rate_by_week(spark, base))
-    write_groups_versioned(weeks, out_root or work_folder(spark, "cohorts"), job=cfg.CANCEL_RATE.name,
-                           run_date_col="week_end")
-    return weeks
+    weeks, root = cancel_rate_by_week(spark, base), out_root or work_folder(spark, "cohorts")
+    order = [extremeness({cfg.CANCEL_RATE.name: cfg.CANCEL_RATE.selection}, "job"), "expert_id", F.col("site").asc_nulls_first()]
+    written = write_groups_versioned(weeks, root, job=cfg.CANCEL_RATE.name, run_date_col="week_end", order=order)
+    return read_written(spark, root, written, weeks, run_date_col="week_end")
 
 
 def cancel_rate_by_week(spark: SparkSession, base: str) -> DataFrame:
@@ -332,13 +340,24 @@ def overlap_files_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 def cancel_rate_versions(spark: SparkSession, base: str) -> DataFrame:
     """Write the cancellation cohort twice (versions 1 and 2) and read every version back."""
     root = work_folder(spark, "cohorts")
-    cohort = materialize(cancel_rate_cohort(spark, base))
+    cohort = materialize(run_job(ratio_job(spark, base, cfg.CANCEL_RATE)).cohort)
     for _ in range(2):
         write_cohort_versioned(cohort, root, "cancel_rate", cfg.CANCEL_RATE.labels.cohort, cfg.RUN_DATE)
     back = read_cohort_versions(spark, root, "cancel_rate")
     return back.select(F.col("version").cast("long").alias("version"), *COHORT_COLUMNS)
 
 
+def cancel_rate_text_versions(spark: SparkSession, base: str) -> DataFrame:
+    """The same as comma-separated text for spreadsheets, with each row's place in its file."""
+    root, spec = work_folder(spark, "cohorts"), cfg.CANCEL_RATE
+    cohort = materialize(run_job(ratio_job(spark, base, spec)).cohort.select(*COHORT_COLUMNS))
+    order = [F.desc("percentile"), "expert_id", F.col("site").asc_nulls_first(), "metric"]
+    for _ in range(2):
+        write_cohort_versioned(cohort, root, spec.name, spec.labels.cohort, cfg.RUN_DATE, fmt="csv", order=order)
+    back = read_cohort_versions(spark, root, spec.name, schema=cohort.schema, fmt="csv")
+    return back.select(F.col("version").cast("long").alias("version"), "position", *COHORT_COLUMNS)
+
+
 def weekly_config_run(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Run every job of the weekly configuration and write each cohort as a new version.
 
@@ -346,22 +365,22 @@ def weekly_config_run(spark: SparkSession, base: str, out_root: str | None = Non
     that fails is reported and the others still run.
     """
     root = out_root or work_folder(spark, "weekly")
+    calls = materialize(rc.call_rollup(spark, base), "calls")  # two jobs score the same calls
     jobs = [
         ("cancel_rate", cfg.CANCEL_RATE.labels.cohort, lambda: cancel_rate_cohort(spark, base, root)),
         ("cancel_rate_enriched", cfg.CANCEL_RATE.labels.cohort, lambda: cancel_rate_enriched(spark, base, root)),
-        ("quality_sales", cfg.QUALITY_SALES.labels.cohort, lambda: quality_sales_cohort(spark, base, root)),
+        ("quality_sales", cfg.QUALITY_SALES.labels.cohort, lambda: quality_sales_cohort(spark, base, root, calls)),
         ("transfer_hangup", "41", lambda: transfer_hangup_cohort(spark, base, root)),
         ("override_review", "52", lambda: override_review_cohort(spark, base, root)),
-        ("sales_checklist", "16", lambda: checklist_cohort(spark, base, root)),
+        ("sales_checklist", "16", lambda: checklist_cohort(spark, base, root, calls)),
         ("callback_altiva_sql", "7", lambda: callback_from_sql_cohort(spark, base, root)),
     ]
     rows = []
     # The batch runs as one plan, materialised once; each job's rows become its own version.
     try:
         batch = weekly_batch(spark, base)
-        for job, cohort_id, _, version, path in write_groups_versioned(batch.cohorts, root, job_col="job",
-                                                                       run_date=cfg.RUN_DATE):
-            rows.append((job, "success", spark.read.parquet(path).count(), version, path, None))
+        for w in write_groups_versioned(batch.cohorts, root, job_col="job", run_date=cfg.RUN_DATE):
+            rows.append((w.job, "success", spark.read.parquet(w.path).count(), w.version, w.path, None))
         written = {r[0] for r in rows}
         for spec in cfg.BATCH_JOBS:
             if spec.name not in written and spec.name not in batch.failed:

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as _dt
 
 from cohortlens.operators.selection import Selection
-from cohortlens.plans.jobs import Labels, RatioJob
+from cohortlens.plans.jobs import FullJob, Labels, RatioJob
+from cohortlens.plans.lookups import RecordingScope
 
 # Reporting window: Friday minus 14 days to Friday, both included.
 WINDOW_START = _dt.date(2026, 3, 6)
 WINDOW_END = _dt.date(2026, 3, 20)
 RUN_DATE = _dt.date(2026, 3, 21)
+SEASON_START, SEASON_END = _dt.date(2026, 1, 2), _dt.date(2026, 7, 2)
 
 PRIMARY_CLIENT = "PSS-Vantora"
 # Training sites are excluded from every cohort: any site containing 'trn', any case.
@@ -52,6 +54,16 @@ CHECKLIST_FLAG = Selection("calc", 0.6, "higher_is_good", "worst", denominator_l
 # Clients of the compared sales batch and the checklist client letter of each.
 COMPARED_CLIENTS = [("PSS-Vantora", "V"), ("Altiva", "A"), ("Meridio Care", "M"), ("Kestrel", "K")]
 
+# Long talk time that doesn't resolve the customer's issue, with a long call as an example.
+EFFICIENT_EXPERIENCE = [
+    FullJob(RatioJob(client, "talk time", client, Selection("percentile", 0.5, "lower_is_good", "worst"), 10, TRAINING_SITES,
+                     labels=Labels("12", "Efficient Experience")),
+            "resolution rate", Selection("percentile", 0.5, "higher_is_good", "worst"), RecordingScope(calls_of, CALL_UNIT, 1500))
+    for client, calls_of in [("PSS-Vantora", "Vantora"), ("Altiva", "Altiva"), ("Meridio Care", "Meridio"), ("Kestrel", "Kestrel Home")]]
+# Everyone with enough calls, for agents whom no other cohort holds.
+CATCHER = RatioJob("catcher", "talk time", PRIMARY_CLIENT, Selection("calc", float("-inf"), "higher_is_good", "best", None),
+                   10, TRAINING_SITES, labels=QUALITY_SALES.labels)
+
 # Weekly backfill span: weeks end on each Friday from the first to the last.
 BACKFILL_FIRST_FRIDAY = _dt.date(2026, 1, 16)
 BACKFILL_LAST_FRIDAY = _dt.date(2026, 7, 3)

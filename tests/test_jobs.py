@@ -121,7 +121,7 @@ def test_batch_equals_separate_runs(spark):
         got = sorted((r.expert_id, r.site, r.calc) for r in res.cohorts.where(F.col("job") == j.name).collect())
         exp = sorted((r.expert_id, r.site, r.calc) for r in sep.collect())
         assert got == exp and got
-    counts = {r.job: r for r in res.counts.collect()}
+    counts = {r.job: r for r in res.counts().collect()}
     assert counts["talk"].rows_raw == 12 and counts["talk"].rows_eligible == 9
 
 
@@ -130,7 +130,7 @@ def test_batch_reports_failed_job_and_runs_others(spark):
     jobs = [RatioJob("ok", "talk time", "C1", Selection("percentile", 0.5, "lower_is_good", "worst")),
             RatioJob("bad", "talk time", "C1", Selection("percentile", 0.5, "sideways", "worst"))]
     res = run_ratio_batch(facts, None, jobs, dt.date(2026, 3, 1), dt.date(2026, 3, 14))
-    status = {r.job: r.status for r in res.counts.collect()}
+    status = {r.job: r.status for r in res.counts().collect()}
     assert status == {"ok": "success", "bad": "failed"}
     assert res.cohorts.count() > 0
 
@@ -233,7 +233,7 @@ def test_batch_applies_each_jobs_own_rules(spark):
     base = apply_validity(ratio_metric(facts, None, "talk time", "C1", s, e), 1)
     exp_ruled = sorted(r.expert_id for r in select_tail(apply_column_rules(base, list(rules)), jobs[0].selection).collect())
     assert got["ruled"] == exp_ruled and len(got["open"]) == 12 and len(exp_ruled) == 3
-    counts = {r.job: r.rows_eligible for r in res.counts.collect()}
+    counts = {r.job: r.rows_eligible for r in res.counts().collect()}
     assert counts == {"ruled": 3, "open": 12}
 
 
