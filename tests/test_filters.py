@@ -1,81 +1,75 @@
-import pytest
-
-from cohortlens.operators.filters import apply_column_rules, apply_eligibility, apply_validity, exclude_sites, keep_flagged
-
-BASE = [(1, "A", 10, 5, 0.1, 2500), (2, "TRN_site", 20, 5, 0.2, 3000), (3, "b", 30, 0, 0.3, 100),
-        (4, "c_trn", 40, 100, 0.9, 2500)]
-SCHEMA = "expert_id long, site string, num long, den long, calc double, talk_time_seconds long"
-
-
-@pytest.fixture()
-def base(spark):
-    return spark.createDataFrame(BASE, SCHEMA)
-
+"""Filters against the same rules in plain Python, on made-up agents with every odd value."""
 
-def _ids(df):
-    return sorted(r.expert_id for r in df.collect())
+import operator
+import random
+import re
 
+import pytest
 
-def test_denominator_limit(base):
-    assert _ids(apply_validity(base, 5)) == [1, 2, 4]
-
-
-def test_fractional_limit_is_cut_to_integer(base):
-    assert _ids(apply_validity(base, 5.9)) == [1, 2, 4]
-
+from cohortlens.operators.filters import apply_column_rules, apply_eligibility, apply_validity, exclude_sites, keep_flagged
 
-def test_denominator_limit_needs_column(base):
-    with pytest.raises(KeyError):
-        apply_validity(base.drop("den"), 5)
+SITES = [None, "", "Porto", "Porto TRN", "trnava", "Cebu-2", "cebu 3", "None", "Łódź", "łódź b"]
+CALLS = [None, 0.0, 0.5, 6.0, 6.99, 7.0, 31.0]
 
 
-def test_no_limit_is_noop(base):
-    assert _ids(apply_validity(base, None)) == [1, 2, 3, 4]
+@pytest.fixture(scope="module")
+def agents():
+    r = random.Random(31)
+    return [(f"ag-{i:03}", r.choice(SITES), r.choice(CALLS), r.choice([None, -2, 0, 3, 8])) for i in range(120)]
 
 
-def test_site_exclusion_ignores_case(base):
-    assert _ids(exclude_sites(base, ["trn"])) == [1, 3]
+@pytest.fixture(scope="module")
+def frame(spark, agents):
+    return spark.createDataFrame(agents, "expert_id string, site string, den double, streak int")
 
 
-def test_column_rule_ge(base):
-    assert _ids(apply_column_rules(base, [{"column": "talk_time_seconds", "op": ">=", "value": 2000}])) == [1, 2, 4]
+def kept(df):
+    return [r.expert_id for r in df.orderBy("expert_id").collect()]
 
 
-def test_blank_settings_change_nothing(base):
-    assert _ids(apply_eligibility(base, None, None)) == [1, 2, 3, 4]
+@pytest.mark.parametrize("limit", [None, 0, 1, 6, 6.99, 7, "7"])
+def test_validity_cuts_the_limit_to_a_whole_number(frame, agents, limit):
+    want = [a for a, _, calls, _ in agents if limit is None or calls is not None and calls >= int(float(limit))]
+    assert kept(apply_validity(frame, limit if limit != "7" else 7.2)) == want
 
 
-def test_site_patterns_are_regex_and_null_never_matches(spark):
-    df = spark.createDataFrame([(1, None), (2, "tXn"), (3, "keep")], "expert_id long, site string")
-    assert _ids(exclude_sites(df, ["non", "t.n"])) == [1, 3]
+def test_validity_names_the_missing_column(frame):
+    with pytest.raises(KeyError, match="calls_taken"):
+        apply_validity(frame, 3, den_col="calls_taken")
 
 
-def test_unicode_case_folding(spark):
-    df = spark.createDataFrame([(1, "ÄRN"), (2, "x")], "expert_id long, site string")
-    assert _ids(exclude_sites(df, ["ärn"])) == [2]
+@pytest.mark.parametrize("patterns", [[], ["porto"], ["TRN"], ["none"], ["^cebu.\\d$", "ŁÓDŹ$"], ["."]])
+def test_sites_are_excluded_by_expression_in_any_case_but_never_when_null(frame, agents, patterns):
+    want = [a for a, site, *_ in agents if site is None or not any(re.search(p, site, re.I) for p in patterns)]
+    assert kept(exclude_sites(frame, patterns)) == want
 
 
-def test_not_equal_keeps_null(spark):
-    df = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "expert_id long, site string")
-    assert _ids(apply_column_rules(df, [{"column": "site", "op": "!=", "value": "a"}])) == [2, 3]
+@pytest.mark.parametrize("symbol, compare", [("==", operator.eq), ("!=", operator.ne), (">", operator.gt), (">=", operator.ge),
+                                             ("<", operator.lt), ("<=", operator.le)])
+def test_only_unequal_keeps_nulls(frame, agents, symbol, compare):
+    want = [a for a, *_, streak in agents if (symbol == "!=" if streak is None else compare(streak, 3))]
+    assert kept(apply_column_rules(frame, [{"column": "streak", "op": symbol, "value": 3}])) == want
 
 
-def test_other_operators_drop_null(spark):
-    df = spark.createDataFrame([(1, "a"), (2, None)], "expert_id long, site string")
-    assert _ids(apply_column_rules(df, [{"column": "site", "op": "==", "value": "a"}])) == [1]
+def test_eligibility_applies_sites_and_all_rules(frame, agents):
+    rules = [{"column": "streak", "op": ">", "value": -1}, {"column": "site", "op": "!=", "value": "Cebu-2"}]
+    want = [a for a, site, _, streak in agents if "porto" not in (site or "").lower() and site != "Cebu-2" and (streak or 0) > -1
+            and streak is not None]
+    assert kept(apply_eligibility(frame, ["porto"], rules)) == want
+    assert kept(apply_eligibility(frame, None, None)) == kept(apply_eligibility(frame, [], [])) == [a for a, *_ in agents]
 
 
 @pytest.mark.parametrize("rule, exc", [
-    ({"column": "nope", "op": "==", "value": 1}, KeyError),
-    ({"column": "site", "op": "~", "value": 1}, ValueError),
-    ({"op": "==", "value": 1}, ValueError),
-    ("site == 1", ValueError),
+    ({"column": "shift", "op": "<", "value": 4}, KeyError),
+    ({"column": "streak", "op": "like", "value": 4}, ValueError),
+    ({"value": 4, "op": "<"}, ValueError),
+    (("streak", "<", 4), ValueError),
 ])
-def test_bad_rules_fail_before_running(base, rule, exc):
+def test_bad_rules_fail_before_running(frame, rule, exc):
     with pytest.raises(exc):
-        apply_column_rules(base, [rule])
+        apply_column_rules(frame, [rule])
 
 
-def test_keep_flagged_needs_flag_column(base):
+def test_keep_flagged_needs_its_comparison(frame):
     with pytest.raises(KeyError):
-        keep_flagged(base, "callback")
+        keep_flagged(frame, "upsell")

@@ -9,29 +9,42 @@ from cohortlens.plans.jobs import (Comparison, Enrichment, Job, Labels, RatioJob
                                    run_ratio_batch, weekly_cohorts, weekly_metric_frames)
 from cohortlens.operators.compare import restrict_to_ids
 
-PRIMARY = [(1, "a", 10, 5, 0.1), (2, "b", 20, 5, 0.2), (3, "c", 30, 0, 0.3), (4, "d", 40, 100, 0.9)]
+# Made-up weekly upsell rates of seven agents; the ones at Riga have few calls.
+PRIMARY = [(101, "Riga", 3, 2, 1.5), (102, "Riga", 0, 1, 0.0), (205, "Faro", 12, 48, 0.25), (206, "Faro", 9, 60, 0.15),
+           (207, "Faro", 33, 44, 0.75), (310, None, 21, 42, 0.5), (311, "Oulu", 5, 50, 0.1)]
 PSCHEMA = "expert_id long, site string, num long, den long, calc double"
 
 
-def test_job_with_blank_sections_keeps_all_rows(spark):
-    df = spark.createDataFrame([(1, "a", 1, 1, 0.1), (2, "b", 1, 1, 0.2)], PSCHEMA)
-    job = Job("blank", lambda: df, Selection("percentile", 0.0, "higher_is_good", "best"))
-    assert sorted(r.expert_id for r in run_job(job).cohort.collect()) == [1, 2]
+def test_job_without_optional_settings_only_selects(spark):
+    df = spark.createDataFrame(PRIMARY, PSCHEMA)
+    result = run_job(Job("plain", lambda: df, Selection("calc", 0.3, "higher_is_good", "worst")))
+    assert sorted(r.expert_id for r in result.cohort.collect()) == [102, 205, 206, 311]
+    assert {(r.cohort, r.coaching_override, r.recording_link) for r in result.cohort.collect()} == {("", "", "")}
+    assert result.counts().first()[2:] == (7, 7, 7, 4)
 
 
-def test_compare_flag_filter_promote(spark):
+@pytest.mark.parametrize("keep", [True, False])
+def test_second_metric_flags_filters_and_takes_over(spark, keep):
     primary = spark.createDataFrame(PRIMARY, PSCHEMA)
-    comp = spark.createDataFrame([(1, 1, 1, 0.2), (2, 1, 1, 0.8), (3, 1, 1, 0.1), (4, 1, 1, 0.6)],
-                                 "expert_id long, num long, den long, calc double")
-    job = Job("shaping", lambda: primary, Selection("percentile", 0.0, "higher_is_good", "best"),
-              denominator_limit=1,
-              comparisons=(Comparison("cancellation_rate", lambda ids: restrict_to_ids(comp, ids),
-                                      Selection("calc", 0.5, "lower_is_good", "worst")),),
-              shaping=Shaping("cancellation_rate", "cancellation_rate", keep_original=False))
+    # Made-up complaint rates; 207 has none, 999 is no agent of the cohort.
+    complaints = spark.createDataFrame([(205, 8, 40, 0.2), (206, 30, 50, 0.6), (310, 14, 40, 0.35), (311, 2, 50, 0.04), (999, 9, 9, 1.0)],
+                                       "expert_id long, num long, den long, calc double")
+    asked = []
+
+    def metric(ids):
+        asked.append(sorted(r.expert_id for r in ids.collect()))
+        return restrict_to_ids(complaints, ids)
+
+    job = Job("loud", lambda: primary, Selection("calc", 0.12, "higher_is_good", "best"), denominator_limit=40,
+              comparisons=(Comparison("complaints", metric, Selection("percentile", 0.6, "lower_is_good", "worst")),),
+              shaping=Shaping("complaints", "complaints", keep_original=keep))
     out = run_job(job).cohort
-    got = sorted((r.expert_id, r.calc) for r in out.collect())
-    assert got == [(2, 0.8), (4, 0.6)]
-    assert "primary__calc" not in out.columns
+    assert asked == [[205, 206, 207, 310]]
+    # Percentiles 1/3, 1 and 2/3 among the three agents with complaints.
+    assert sorted((r.expert_id, r.num, r.den, r.calc) for r in out.collect()) == [(206, 30, 50, 0.6), (310, 14, 40, 0.35)]
+    assert ("primary__calc" in out.columns) == keep
+    if keep:
+        assert {r.expert_id: r.primary__calc for r in out.collect()} == {206: 0.15, 310: 0.5}
 
 
 def test_flag_is_per_agent_after_join(spark):
@@ -60,12 +73,12 @@ def test_empty_cohort_keeps_full_schema(spark):
 
 def test_enrichment_replaces_link_and_null_for_missing(spark):
     primary = spark.createDataFrame(PRIMARY, PSCHEMA)
-    lookup = spark.createDataFrame([(1, "https://rec/1")], "expert_id long, recording_link string")
+    lookup = spark.createDataFrame([(310, "https://rec/310")], "expert_id long, recording_link string")
     job = Job("enr", lambda: primary, Selection("calc", 0.0, "higher_is_good", "best"),
               labels=Labels("9", "theme", "https://const"),
               enrichments=(Enrichment("rec", lambda ids: lookup),))
     got = {r.expert_id: r.recording_link for r in run_job(job).cohort.collect()}
-    assert got[1] == "https://rec/1" and got[2] is None
+    assert got[310] == "https://rec/310" and got[205] is None
 
 
 def test_promote_requires_columns(spark):

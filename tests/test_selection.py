@@ -6,7 +6,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from cohortlens.operators.approx import approx_percentile
-from cohortlens.operators.selection import Selection, average_percentile, select_tail, sort_extreme_first
+from cohortlens.operators.selection import (Selection, average_percentile, extremeness, select_tail, select_tail_by_group,
+                                            sort_extreme_first)
 
 
 def frame(spark, calcs, dens=None):
@@ -19,19 +20,26 @@ def pct_by_id(df):
     return {r.expert_id: r.percentile for r in df.collect()}
 
 
-def test_worst_by_value_lower_is_good(spark):
-    out = select_tail(frame(spark, [0.1, 0.6, 0.4]), Selection("calc", 0.5, "lower_is_good", "worst"))
-    assert [r.expert_id for r in out.collect()] == [2]
-
-
-def test_worst_by_value_higher_is_good(spark):
-    out = select_tail(frame(spark, [0.1, 0.6, 0.4]), Selection("calc", 0.25, "higher_is_good", "worst"))
-    assert [r.expert_id for r in out.collect()] == [1]
-
-
-def test_best_by_percentile_includes_bound(spark):
-    out = select_tail(frame(spark, [10.0, 20.0, 30.0, 40.0], [1] * 4), Selection("percentile", 0.75, "higher_is_good", "best"))
-    assert sorted(r.expert_id for r in out.collect()) == [3, 4]
+@pytest.mark.parametrize("target", ["calc", "percentile"])
+@pytest.mark.parametrize("direction, side, upper", [
+    ("lower_is_good", "worst", True), ("lower_is_good", "best", False),
+    ("HIGHER_is_good", "Worst", False), ("higher_is_good", "best", True)])
+def test_each_tail_holds_its_bound(spark, target, direction, side, upper):
+    calcs = [0.875, 0.25, 1.5, 0.0, 0.625, 0.375, 1.25, 0.125]  # made-up ratios without ties
+    bound = {"calc": 0.375, "percentile": 0.5}[target]  # both name the fourth smallest
+    got = select_tail(frame(spark, calcs), Selection(target, bound, direction, side)).collect()
+    assert sorted(r.calc for r in got) == [c for c in sorted(calcs) if (c >= 0.375 if upper else c <= 0.375)]
+
+
+def test_every_group_is_cut_by_its_own_selection(spark):
+    rows = [(g, float(v), 5) for g, values in {"hold": range(10), "sales": range(0, 20, 5), "spare": [1]}.items() for v in values]
+    df = spark.createDataFrame([*rows, ("hold", 99.0, 0)], "job string, calc double, den int")
+    picks = {"hold": Selection("percentile", 0.8, "lower_is_good", "worst"), "sales": Selection("calc", 5, "higher_is_good", "worst")}
+    got = select_tail_by_group(df, picks, "job")
+    assert sorted((r.job, r.calc, r.percentile) for r in got.collect()) == [
+        ("hold", 7.0, 0.8), ("hold", 8.0, 0.9), ("hold", 9.0, 1.0), ("sales", 0.0, None), ("sales", 5.0, None)]
+    assert [(r.job, r.calc) for r in got.orderBy("job", extremeness(picks, "job")).collect()] == [
+        ("hold", 9.0), ("hold", 8.0), ("hold", 7.0), ("sales", 0.0), ("sales", 5.0)]
 
 
 def test_average_ties_and_nulls(spark):
