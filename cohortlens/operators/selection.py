@@ -137,6 +137,11 @@ class Selection:
         upper = (s.side == "best") == (s.direction == "higher_is_good")
         return value >= F.lit(limit) if upper else value <= F.lit(limit)
 
+    def extremeness(self, calc_col: str = "calc", percentile_col: str = "percentile") -> Column:
+        """A sort value for a selected cohort, smallest for its most extreme row."""
+        value = F.col(percentile_col if self.normalized().target == "percentile" else calc_col).cast("double")
+        return -value if self.descending() else value
+
     def descending(self) -> bool:
         """Whether the most extreme row has the largest value."""
         s = self.normalized()
@@ -156,10 +161,7 @@ def case_of(key: Column, values: Mapping[str, Column], default: Column) -> Colum
 def extremeness(selections: Mapping[str, Selection], group_col: str, calc_col: str = "calc",
                 percentile_col: str = "percentile") -> Column:
     """A sort value for cohorts of several groups: smallest for the most extreme row of each."""
-    values = {}
-    for name, s in selections.items():
-        v = F.col(percentile_col if s.normalized().target == "percentile" else calc_col).cast("double")
-        values[name] = -v if s.descending() else v
+    values = {name: s.extremeness(calc_col, percentile_col) for name, s in selections.items()}
     return case_of(F.col(group_col), values, F.lit(None).cast("double")).asc_nulls_last()
 
 

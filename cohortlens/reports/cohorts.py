@@ -14,7 +14,7 @@ from cohortlens.operators.compare import distinct_ids, prefix_columns, promote_m
 from cohortlens.operators.filters import exclude_sites, keep_flagged
 from cohortlens.operators.overlap import (compare_cohorts, membership_summary, pairwise_long, period_churn,
                                          presence_matrix, tag_cohorts)
-from cohortlens.operators.selection import Selection, extremeness, sort_extreme_first
+from cohortlens.operators.selection import Selection, sort_extreme_first
 from cohortlens.plans import checklist as ck
 from cohortlens.plans.jobs import (BatchResult, Comparison, Enrichment, Job, Labels, RatioJob, Shaping, compare_batch, fridays,
                                    run_full_batch, run_job, run_ratio_batch, weekly_cohorts)
@@ -242,7 +242,7 @@ def batch_stage_counts(spark: SparkSession, base: str) -> DataFrame:
 def cancel_rate_weeks_written(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """The cancellation-rate cohort for every week of the season, each week written as a new version."""
     weeks, root = cancel_rate_by_week(spark, base), out_root or work_folder(spark, "cohorts")
-    order = [extremeness({cfg.CANCEL_RATE.name: cfg.CANCEL_RATE.selection}, "job"), "expert_id", F.col("site").asc_nulls_first()]
+    order = [cfg.CANCEL_RATE.selection.extremeness(), F.col("expert_id"), F.col("site").asc_nulls_first()]
     written = write_groups_versioned(weeks, root, job=cfg.CANCEL_RATE.name, run_date_col="week_end", order=order)
     return read_written(spark, root, written, weeks, run_date_col="week_end")
 
