@@ -31,7 +31,6 @@ _LOWER = np.frombuffer(bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _GAP = _BREAK | np.isin(np.arange(256), list(b" \t"))
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_COUNTED = "lang string, phrase string, a long"
 
 
 def split_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -91,71 +90,90 @@ def _phrase_hash(phrase: bytes, lang: str) -> int:
     return int(found[0])
 
 
-def _by_language(batches: Iterator[pa.RecordBatch], batch_bytes: int) -> Iterator[tuple[str, list[bytes]]]:
-    for batch in pieces(batches, batch_bytes):
-        for lang in pc.unique(batch.column("lang")).to_pylist():
-            yield lang, utf8(batch.filter(pc.equal(batch.column("lang"), lang)))
+def _numbered(docs: DataFrame, batch_bytes: int) -> DataFrame:
+    """The texts as numbers of words, so that later turns needn't read them again.
 
-
-def _counted(lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(phrases), pa.string()), phrases.cast(pa.large_string()).cast(pa.string()), pa.array(counts, pa.int64())],
-        names=["lang", "phrase", "a"])
-
-
-def _count_words(docs: DataFrame, batch_bytes: int) -> DataFrame:
+    Each row holds some texts of one language: its ``words``, how often each
+    occurs, and ``codes``: all words in a row by their place in ``words``, counted
+    from 1, with a 0 between pieces.  The bytes of the 32-bit codes are stored by
+    significance, which leaves long runs of zeros to compress.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, texts in _by_language(batches, batch_bytes):
-            words, _ = split_words(texts)
-            yield _counted(lang, words.dictionary, np.bincount(np.asarray(words.indices), minlength=len(words.dictionary)))
-
-    return docs.mapInArrow(run, _COUNTED).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
-
-
-def _count_phrases(docs: DataFrame, size: int, shorter: BitTable, ends: BitTable, done: BitTable | None,
-                   batch_bytes: int) -> DataFrame:
-    """Phrases of ``size`` words that begin or end with a word in ``ends``, none in ``done``.
+        for batch in pieces(batches, batch_bytes):
+            for lang in pc.unique(batch.column("lang")).to_pylist():
+                words, piece = split_words(utf8(batch.filter(pc.equal(batch.column("lang"), lang))))
+                ids = np.asarray(words.indices)
+                counts = np.bincount(ids, minlength=len(words.dictionary))
+                order = np.argsort(-counts, kind="stable")
+                codes = np.empty(len(order), dtype="<u4")
+                codes[order] = np.arange(1, len(order) + 1)
+                codes = np.insert(codes[ids], np.flatnonzero(np.diff(piece)) + 1, 0)
+                known = words.dictionary.take(pa.array(order)).cast(pa.large_string()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang], pa.string()), pa.ListArray.from_arrays(pa.array([0, len(known)], pa.int32()), known),
+                     pa.array([counts[order]], pa.list_(pa.int64())),
+                     pa.array([codes.view(np.uint8).reshape(-1, 4).T.tobytes()], pa.binary())],
+                    names=["lang", "words", "counts", "codes"])
+
+    return materialize(docs.mapInArrow(run, "lang string, words array<string>, counts array<long>, codes binary"), "numbered-words")
+
+
+def _phrases_in(lang: str, known: pa.Array, codes: np.ndarray, size: int, shorter: BitTable, ends: BitTable,
+                done: BitTable | None) -> tuple[pa.Array, np.ndarray]:
+    """Phrases of ``size`` words that begin or end with a word in ``ends``, none in ``done``, and how often each occurs.
 
     Where the phrase less its last or first word still has such an end, it must be in ``shorter``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((shorter, ends, done))  # of a fixed size
+    inside = codes != 0
+    piece, ids = np.cumsum(~inside, dtype=np.int32)[inside], codes[inside].astype(np.int32) - 1
+    count = len(ids) - size + 1
+    if count < 1:
+        return pa.array([], pa.string()), np.zeros(0, np.int64)
+    hashes = _word_hashes(known.cast(pa.binary()).to_pylist(), lang)
+    chosen = ends.has(hashes)[ids]
+    first, last = chosen[:count], chosen[size - 1:]
+    fits = (piece[:count] == piece[size - 1:]) & (first | last)
+    if done:
+        old = done.has(hashes)[ids]
+        fits &= ~(old[:count] | old[size - 1:])
+    if size == 2:
+        frequent = shorter.has(hashes)[ids]
+        fits &= frequent[:-1] & frequent[1:]
+    else:
+        row = hashes[ids]
+        part = row[:count + 1]
+        for k in range(1, size - 1):
+            part = _longer(part, row[k:k + count + 1])
+        frequent = shorter.has(part)
+        fits &= (frequent[:-1] | ~first) & (frequent[1:] | ~last)
+    at = np.flatnonzero(fits)
+    key = ids[at].astype(np.int64)
+    for k in range(1, size):
+        if k > 1:  # number the phrases so far, so that they leave room for the next word
+            key = np.unique(key, return_inverse=True)[1]
+        key = key * len(known) + ids[at + k]
+    _, where, counts = np.unique(key, return_index=True, return_counts=True)
+    parts = [known.take(pa.array(ids[at[where] + k])) for k in range(size)]
+    return pc.binary_join_element_wise(*parts, pa.scalar(" ")), counts
+
+
+def _count_phrases(numbered: DataFrame, size: int, shorter: BitTable, ends: BitTable, done: BitTable | None) -> DataFrame:
+    """``_phrases_in`` all texts, added up."""
+    shared = numbered.sparkSession.sparkContext.broadcast((shorter, ends, done))  # of a fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shorter, ends, done = shared.value
-        for lang, texts in _by_language(batches, batch_bytes):
-            words, piece = split_words(texts)
-            ids, known = np.asarray(words.indices), words.dictionary
-            count = len(ids) - size + 1
-            if count < 1:
-                continue
-            hashes = _word_hashes(known.to_pylist(), lang)
-            chosen = ends.has(hashes)[ids]
-            first, last = chosen[:count], chosen[size - 1:]
-            fits = (piece[:count] == piece[size - 1:]) & (first | last)
-            if done:
-                old = done.has(hashes)[ids]
-                fits &= ~(old[:count] | old[size - 1:])
-            if size == 2:
-                frequent = shorter.has(hashes)[ids]
-                fits &= frequent[:-1] & frequent[1:]
-            else:
-                row = hashes[ids]
-                part = row[:count + 1]
-                for k in range(1, size - 1):
-                    part = _longer(part, row[k:k + count + 1])
-                frequent = shorter.has(part)
-                fits &= (frequent[:-1] | ~first) & (frequent[1:] | ~last)
-            at = np.flatnonzero(fits)
-            key = ids[at].astype(np.int64)
-            for k in range(1, size):
-                if k > 1:  # number the phrases so far, so that they leave room for the next word
-                    key = np.unique(key, return_inverse=True)[1]
-                key = key * len(known) + ids[at + k]
-            _, where, counts = np.unique(key, return_index=True, return_counts=True)
-            parts = [known.take(pa.array(ids[at[where] + k])) for k in range(size)]
-            yield _counted(lang, pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())), counts)
-
-    return docs.mapInArrow(run, _COUNTED).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+        for batch in batches:
+            for i in range(batch.num_rows):
+                lang = batch.column("lang")[i].as_py()
+                codes = np.frombuffer(batch.column("codes")[i].as_buffer(), np.uint8).reshape(4, -1)
+                phrases, counts = _phrases_in(lang, batch.column("words")[i].values,
+                                              np.ascontiguousarray(codes.T).view("<u4").ravel(), size, *shared.value)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(counts, pa.int64())], names=["lang", "phrase", "a"])
+                pa.default_memory_pool().release_unused()
+
+    return (numbered.select("lang", "words", "codes").mapInArrow(run, "lang string, phrase string, a long")
+            .groupBy("lang", "phrase").agg(F.sum("a").alias("a")))
 
 
 def _scored(counts: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -183,20 +201,8 @@ def _scored(counts: DataFrame, sizes: DataFrame) -> DataFrame:
         "lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
-def _first_turn(words: DataFrame, least: int, share: float) -> DataFrame:
-    """``lang``, ``n`` and ``most``: up to which frequency its rarest frequent words make up ``share`` of all."""
-    doubling = F.when(F.col("a") >= least, F.floor(F.log2("a")).cast("int")).otherwise(-1)
-    lang = Window.partitionBy("lang")  # one row for each doubling of the frequency
-    up_to = lang.orderBy("doubling").rowsBetween(Window.unboundedPreceding, 0)
-    return (words.groupBy("lang", doubling.alias("doubling")).agg(F.sum("a").alias("held"))
-            .withColumn("n", F.sum("held").over(lang))
-            .withColumn("seen", F.sum(F.when(F.col("doubling") >= 0, F.col("held")).otherwise(0)).over(up_to))
-            .groupBy("lang", "n").agg(F.max(F.when(F.col("seen") <= share * F.col("n"), F.col("doubling"))).alias("doubling"))
-            .select("lang", "n", F.expr(f"shiftleft(2L, greatest(doubling, {least.bit_length() - 1})) - 1").alias("most")))
-
-
 def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 5, least: int = 100,
-                 top: int = 2000, first_share: float = 0.05, bits: int = 26, batch_bytes: int = 8 << 20) -> DataFrame:
+                 top: int = 2000, first_turn: int = 16, bits: int = 26, batch_bytes: int = 4 << 20) -> DataFrame:
     """The ``top`` phrases of 2 to ``longest`` words of each language that occur ``least`` times or more.
 
     Returns ``lang``, ``rank`` (from 1), ``phrase``, ``a`` (its occurrences), ``l``
@@ -210,19 +216,22 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     Every row counts, repeated ones too.  No phrases, or an empty table, give an
     empty result.
 
-    ``first_share`` says how many of all words are looked at in the first turn and
-    ``bits`` how large the tables of frequent phrases are.  Both change the time it
-    takes, never the result.
+    The first turn looks at words that occur up to ``first_turn`` times ``least``
+    times; ``bits`` is the size of the tables of frequent phrases.  Both change the
+    time it takes, never the result.
     """
     docs = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    words = materialize(_count_words(docs, batch_bytes), "words")
-    frequent = words.where(F.col("a") >= least)
-    sizes = materialize(_first_turn(words, least, first_share), "languages")
+    texts = _numbered(docs, batch_bytes)
+    frequent = materialize(texts.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
+                           .groupBy("lang", F.col("w.words").alias("phrase")).agg(F.sum("w.counts").alias("a"))
+                           .where(F.col("a") >= least), "words")
+    sizes = texts.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda n, c: n + c)).alias("n"))
+    sizes = materialize(sizes.withColumn("most", F.lit(first_turn * least).cast("long")), "languages")
     by_size, done, table = {1: frequent}, None, bit_table(frequent, bits)
     while True:
         ends, shorter = bit_table(frequent.join(sizes, "lang").where("a <= most"), bits), table
         for size in range(2, longest + 1):
-            found = materialize(_count_phrases(docs, size, shorter, ends, done, batch_bytes).where(F.col("a") >= least), "phrases")
+            found = materialize(_count_phrases(texts, size, shorter, ends, done).where(F.col("a") >= least), "phrases")
             by_size[size] = by_size[size].unionByName(found) if size in by_size else found
             shorter = bit_table(by_size[size], bits)
         counts = functools.reduce(DataFrame.unionByName, by_size.values())
@@ -236,5 +245,5 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         open_langs = materialize(frequent.join(needed, "lang").where("a > most and a <= reach").select("lang").distinct(), "open-languages")
         if open_langs.isEmpty():
             return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
-        docs, done = docs.join(open_langs, "lang", "left_semi"), ends
+        texts, done = texts.join(open_langs, "lang", "left_semi"), ends
         sizes = materialize(needed.select("lang", "n", F.greatest("most", "reach").alias("most")), "languages")

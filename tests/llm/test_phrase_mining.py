@@ -45,11 +45,11 @@ def brute_force(rows, least, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("top, share, bits", [(2000, 0.05, 20), (12, 0.2, 20), (5, 0.01, 8)])
-def test_phrases(spark, top, share, bits):
+@pytest.mark.parametrize("top, turn, bits", [(2000, 4, 20), (12, 16, 20), (5, 2, 8)])
+def test_phrases(spark, top, turn, bits):
     rows = texts()
     docs = spark.createDataFrame([(*row, 1) for row in rows], "text string, lang string, phrase int").repartition(3)
-    got = mine_phrases(docs, least=10, top=top, first_share=share, bits=bits, batch_bytes=5000).collect()
+    got = mine_phrases(docs, least=10, top=top, first_turn=turn, bits=bits, batch_bytes=5000).collect()
     assert sorted(map(tuple, got)) == brute_force(rows, 10, top)
 
 
