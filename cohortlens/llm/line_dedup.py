@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.session import materialize
-
 _HIDDEN = r"(?is)<!--.*?-->|<(script|style|noscript)\b.*?</\1\s*>"
 _BREAK = (r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|"
           r"main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>")
@@ -38,9 +36,9 @@ def drop_boilerplate_lines(pages: DataFrame, id_col: str = "page_id", url_col: s
     drop are few for each site: their shares add up to the lines of a page.  Each
     site's list is repeated ``parts`` times, and its pages meet it in as many groups.
     """
-    # Written once: parsing a page costs more than reading its lines again.
-    rows = materialize(pages.select(F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"),
-                        F.coalesce(page_lines(F.col(html_col)), F.array().cast("array<string>")).alias("lines")), "page-lines")
+    # Parsed twice: writing the lines for the second reading would take more disk than it saves time.
+    rows = pages.select(F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"),
+                        F.coalesce(page_lines(F.col(html_col)), F.array().cast("array<string>")).alias("lines"))
     sites = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     common = (rows.where("host is not null").select("host", F.xxhash64("lines").alias("page"),
                                                   F.explode(F.array_distinct("lines")).alias("line"))
