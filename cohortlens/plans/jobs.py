@@ -378,10 +378,11 @@ def fridays(first: _dt.date, last: _dt.date) -> list[_dt.date]:
     return out
 
 
-def weekly_metric_frames(facts: DataFrame, calendar: DataFrame | None, metric: str, client: str,
+def weekly_metric_frames(facts: DataFrame, calendar: DataFrame | None, metric: str | None, client: str | None,
                          first_friday: _dt.date, last_friday: _dt.date, days_back: int = 14) -> DataFrame:
     """The ratio metric for every week ending on a Friday, tagged ``week_end``.
 
+    Without ``metric`` or ``client``, the frames of all of them.
     A week ending on Friday F covers F - ``days_back`` .. F, so windows overlap.
     Facts are first added up per agent and day; only these sums are sent to the
     (at most ``days_back // 7 + 1``) weeks that hold the day.

@@ -11,6 +11,7 @@ from cohortlens.functions.text import agent_day_key, digits_to_int, leading_char
 from cohortlens.functions.time import (elapsed_seconds, iso_instant, local_wall_clock, shift_hours,
                                        utc_wall_clock, wall_clock_micros)
 from cohortlens.operators.compare import distinct_ids
+from cohortlens.plans import agents
 from cohortlens.plans import checklist as ck
 from cohortlens.plans import overrides as ov
 from cohortlens.plans import transfers as tr
@@ -103,12 +104,20 @@ def call_rollup(spark: SparkSession, base: str) -> DataFrame:
                                        t.behavior_events, t.sales_funnel, S, E)
 
 
+def _season_calls(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return ck.merged_calls(*ck.legs_from_sources(t.call_segments, t.outbound_links, t.routing_dim, t.call_tags, t.behavior_events,
+                                                 t.sales_funnel, cfg.SEASON_START, cfg.SEASON_END))
+
+
 def behavior_lift(spark: SparkSession, base: str) -> DataFrame:
     """Sale rate of calls with and without each checklist behaviour over the whole season, per client and unit."""
-    t = Tables(spark, base)
-    legs = ck.legs_from_sources(t.call_segments, t.outbound_links, t.routing_dim, t.call_tags, t.behavior_events,
-                                t.sales_funnel, cfg.SEASON_START, cfg.SEASON_END)
-    return ck.behavior_lift(ck.merged_calls(*legs))
+    return ck.behavior_lift(_season_calls(spark, base))
+
+
+def behavior_to_practise(spark: SparkSession, base: str) -> DataFrame:
+    """For each agent the checklist behaviour in which they trail their team most, with a recording that lacks it."""
+    return agents.coaching_focus(_season_calls(spark, base))
 
 
 def checklist_score(spark: SparkSession, base: str, calls: DataFrame | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from cohortlens.plans import checklist as ck
 from cohortlens.plans.jobs import (BatchResult, Comparison, Enrichment, Job, Labels, RatioJob, Shaping, compare_batch, fridays,
                                    run_full_batch, run_job, run_ratio_batch, weekly_cohorts)
 from cohortlens.plans.ratio_metric import facts_in_window, ratio_metric, weighted_facts
+from cohortlens.plans.settings_review import changed_by_cleaning, weekly_limit_table
 from cohortlens.reports import calls as rc
 from cohortlens.reports import weekly as cfg
 from cohortlens.reports.metrics import metric_from_template, metric_ratio_for_cohort
@@ -280,6 +281,19 @@ def cancel_rate_outcome(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(ratio("num_after", "den_after") < ratio("num_before", "den_before")).alias("improved"))
 
 
+def usual_limits_by_week(spark: SparkSession, base: str) -> DataFrame:
+    """How many agents each usual percentile limit would pick per week, client and metric, and the value it stands for."""
+    t = Tables(spark, base)
+    return weekly_limit_table(t.metric_facts, t.pay_calendar, cfg.USUAL_LIMITS, cfg.BACKFILL_FIRST_FRIDAY, cfg.BACKFILL_LAST_FRIDAY,
+                              cfg.MIN_SCORED, cfg.TRAINING_SITES)
+
+
+def cancel_rate_changed_by_cleaning(spark: SparkSession, base: str) -> DataFrame:
+    """Agents in a weekly cancellation cohort, or missing from it, only because of repeated or misspelt source rows."""
+    t = Tables(spark, base)
+    return changed_by_cleaning(t.metric_facts, t.pay_calendar, cfg.CANCEL_RATE, cfg.BACKFILL_FIRST_FRIDAY, cfg.BACKFILL_LAST_FRIDAY)
+
+
 def _overlap_inputs(spark: SparkSession, base: str):
     cohorts = materialize(weekly_batch(spark, base).cohorts)
     return [(name, cohorts.where(F.col("job") == name)) for name in cfg.OVERLAP_COHORTS]

@@ -14,6 +14,7 @@ from cohortlens.operators.compare import distinct_ids
 from cohortlens.operators.labels import add_labels
 from cohortlens.operators.selection import Selection, average_percentile, select_tail, sort_extreme_first
 from cohortlens.operators.approx import select_tail_approx
+from cohortlens.plans.agents import agent_scorecard
 from cohortlens.plans.ratio_metric import facts_in_window, join_calendar, ratio_metric, ratio_metric_all
 from cohortlens.reports import weekly as cfg
 from cohortlens.sources.tables import TABLE_SCHEMAS, Tables, scan_table
@@ -42,6 +43,13 @@ def metric_ratio_all_metrics(spark: SparkSession, base: str) -> DataFrame:
     return ratio_metric_all(t.metric_facts, t.pay_calendar, cfg.WINDOW_START, cfg.WINDOW_END)
 
 
+def weekly_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """All of an agent's metrics for the week side by side, with those in which they are among the client's worst."""
+    t = Tables(spark, base)
+    return agent_scorecard(t.metric_facts, t.pay_calendar, cfg.SCORECARD, cfg.WINDOW_START, cfg.WINDOW_END, cfg.MIN_SCORED,
+                           cfg.TRAINING_SITES)
+
+
 def tenured_agents(spark: SparkSession, base: str, hired_before: _dt.date = _dt.date(2024, 1, 1)) -> DataFrame:
     """Distinct agents of the roster hired before a date."""
     roster = Tables(spark, base).roster

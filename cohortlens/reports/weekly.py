@@ -64,6 +64,13 @@ EFFICIENT_EXPERIENCE = [
 CATCHER = RatioJob("catcher", "talk time", PRIMARY_CLIENT, Selection("calc", float("-inf"), "higher_is_good", "best", None),
                    10, TRAINING_SITES, labels=QUALITY_SALES.labels)
 
+# Metrics of an agent's scorecard, and the fifth of the client's agents that needs attention in each.
+SCORECARD = {metric: Selection("percentile", 0.8, "lower_is_good", "worst")
+             for metric in ("talk time", "hold time", "cancellation rate", "callback rate")} | {
+    metric: Selection("percentile", 0.2, "higher_is_good", "worst") for metric in ("sales per 100", "resolution rate")}
+MIN_SCORED = 10  # calls or seconds below which a ratio says little
+USUAL_LIMITS = (25, 50, 66, 75, 80)  # percentile limits of weekly jobs, in percent
+
 # Weekly backfill span: weeks end on each Friday from the first to the last.
 BACKFILL_FIRST_FRIDAY = _dt.date(2026, 1, 16)
 BACKFILL_LAST_FRIDAY = _dt.date(2026, 7, 3)
