@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.aggregate import ratio_of_sums
 from cohortlens.operators.compare import restrict_to_ids
+from cohortlens.sinks.versioned import file_system
 
 METRIC_KEYS = ["expert_id", "metric", "icp_client", "site"]
 
@@ -68,6 +69,28 @@ def daily_sums(facts: DataFrame, calendar: DataFrame | None) -> DataFrame:
         F.sum(F.col(c).cast("double") * F.col("__w")).alias(c) for c in ("numerator", "denominator")))
 
 
+def stored_daily_sums(facts: DataFrame, calendar: DataFrame | None, folder: str, start: _dt.date, end: _dt.date,
+                      recheck_days: int = 0) -> DataFrame:
+    """``daily_sums`` of ``start..end``, kept in ``folder`` so that a later run reads only the days it adds.
+
+    The result takes the place of facts and calendar together: pass it as the
+    facts, with no calendar, to any ratio metric, batch or weekly run.  Each day
+    is a folder that appears whole.  Days without one are added up from the facts first,
+    and so are the last ``recheck_days`` again, for facts that arrive late.
+    """
+    spark = facts.sparkSession
+    files, root = file_system(spark, folder)
+    stored = {s.getPath().getName() for s in files.listStatus(root)} if files.exists(root) else set()
+    days = [start + _dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    missing = [d for i, d in enumerate(days) if f"date={d}" not in stored or i >= len(days) - recheck_days]
+    sums = daily_sums(facts.where(F.col("date").between(F.lit(start), F.lit(end))), calendar)
+    if missing:
+        # Files of a day are split or joined by their size.
+        (sums.where(F.col("date").isin(*missing)).hint("rebalance", "date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(folder))
+    return spark.read.schema(sums.schema).parquet(folder).select(*sums.columns).where(F.col("date").between(F.lit(start), F.lit(end)))
+
+
 def ratio_metric(facts: DataFrame, calendar: DataFrame | None, metric: str | None, client: str | None,
                  start: _dt.date, end: _dt.date, ids: DataFrame | None = None,
                  extra_keys: Sequence[str] = ()) -> DataFrame:

@@ -18,7 +18,7 @@ from cohortlens.operators.selection import Selection, sort_extreme_first
 from cohortlens.plans import checklist as ck
 from cohortlens.plans.jobs import (BatchResult, Comparison, Enrichment, Job, Labels, RatioJob, Shaping, compare_batch, fridays,
                                    run_full_batch, run_job, run_ratio_batch, weekly_cohorts)
-from cohortlens.plans.ratio_metric import facts_in_window, ratio_metric, weighted_facts
+from cohortlens.plans.ratio_metric import facts_in_window, ratio_metric, stored_daily_sums, weighted_facts
 from cohortlens.plans.settings_review import changed_by_cleaning, weekly_limit_table
 from cohortlens.reports import calls as rc
 from cohortlens.reports import weekly as cfg
@@ -240,18 +240,26 @@ def batch_stage_counts(spark: SparkSession, base: str) -> DataFrame:
     return weekly_batch(spark, base).counts()
 
 
-def cancel_rate_weeks_written(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+def cancel_rate_weeks_written(spark: SparkSession, base: str, out_root: str | None = None,
+                              sums_folder: str | None = None) -> DataFrame:
     """The cancellation-rate cohort for every week of the season, each week written as a new version."""
-    weeks, root = cancel_rate_by_week(spark, base), out_root or work_folder(spark, "cohorts")
+    weeks, root = cancel_rate_by_week(spark, base, sums_folder), out_root or work_folder(spark, "cohorts")
     order = [cfg.CANCEL_RATE.selection.extremeness(), F.col("expert_id"), F.col("site").asc_nulls_first()]
     written = write_groups_versioned(weeks, root, job=cfg.CANCEL_RATE.name, run_date_col="week_end", order=order)
     return read_written(spark, root, written, weeks, run_date_col="week_end")
 
 
-def cancel_rate_by_week(spark: SparkSession, base: str) -> DataFrame:
-    """The cancellation-rate cohort for every week of the season."""
+def cancel_rate_by_week(spark: SparkSession, base: str, sums_folder: str | None = None) -> DataFrame:
+    """The cancellation-rate cohort for every week of the season.
+
+    With ``sums_folder`` the daily sums are kept there, and the next run adds up only the days it lacks.
+    """
     t = Tables(spark, base)
-    out = weekly_cohorts(t.metric_facts, t.pay_calendar, cfg.CANCEL_RATE, cfg.BACKFILL_FIRST_FRIDAY,
+    facts, calendar = t.metric_facts, t.pay_calendar
+    if sums_folder:
+        first = cfg.BACKFILL_FIRST_FRIDAY - timedelta(days=14)
+        facts, calendar = stored_daily_sums(facts, calendar, sums_folder, first, cfg.BACKFILL_LAST_FRIDAY), None
+    out = weekly_cohorts(facts, calendar, cfg.CANCEL_RATE, cfg.BACKFILL_FIRST_FRIDAY,
                          cfg.BACKFILL_LAST_FRIDAY, int(cfg.CANCEL_RATE.labels.cohort))
     return out.select("week_end", *COHORT_COLUMNS)
 
