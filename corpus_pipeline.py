@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +54,40 @@ STAGES = [("language", known_language), ("exact copies", without_copies), ("near
           ("repeated passages", without_repeats), ("packing", sequences)]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
+def stage_tables(spark: SparkSession, sf_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """The documents of a folder and then what each stage but the last kept of them, as written."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    yield "documents", docs
     for name, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents of a folder."""
+    *_, (_, docs) = stage_tables(spark, sf_dir)
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def stage_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents and characters that each stage gets, keeps and drops, for each source, to see what a run changed.
+
+    The last stage keeps every document it gets, so it has no rows.  A null source is one of its own.
+    """
+    counts = None
+    for at, (name, docs) in enumerate(stage_tables(spark, sf_dir)):
+        # Each table counts as what its own stage kept and as what the next one got.
+        sides = F.array(*(F.struct(F.lit(stage).alias("position"), F.lit(label).alias("stage"), F.lit(kept).alias("kept"))
+                          for stage, label, kept in ((at, name, True), (at + 1, STAGES[at][0], False))
+                          if 0 < stage < len(STAGES)))
+        found = (docs.groupBy("source").agg(F.count(F.lit(1)).alias("documents"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("characters"))
+                 .select("source", "documents", "characters", F.inline(sides)))
+        counts = found if counts is None else counts.unionByName(found)
+
+    def total(column: str, kept: bool):
+        return F.sum(F.when(F.col("kept") == kept, F.col(column)).otherwise(0))
+
+    return counts.groupBy("position", "stage", "source").agg(
+        total("documents", False).alias("documents_in"), total("documents", True).alias("documents_kept"),
+        (total("documents", False) - total("documents", True)).alias("documents_dropped"),
+        total("characters", False).alias("characters_in"), total("characters", True).alias("characters_kept"))
