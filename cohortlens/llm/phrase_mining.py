@@ -31,6 +31,7 @@ _LOWER = np.frombuffer(bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _GAP = _BREAK | np.isin(np.arange(256), list(b" \t"))
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def split_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -57,13 +58,13 @@ def _longer(hashes: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 @dataclass
 class BitTable:
-    """A set of hashes, of which only the first ``bits`` bits count."""
+    """A set of hashes.  Only their first ``bits`` bits count, and of these the last ones in a table that is smaller."""
 
     table: np.ndarray
     bits: int
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        slots = hashes >> np.uint64(64 - self.bits)
+        slots = (hashes >> np.uint64(64 - self.bits)) & np.uint64(64 * len(self.table) - 1)
         return (self.table[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
 
 
@@ -79,6 +80,10 @@ def bit_table(phrases: DataFrame, bits: int) -> BitTable:
              .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("set")).toArrow())
     table = np.zeros(max(1 << bits - 6, 1), dtype=np.uint64)
     table[np.asarray(cells.column("cell"))] = np.asarray(cells.column("set")).view(np.uint64)
+    # Few phrases need little room: halves are laid over each other while no more than one bit in 256 is set.
+    taken = int(np.bitwise_count(table).sum())
+    while len(table) > 1 and 256 * taken <= 32 * len(table):
+        table = table[:len(table) // 2] | table[len(table) // 2:]
     return BitTable(table, bits)
 
 
@@ -157,9 +162,11 @@ def _phrases_in(lang: str, known: pa.Array, codes: np.ndarray, size: int, shorte
     return pc.binary_join_element_wise(*parts, pa.scalar(" ")), counts
 
 
-def _count_phrases(numbered: DataFrame, size: int, shorter: BitTable, ends: BitTable, done: BitTable | None) -> DataFrame:
-    """``_phrases_in`` all texts, added up."""
-    shared = numbered.sparkSession.sparkContext.broadcast((shorter, ends, done))  # of a fixed size
+def _count_phrases(numbered: DataFrame, size: int, least: int, shorter: BitTable, ends: BitTable,
+                   done: BitTable | None) -> DataFrame:
+    """``_phrases_in`` all texts, added up, where they occur ``least`` times or more."""
+    spark = numbered.sparkSession
+    shared = spark.sparkContext.broadcast((shorter, ends, done))  # of a bounded size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,8 +179,16 @@ def _count_phrases(numbered: DataFrame, size: int, shorter: BitTable, ends: BitT
                     [pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(counts, pa.int64())], names=["lang", "phrase", "a"])
                 pa.default_memory_pool().release_unused()
 
-    return (numbered.select("lang", "words", "codes").mapInArrow(run, "lang string, phrase string, a long")
-            .groupBy("lang", "phrase").agg(F.sum("a").alias("a")))
+    counts = (numbered.select("lang", "words", "codes").mapInArrow(run, "lang string, phrase string, a long")
+              .groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
+    rows = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, "2")  # each row holds megabytes of text
+    try:
+        found = materialize(counts, "phrases")
+    finally:
+        spark.conf.set(_BATCH_ROWS, rows)
+    shared.destroy()  # the driver and each executor keep a copy on disk
+    return found
 
 
 def _scored(counts: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -231,7 +246,7 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     while True:
         ends, shorter = bit_table(frequent.join(sizes, "lang").where("a <= most"), bits), table
         for size in range(2, longest + 1):
-            found = materialize(_count_phrases(texts, size, shorter, ends, done).where(F.col("a") >= least), "phrases")
+            found = _count_phrases(texts, size, least, shorter, ends, done)
             by_size[size] = by_size[size].unionByName(found) if size in by_size else found
             shorter = bit_table(by_size[size], bits)
         counts = functools.reduce(DataFrame.unionByName, by_size.values())

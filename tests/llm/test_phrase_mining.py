@@ -1,13 +1,15 @@
 """Phrases against a brute-force count of all word sequences, on made-up texts."""
 
+import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.llm.phrase_mining import mine_phrases
+from cohortlens.llm.phrase_mining import bit_table, mine_phrases
 
 
 def texts():
@@ -57,3 +59,20 @@ def test_no_documents(spark):
     docs = spark.createDataFrame(texts(), "text string, lang string")
     assert mine_phrases(docs.where(F.lit(False))).count() == 0
     assert mine_phrases(docs, least=10 ** 6).count() == 0
+
+
+def test_few_phrases_take_a_small_table(spark):
+    rows = [("en", f"made up {i}") for i in range(300)]
+    small, whole = (bit_table(spark.createDataFrame(rows, "lang string, phrase string"), bits) for bits in (26, 10))
+    assert small.table.nbytes < 20_000 and len(whole.table) == 16
+    one = bit_table(spark.createDataFrame(rows[:1], "lang string, phrase string"), 26)
+    hashes = np.random.default_rng(3).integers(0, 1 << 63, 20_000, dtype=np.uint64) * np.uint64(2)
+    assert small.has(hashes).mean() < 0.01 and one.has(hashes).mean() < 0.01
+
+
+def test_tables_are_gone_after_use(spark, monkeypatch):
+    sent = []
+    broadcast = spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(broadcast(value)) or sent[-1])
+    mine_phrases(spark.createDataFrame([("made up words " * 9, "en")], "text string, lang string"), least=3)
+    assert sent and not any(os.path.exists(b._path) for b in sent)
