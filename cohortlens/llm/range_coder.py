@@ -70,8 +70,11 @@ class _Coder:
         self.range = np.full(lanes, 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)
         self.everyone = np.arange(lanes)
 
-    def narrow(self, lanes: np.ndarray | slice, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
-        part = self.range[lanes] // total.astype(np.uint64)
+    def part(self, lanes: np.ndarray | slice, total: np.ndarray | np.int64) -> np.ndarray:
+        """What one of ``total`` shares of each lane's range measures."""
+        return self.range[lanes] // total.astype(np.uint64)
+
+    def narrow(self, lanes: np.ndarray | slice, part: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
         width = part * size.astype(np.uint64)
         self.low[lanes] += part * start.astype(np.uint64)
         self.range[lanes] = width
@@ -86,7 +89,8 @@ class _Coder:
             if len(lanes):
                 self.shift(lanes, low)
                 self.low[lanes] = low << _WORD
-                self.range[lanes] = width << _WORD
+                self.range[lanes] = width = width << _WORD
+                lanes = lanes[width < _TOP]
 
 
 class _Encoder(_Coder):
@@ -111,8 +115,7 @@ class _Decoder(_Coder):
         self.code[lanes] = (self.code[lanes] << _WORD) | self.words[self.next[lanes]]
         self.next[lanes] += 1
 
-    def target(self, lanes: np.ndarray | slice, total: np.ndarray) -> np.ndarray:
-        part = self.range[lanes] // total.astype(np.uint64)
+    def target(self, lanes: np.ndarray | slice, part: np.ndarray, total: np.ndarray | np.int64) -> np.ndarray:
         return np.minimum((self.code[lanes] - self.low[lanes]) // part, total.astype(np.uint64) - np.uint64(1)).astype(np.int64)
 
 
@@ -141,12 +144,14 @@ def encode_block(ids: np.ndarray) -> bytes:
         outcome = (token != second) * (1 + (token != first))
         slot = model.context * 3 + outcome
         size = model.odds.ravel()[slot]
-        coder.narrow(slice(len(live)), model.odds_ends.ravel()[slot] - size, size, model.odds_ends[:, 2][model.context])
+        everywhere = slice(len(live))
+        part = coder.part(everywhere, model.odds_ends[:, 2][model.context])
+        coder.narrow(everywhere, part, model.odds_ends.ravel()[slot] - size, size)
         new = live[outcome == 2]
         if len(new):
             spelled = token[new]
             size = model.counts[spelled]
-            coder.narrow(new, model.ends[spelled] - size, size, np.broadcast_to(model.ends[-1], len(new)))
+            coder.narrow(new, coder.part(new, model.ends[-1]), model.ends[spelled] - size, size)
         model.learn(token, outcome)
     for _ in range(4):
         coder.shift(everyone, coder.low)
@@ -171,19 +176,23 @@ def decode_block(data: bytes) -> np.ndarray:
         live = everyone[:-(-(n - step) // steps)]
         second, first = model.candidates(len(live))
         everywhere, total = slice(len(live)), model.odds_ends[:, 2][model.context]
-        place = coder.target(everywhere, total)
+        part = coder.part(everywhere, total)
+        place = coder.target(everywhere, part, total)
         outcome = (place >= model.odds_ends[:, 0][model.context]).astype(np.int64) + (
             place >= model.odds_ends[:, 1][model.context])
         slot = model.context * 3 + outcome
         size = model.odds.ravel()[slot]
-        coder.narrow(everywhere, model.odds_ends.ravel()[slot] - size, size, total)
+        coder.narrow(everywhere, part, model.odds_ends.ravel()[slot] - size, size)
         token = np.where(outcome == 0, second, first)
         new = live[outcome == 2]
         if len(new):
-            total = np.broadcast_to(model.ends[-1], len(new))
-            spelled = np.searchsorted(model.ends, coder.target(new, total), side="right")
+            part = coder.part(new, model.ends[-1])
+            place = coder.target(new, part, model.ends[-1])
+            order = np.argsort(place)  # a search in order stays in the processor's cache
+            spelled = np.empty_like(place)
+            spelled[order] = np.searchsorted(model.ends, place[order], side="right")
             size = model.counts[spelled]
-            coder.narrow(new, model.ends[spelled] - size, size, total)
+            coder.narrow(new, part, model.ends[spelled] - size, size)
             token[new] = spelled
         grid[step, :len(live)] = token
         model.learn(token, outcome)

@@ -163,6 +163,15 @@ def test_word_encoder_keeps_little(path):
     assert max(kept) < 120_000
 
 
+def test_word_encoder_keeps_common_words():
+    encoder, encoded = WordEncoder(WORD_BPE, most_bytes=40_000), []
+    encode = encoder._encode_new
+    encoder._encode_new = lambda words: encoded.extend(words) or encode(words)
+    for i in range(20):  # made-up words, new in each text, between two common ones
+        encoder.encode([" ".join(f"the of w{i}x{j}" for j in range(60)).encode()])
+    assert encoded.count(b" of") == 1 and encoded.count(b" the") == 1 and encoder.kept_bytes < 80_000
+
+
 def test_token_store(spark, docs):
     folder = work_folder(spark, "tokens")
     write_tokens(docs.distinct(), folder, WORD_BPE, end_id=2, block_tokens=500)
