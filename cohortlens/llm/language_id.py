@@ -33,10 +33,12 @@ def _letters() -> np.ndarray:
 def ngram_counts(text: str) -> np.ndarray | None:
     """How often each hashed n-gram occurs in the whole text; ``None`` without a letter."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    letters = _letters()[points]
+    letters = _letters().take(points)
     if not letters.any():
         return None
-    one = np.concatenate([[0], np.where(letters, points, 0), [0, 0]]).astype(np.uint32) * np.uint32(0x9E3779B1)
+    one = np.zeros(len(points) + 3, dtype=np.uint32)
+    np.multiply(points, letters, out=one[1:-2])
+    one *= np.uint32(0x9E3779B1)
     two = (one[:-1] ^ (one[1:] >> np.uint32(7))) * np.uint32(0x85EBCA6B)
     three = (two[:-1] ^ (one[2:] >> np.uint32(13))) * np.uint32(0xC2B2AE35)
     shift = np.uint32(32 - FEATURE_BITS)
@@ -45,7 +47,7 @@ def ngram_counts(text: str) -> np.ndarray | None:
 
 def _sparse(counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-zero places and values of the TF-IDF vector of length one."""
-    at = np.flatnonzero(counts)
+    at = np.flatnonzero(counts != 0)
     values = (counts[at] * idf[at]).astype(np.float32)
     return at, values / max(float(np.sqrt(np.square(values).sum())), 1e-12)
 
@@ -114,7 +116,7 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
         for batch in pieces(batches):
             for text in batch.column("text").to_pylist():
                 if (counts := ngram_counts(text)) is not None:
-                    found[:-1] += counts > 0
+                    found[np.flatnonzero(counts != 0)] += 1
                     found[-1] += 1
         at = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], names=["bucket", "texts"])

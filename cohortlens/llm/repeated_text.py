@@ -10,7 +10,7 @@ earlier: in a document with a smaller id, or further up in the same one.
 2. A slice equal to an earlier one is repeated whole; the first of each kind
    goes on if its anchor has other kinds too, or occurs in it again.
 3. Shards.  The text of these slices is gathered by anchor.  In each shard a
-   suffix array with its common prefixes tells which windows are equal, and
+   suffix array, sorted as deep as a window, tells which windows are equal, and
    windows of an anchor that fills several shards are looked up in the sorted
    windows of the earlier shards by binary search.
 4. The repeated windows go back to their documents, where they merge into spans.
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.documents import document_rows, pieces, utf8
-from cohortlens.llm.suffix_arrays import LONGEST, common_prefixes, find_strings, suffix_array
+from cohortlens.llm.suffix_arrays import LONGEST, find_strings, string_ranks
 
 GRAM = 24
 MOST_WINDOWS = 4096
@@ -160,9 +160,7 @@ class _Shards:
         sizes = np.array([len(r[3]) for r in rows])
         ends = np.cumsum(sizes)
         text = np.frombuffer(b"".join(r[3] for r in rows), dtype=np.uint8)
-        order = suffix_array(text)
-        kind = np.empty(len(text), dtype=np.int64)
-        kind[order] = np.cumsum(common_prefixes(text, order, self.length) < self.length)
+        kind = string_ranks(text, self.length)
         row, within = _count_up(sizes - self.length + 1)
         starts = ends[row] - sizes[row] + within
         _, first = np.unique(kind[starts], return_index=True)  # in the order of the suffix array

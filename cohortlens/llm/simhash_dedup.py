@@ -29,30 +29,86 @@ from cohortlens.session import materialize
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def fingerprint(text: bytes, words: int = 3, seed: int = 42) -> int:
-    """SimHash of a UTF-8 text: A-Z lower-cased, shingles of ``words`` words."""
-    tokens = text.lower().split()
-    if not tokens:
-        return 0
-    joined = b" ".join(tokens)
-    ends = np.cumsum([len(t) + 1 for t in tokens])
-    width = min(words, len(tokens))
-    stops = (ends[width - 1:] - 1).tolist()
-    starts = [0, *ends[:len(stops) - 1].tolist()]
+_GAP = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_PRIMES = np.array([0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64)
+
+
+def _turned(h: np.ndarray, bits: int) -> np.ndarray:
+    return (h << np.uint64(bits)) | (h >> np.uint64(64 - bits))
+
+
+def string_hashes(text: bytes, starts: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:
+    """XXH64 of the strings of ``text`` that begin at ``starts``; short ones of one size are hashed together."""
+    one, two, three, four, five = _PRIMES
+    padded = text + bytes(8)
+    words = np.ndarray((len(padded) - 7,), dtype="<u8", buffer=padded, strides=(1,))
+    found = np.empty(len(starts), dtype=np.uint64)
+    kind = np.minimum(sizes, 32).astype(np.uint8)
+    order = np.argsort(kind, kind="stable")
+    ends = np.cumsum(np.bincount(kind, minlength=33))
+    for size in range(32):
+        rows = order[ends[size - 1] if size else 0:ends[size]]
+        if not len(rows):
+            continue
+        at = starts[rows]
+        h = np.full(len(rows), seed + int(five) + size & 0xFFFFFFFFFFFFFFFF, dtype=np.uint64)
+        for _ in range(size // 8):
+            h = _turned(h ^ (_turned(words[at] * two, 31) * one), 27) * one + four
+            at = at + 8
+        if size & 4:
+            h = _turned(h ^ ((words[at] & np.uint64(0xFFFFFFFF)) * one), 23) * two + three
+            at = at + 4
+        for _ in range(size & 3):
+            h = _turned(h ^ ((words[at] & np.uint64(0xFF)) * five), 11) * one
+            at = at + 1
+        h = (h ^ (h >> np.uint64(33))) * two
+        h = (h ^ (h >> np.uint64(29))) * three
+        found[rows] = h ^ (h >> np.uint64(32))
+    long = order[ends[31]:]
     digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(joined[a:b], seed) for a, b in zip(starts, stops)), np.uint64, len(stops))
-    ones = np.zeros(64, dtype=np.int64)
-    for i in range(0, len(hashes), 4096):
-        part = hashes[i:i + 4096]
-        ones += np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.uint64)[0])
+    found[long] = np.fromiter((digest(text[a:a + n], seed) for a, n in zip(starts[long].tolist(), sizes[long].tolist())),
+                              np.uint64, len(long))
+    return found
+
+
+def text_fingerprints(texts: list[bytes], words: int = 3, seed: int = 42) -> np.ndarray:
+    """SimHash of each UTF-8 text: A-Z lower-cased, shingles of ``words`` words."""
+    data = np.frombuffer(b" ".join([*texts, b""]).lower(), np.uint8)
+    inside = ~_GAP[data]
+    behind = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1  # the gap after each word
+    kept = inside.copy()
+    kept[behind] = True
+    joined = np.where(inside, data, 32).astype(np.uint8)[kept]
+    ends = np.flatnonzero(joined == 32)
+    starts = np.concatenate([[0], ends + 1])
+    last = np.searchsorted(behind, np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1))
+    count = np.diff(last, prepend=0)
+    width = np.minimum(count, words)
+    shingles = np.where(count > 0, count - width + 1, 0)
+    stops = np.cumsum(shingles)
+    first = np.arange(shingles.sum()) + np.repeat(last - count - stops + shingles, shingles)
+    at = starts[first]
+    hashes = string_hashes(joined.tobytes(), at, ends[first + np.repeat(width, shingles) - 1] - at, seed)
+    found = np.zeros((len(texts), 64), dtype=bool)
+    for row, (stop, n) in enumerate(zip(stops.tolist(), shingles.tolist())):
+        ones = np.zeros(64, dtype=np.int64)
+        for i in range(stop - n, stop, 4096):
+            part = hashes[i:min(i + 4096, stop)]
+            ones += np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
+        found[row] = 2 * ones > n
+    return np.packbits(found, axis=1, bitorder="little").view(np.uint64).ravel()
+
+
+def fingerprint(text: bytes, words: int = 3, seed: int = 42) -> int:
+    """``text_fingerprints`` of a single text."""
+    return int(text_fingerprints([text], words, seed)[0])
 
 
 def fingerprints(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFrame:
     """``doc_id`` and ``bits`` (the fingerprint as a signed long) of each document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            bits = np.array([fingerprint(t, words, seed) for t in utf8(batch)], dtype=np.uint64)
+            bits = text_fingerprints(utf8(batch), words, seed)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))],
                                              names=["doc_id", "bits"])
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, bits long")

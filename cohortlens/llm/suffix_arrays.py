@@ -13,7 +13,17 @@ _SHIFT = np.uint64(POSITION_BITS)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Starts of the suffixes of ``text`` (uint8) in their sorted order.
+    """Starts of the suffixes of ``text`` (uint8) in their sorted order."""
+    return _refined(text, len(text) + 4)[0]
+
+
+def string_ranks(text: np.ndarray, length: int) -> np.ndarray:
+    """For each position of ``text``, the rank of the ``length`` bytes there; equal strings share one."""
+    return _refined(text, length)[1][:-1]
+
+
+def _refined(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes in the order of their first ``length`` bytes, and the rank of each.
 
     Larsson-Sadakane refinement: suffixes are first ordered by four bytes; then
     only groups that are still equal are sorted again, by the rank of what
@@ -24,24 +34,27 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     padded[:n] = text
     padded[:n] += np.uint64(1)
     key = np.arange(n, dtype=np.uint64)
-    for i in range(4):
+    for i in range(min(4, length)):
         key |= padded[i:n + i] << np.uint64(POSITION_BITS + 9 * (3 - i))
     key.sort()
     order = (key & _PLACE).astype(np.int64)
     places = np.arange(n)
     rank = np.zeros(n + 1, dtype=np.uint64)
-    compared = 4
+    compared = min(4, length)
     while len(places):
         starts = np.concatenate([[True], key[1:] >> _SHIFT != key[:-1] >> _SHIFT])
         rank[order[places]] = np.maximum.accumulate(np.where(starts, places, 0)) + 1
+        if compared == length:
+            break
+        step = min(compared, length - compared)
         places = places[~(starts & np.concatenate([starts[1:], [True]]))]
         at = order[places]
-        key = (rank[at] << np.uint64(2 * POSITION_BITS)) | (rank[np.minimum(at + compared, n)] << _SHIFT)
+        key = (rank[at] << np.uint64(2 * POSITION_BITS)) | (rank[np.minimum(at + step, n)] << _SHIFT)
         key |= at.astype(np.uint64)
         key.sort()
         order[places] = (key & _PLACE).astype(np.int64)
-        compared *= 2
-    return order
+        compared += step
+    return order, rank
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, most: int, stripe: int = 64) -> np.ndarray:

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -19,8 +20,8 @@ from cohortlens.llm.line_dedup import drop_boilerplate_lines
 from cohortlens.llm.packing import pack_documents
 from cohortlens.llm.range_coder import decode_block, encode_block
 from cohortlens.llm.repeated_text import remove_repeats
-from cohortlens.llm.simhash_dedup import band_masks, close_pairs, fingerprint, simhash_duplicates
-from cohortlens.llm.suffix_arrays import common_prefixes, suffix_array
+from cohortlens.llm.simhash_dedup import band_masks, close_pairs, fingerprint, simhash_duplicates, string_hashes, text_fingerprints
+from cohortlens.llm.suffix_arrays import common_prefixes, string_ranks, suffix_array
 from cohortlens.llm.token_counts import count_document_tokens
 from cohortlens.llm.token_store import read_tokens, write_tokens
 from cohortlens.llm.word_tokens import WordEncoder
@@ -63,6 +64,32 @@ def test_directory_splits_only_overfull_buckets():
     assert directory[0] != directory[1] and len(set(directory[4:])) == 1
 
 
+def test_string_hashes():
+    text = random.Random(4).randbytes(300)
+    starts, sizes = np.arange(200), np.arange(200) % 70
+    assert string_hashes(text, starts, sizes, 42).tolist() == [
+        xxhash.xxh64_intdigest(text[a:a + n], 42) for a, n in zip(starts.tolist(), sizes.tolist())]
+
+
+def test_fingerprints_of_many_texts():
+    rows, want = [(t or "").encode() for _, t in texts()], []
+    for row in rows:
+        words = re.findall(rb"[^\x20\x09-\x0D]+", row.lower())
+        hashes = [xxhash.xxh64_intdigest(b" ".join(words[i:i + 3]), 42) for i in range(max(len(words) - 2, min(len(words), 1)))]
+        want.append(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    assert text_fingerprints(rows).tolist() == want
+
+
+def test_string_ranks():
+    r = random.Random(8)
+    for size, length in ((1, 1), (80, 3), (400, 7), (900, 100)):
+        text = bytes(r.choices(b"ab", k=size)) * 2
+        strings = [text[i:i + length] for i in range(len(text))]
+        ranks = string_ranks(np.frombuffer(text, np.uint8), length).tolist()
+        assert len(set(ranks)) == len(set(strings)) == len(set(zip(ranks, strings)))
+        assert [s for _, s in sorted(zip(ranks, strings))] == sorted(strings)
+
+
 def test_simhash(docs):
     got = {r.doc_id: r for r in simhash_duplicates(docs).collect()}
     marks = {i: fingerprint((t or "").encode()) for i, t in texts()}
