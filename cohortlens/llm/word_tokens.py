@@ -142,7 +142,7 @@ class WordEncoder:
             new.clear()
         self.met[numbers] += 1
         found = self._kept().take(pa.array(numbers)).take(words.indices)
-        ends = np.asarray(found.offsets)
+        ends = np.asarray(found.offsets).astype(np.int64)
         return np.asarray(found.flatten()), np.diff(ends[np.searchsorted(starts, stops)])
 
 

@@ -186,6 +186,7 @@ def test_word_encoder_keeps_little(path):
         ids, lengths = encoder.encode([t.encode() for t in rows])
         want = [e.ids for e in encoder.tokenizer.encode_batch(rows, add_special_tokens=False)]
         assert lengths.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
+        assert lengths.dtype == np.int64
         kept.append(encoder.kept_bytes)
     assert max(kept) < 120_000
 
